@@ -1,0 +1,48 @@
+"""Cases and deaths from end to end: published files, raw zone, typed rows, wide lake table."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from epilake.config import Lake
+from epilake.ingest.manifest import LANDED, judge_entries, land_entries
+from epilake.ingest.typed_files import CASES_FILES
+from epilake.operators.joins import join_lookup
+from epilake.plans.cases import pivot_cases, with_short_code
+from epilake.schemas import COUNTRY_LOOKUP
+from epilake.sinks.lake import write_table
+from epilake.sources.feeds import read_feed
+from epilake.sources.folders import MISREAD_FILE_NAME, read_plain_lines
+from epilake.sources.publisher import read_manifest, read_published_lines
+from epilake.workspace import materialize
+
+LANDING_FOLDER = "cases_deaths_files"
+WIDE_TABLE = "cases_deaths_from_files"
+
+
+def cases_files_to_lake(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Land the listed cases files and rebuild the wide European table from the landed copies."""
+    lake = lake or Lake.from_session(spark)
+    folder = f"{lake.raw}/{LANDING_FOLDER}"
+    published = read_published_lines(spark, data_dir)
+    # Names clash across feeds, so entries are judged before the other feeds' are dropped.
+    entries = judge_entries(read_manifest(spark, data_dir), published).where(CASES_FILES.owns())
+    published = published.where(CASES_FILES.owns())
+    copies = land_entries(entries, published, folder).where(F.col("status") == LANDED)
+
+    # A file that landed under several names is read under one of them.
+    files = materialize(
+        copies.groupBy("relative_url").agg(
+            F.min("file_name").alias("file_name"), F.lit(1).alias("header_no"), F.min("first_line").alias("header")
+        )
+    )
+    reports = CASES_FILES.read(_landed_lines(files, folder, published), files, lake)
+    wide = with_short_code(pivot_cases(reports), read_feed(spark, data_dir, COUNTRY_LOOKUP))
+    return write_table(wide, lake, WIDE_TABLE)
+
+
+def _landed_lines(files: DataFrame, folder: str, published: DataFrame) -> DataFrame:
+    """The lines of the landed copies. Where Spark would misread a copy for its name, the original stands in."""
+    stored = read_plain_lines(files.sparkSession, folder)
+    landed = join_lookup(stored, files.select("file_name", "relative_url"), ["file_name"], "inner").drop("file_name")
+    misread = files.where(F.col("file_name").rlike(MISREAD_FILE_NAME)).select("relative_url")
+    return join_lookup(published, misread, ["relative_url"], "left_semi").unionByName(landed, allowMissingColumns=True)
