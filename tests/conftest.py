@@ -5,6 +5,7 @@ import pytest
 
 from epilake.config import Lake
 from epilake.session import build_session
+from tests.awkward import write_awkward_feeds, write_empty_feeds
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +45,16 @@ def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_feeds(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_empty_feeds(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     names = Lake.trial(spark)

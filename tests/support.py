@@ -1,7 +1,9 @@
 """Building small feeds and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -23,6 +25,10 @@ ARROW_TYPES = {
 }
 SPARK_NAMES_OF_DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+# Settings under which a few rows take the paths that are meant for huge inputs.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.epilake.hot_key_rows": "5"}
+SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def feed_table(feed: Feed, rows: Iterable[Mapping]) -> pa.Table:
     """The rows under the feed's schema; columns that a row leaves out are null."""
@@ -61,6 +67,18 @@ def rows_in(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def visible_files(folder: str | Path) -> dict[str, bytes]:
+    """The content of every file below `folder` but markers and checksums, by relative path in name order."""
+    files = (path for path in sorted(Path(folder).rglob("[!._]*")) if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
