@@ -1,4 +1,4 @@
-"""Command line: list the jobs, run one, or run the whole refresh."""
+"""Command line: look up the jobs, run one, or run the whole refresh."""
 
 import argparse
 import inspect
@@ -6,11 +6,13 @@ import logging
 from collections.abc import Sequence
 
 from epilake.config import Lake
-from epilake.jobs import AREAS, all_jobs, jobs_in
-from epilake.plans.full_refresh import STEP_NAMES, RefreshError, reconcile, run_refresh
+from epilake.jobs import AREAS, all_jobs, jobs_in, purpose
+from epilake.plans.full_refresh import STEP_NAMES, RefreshError, reconcile, refresh_lake, run_refresh
 from epilake.plans.run_log import RunLog
 from epilake.session import build_session
 from epilake.sinks.serving import ServingDatabase
+from epilake.sinks.versioned import superseded_folders
+from epilake.workspace import temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -32,25 +34,41 @@ def _list(_: argparse.Namespace) -> None:
     for area in AREAS:
         print(f"{area}:")
         for name, job in jobs_in(area).items():
-            print(f"  {name:<31}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"  {name:<31}{purpose(job)}")
+
+
+def _describe(arguments: argparse.Namespace) -> None:
+    print(inspect.getdoc(all_jobs()[arguments.job]))
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = all_jobs()[arguments.job](build_session(dict(arguments.conf)), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
+    spark = build_session(dict(arguments.conf))
+    with temporary_stages(spark):
+        result = all_jobs()[arguments.job](spark, arguments.data_dir)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=40)
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
     spark = build_session(dict(arguments.conf))
-    lake, database = Lake.from_session(spark), ServingDatabase.from_session(spark)
-    run = RunLog(spark, lake, arguments.run_id)
+    lake = Lake.from_session(spark)
+    data_dir, run = arguments.data_dir or lake.raw, RunLog(spark, lake, arguments.run_id)
     log.info("Attempt %d of run %s", run.attempt, run.run_id)
-    run_refresh(spark, arguments.data_dir or lake.raw, lake, database, run, arguments.only)
-    if not arguments.only:
-        reconcile(spark, lake, database).show(truncate=False)
+    with temporary_stages(spark):
+        if arguments.lake_only:
+            refresh_lake(spark, data_dir, lake, run).show(truncate=False)
+            return
+        database = ServingDatabase.from_session(spark)
+        run_refresh(spark, data_dir, lake, database, run, arguments.only)
+        if not arguments.only:
+            reconcile(spark, lake, database).show(truncate=False)
+
+
+def _superseded(arguments: argparse.Namespace) -> None:
+    for folder in superseded_folders(build_session(dict(arguments.conf)), arguments.table):
+        print(folder)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -63,20 +81,28 @@ def _setting(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epilake", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    job = argparse.ArgumentParser(add_help=False)
+    job.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the list")
+    settings = argparse.ArgumentParser(add_help=False)
+    settings.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, NAME=VALUE")
+
     commands.add_parser("list", help="list all jobs").set_defaults(command=_list)
+    commands.add_parser("describe", parents=[job], help="say what one job does").set_defaults(command=_describe)
 
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the list")
+    run = commands.add_parser("run", parents=[job, settings], help="run one job")
     run.add_argument("data_dir", help="the folder that holds the feeds")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
     run.set_defaults(command=_run)
 
-    refresh = commands.add_parser("refresh", help="refresh and publish all tables")
+    refresh = commands.add_parser("refresh", parents=[settings], help="refresh and publish all tables")
     refresh.add_argument("data_dir", nargs="?", help="the folder that holds the feeds; by default the raw zone")
-    refresh.add_argument("--only", action="append", default=[], choices=STEP_NAMES, help="run just this step")
     refresh.add_argument("--run-id", help="name the run; giving the name of a stopped run resumes it")
+    part = refresh.add_mutually_exclusive_group()
+    part.add_argument("--only", action="append", default=[], choices=STEP_NAMES, help="run just this step")
+    part.add_argument("--lake-only", action="store_true", help="leave the serving database alone")
     refresh.set_defaults(command=_refresh)
 
-    for command in (run, refresh):
-        command.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, NAME=VALUE")
+    superseded = commands.add_parser("superseded", parents=[settings], help="list a versioned table's unused folders")
+    superseded.add_argument("table", help="the table's folder")
+    superseded.set_defaults(command=_superseded)
     return parser

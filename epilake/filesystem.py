@@ -4,28 +4,30 @@ import json
 from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path as Hadoop's own object."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with scheme and authority, spelled the way Spark's file listings spell it."""
-    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem, hadoop_path = resolve(spark, path)
     return filesystem.makeQualified(hadoop_path).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem, hadoop_path = resolve(spark, path)
     return filesystem.exists(hadoop_path)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the visible entries of a bookkeeping folder; empty if the folder is missing."""
-    filesystem, hadoop_path = _resolve(spark, folder)
+    filesystem, hadoop_path = resolve(spark, folder)
     if not filesystem.exists(hadoop_path):
         return []
     names = (status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
@@ -33,7 +35,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
-    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem, hadoop_path = resolve(spark, path)
     stream = filesystem.open(hadoop_path)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -43,8 +45,8 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Store a JSON record so that it appears whole or not at all. An existing record is never replaced."""
-    filesystem, target = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{target.getParent().toString()}/.{uuid4().hex}.tmp")
+    filesystem, target = resolve(spark, path)
+    _, draft = resolve(spark, f"{target.getParent().toString()}/.{uuid4().hex}.tmp")
     stream = filesystem.create(draft)
     try:
         stream.write(json.dumps(record).encode())

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.config import Lake
-from epilake.functions.delimited import field_value
+from epilake.functions.delimited import cell_at, tab_cells
+from epilake.functions.evaluation import computed_once
 from epilake.schemas import POPULATION_ARCHIVES, POPULATION_BY_AGE
 from epilake.sinks.files import TaskFolder, write_file_per_row
 from epilake.sources.archives import DamagedArchiveError, archive_lines, unpacked_blocks
@@ -44,8 +45,8 @@ def back_up_archives(archives: DataFrame, folder: str) -> DataFrame:
 def archive_rows(archives: DataFrame) -> DataFrame:
     """The data lines of all intact archives, their tab-separated cells bound by position and left as text."""
     lines = archive_lines(archives).where(~F.col("is_first") & (F.col("line") != ""))
-    cells = (field_value(F.get("fields", index)).alias(name) for index, name in enumerate(POPULATION_BY_AGE.columns))
-    return lines.select("archive_id", F.split("line", "\t").alias("fields")).select("archive_id", *cells)
+    cells = (cell_at("cells", place).alias(name) for place, name in enumerate(POPULATION_BY_AGE.columns))
+    return lines.withColumn("cells", computed_once(tab_cells(F.col("line")))).select("archive_id", *cells)
 
 
 def land_population_archives(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

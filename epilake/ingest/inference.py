@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.functions.arithmetic import or_zero
-from epilake.functions.delimited import field_value, is_well_quoted, split_fields, without_byte_order_mark
+from epilake.functions.delimited import comma_cells, is_well_quoted, without_byte_order_mark
 from epilake.functions.parsing import DECIMAL, parse_as
 from epilake.sources.publisher import file_headers, lines_below_header, read_published_lines
 from epilake.workspace import materialize
@@ -20,13 +20,13 @@ def infer_types(lines: DataFrame) -> DataFrame:
     headers = materialize(file_headers(lines))
     names = F.split(without_byte_order_mark(F.col("header")), ",")
     data = lines_below_header(lines.where(is_well_quoted(F.col("line"))), headers, F.size(names).alias("width"))
-    full_width = F.when(F.size("fields") == F.col("width"), F.col("fields"))
+    full_width = F.when(F.size("cells") == F.col("width"), F.col("cells"))
     evidence = (
-        data.withColumn("fields", split_fields(F.col("line")))
-        .select("relative_url", F.posexplode(full_width).alias("place", "field"))
-        .withColumn("value", field_value(F.col("field")))
+        data.withColumn("cells", comma_cells(F.col("line")))
+        .select("relative_url", F.posexplode(full_width).alias("place", "value"))
+        .where(F.col("value") != "")
         .groupBy("relative_url", "place")
-        .agg(F.bit_and(_fitting_types(F.col("value"))).alias("fitting"), F.count("value").alias("filled_count"))
+        .agg(F.bit_and(_fitting_types(F.col("value"))).alias("fitting"), F.count("*").alias("filled_count"))
     )
     fitting = [F.when(F.col("fitting").bitwiseAND(bit) != 0, name) for bit, name in TYPE_NAMES.items()]
     columns = headers.select("relative_url", F.posexplode(names).alias("place", "column_name"))
@@ -52,8 +52,10 @@ def _fitting_types(value: Column) -> Column:
         .when(whole.isNotNull(), BIGINT | DOUBLE)
         .otherwise(DOUBLE)
     )
+    # Numbers and days begin with a minus or a digit, which sort before the colon. Most text is settled by that.
     return (
-        F.when(value.rlike(DECIMAL), number_types)
+        F.when(value >= ":", 0)
+        .when(value.rlike(DECIMAL), number_types)
         .when(parse_as(value, "date").isNotNull(), DATE)
-        .when(value.isNotNull(), 0)
+        .otherwise(0)
     )

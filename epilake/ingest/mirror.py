@@ -1,5 +1,8 @@
 """A complete mirror of the publisher in the raw zone, and its inventory."""
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,34 +13,33 @@ from epilake.sources.publisher import read_published_lines
 
 MIRROR_FOLDER = "mirror"
 
-# Applied in order to a percent-encoded URL. Such text has no `~`, so `~` can pad a name and `~/~` can cut one.
+# Applied in order to a percent-encoded URL. Such text has no `~` or `!`, so `~` can pad a name and `!/!` cut one.
 _PATH_RULES = [
-    ("%2F", "/"),
     (r"\.(?=[^/]*+/)", "%2E"),  # Folders have no dots and files always have one, so the two never clash.
-    (r"(?<![^/])(?=[._/]|\z)", "~"),  # Empty names are impossible, and listings hide `.name` and `_name`.
-    (r"(?<![^/])([^./]++)\z", "$1~.~"),
-    (r"_\z", "_~"),  # Listings also hide the ending `._COPYING_`.
-    (r"([^/]{200})(?=[^/]{8})", "$1~/~"),
+    (r"(?<![^/])(?=[._/]|\Z)", "~"),  # Empty names are impossible, and listings hide `.name` and `_name`.
+    (r"(?<![^/])([^./]++)\Z", r"\1~.~"),
+    (r"_\Z", "_~"),  # Listings also hide the ending `._COPYING_`.
+    (r"([^/]{200})(?=[^/])", r"\1!/!"),
 ]
 
 
-def mirror_path(url: Column) -> Column:
+def mirror_path(url: str) -> str:
     """A safe, listable path that no other URL gets. `testing/release-1/7.csv` and its like map to themselves."""
-    path = F.url_encode(url)
+    path = quote(url).replace("~", "%7E")
     for pattern, replacement in _PATH_RULES:
-        path = F.regexp_replace(path, pattern, replacement)
+        path = re.sub(pattern, replacement, path)
     return path
 
 
 def mirrored_url(path: Column) -> Column:
     """The inverse of `mirror_path`. A path that it cannot have produced stands for itself."""
-    whole = F.replace(path, F.lit("~/~"))
+    whole = F.replace(path, F.lit("!/!"))
     return F.coalesce(F.try_url_decode(F.regexp_replace(whole, r"~\.~\z|~", "")), path)
 
 
 def mirror_files(lines: DataFrame, folder: str) -> None:
     """Store one file per `relative_url` below `folder`."""
-    write_text_files(lines.withColumn("path", mirror_path(F.col("relative_url"))), folder)
+    write_text_files(lines.withColumnRenamed("relative_url", "name"), folder, mirror_path)
 
 
 def feed_inventory(spark: SparkSession, folder: str) -> DataFrame:

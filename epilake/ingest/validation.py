@@ -1,10 +1,12 @@
 """Judging published files by their own headers: drifted layouts and faulty lines."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.config import Lake
-from epilake.functions.delimited import field_value, is_well_quoted, normalized_header, split_fields
+from epilake.functions.delimited import comma_cells, is_well_quoted, normalized_header
 from epilake.functions.parsing import parse_as
 from epilake.schemas import CASES_DEATHS, COUNTRY_RESPONSE, HOSPITAL_ADMISSIONS, TESTING, TESTING_REGIONAL
 from epilake.sinks.lake import write_table
@@ -68,22 +70,22 @@ def find_faults(lines: DataFrame) -> DataFrame:
         _places_of(names, MEASURE_COLUMNS).alias("measures"),
         _places_of(names, DATE_COLUMNS).alias("dates"),
     )
-    line, fields = F.col("line"), F.col("fields")
+    line, cells = F.col("line"), F.col("cells")
 
-    def cells(places: str) -> Column:
-        return F.array_compact(F.transform(places, lambda place: field_value(F.get(fields, place))))
+    def any_unreadable(places: str, is_readable: Callable[[Column], Column]) -> Column:
+        return F.exists(places, lambda place: (F.get(cells, place) != "") & ~is_readable(F.get(cells, place)))
 
     reason = (
         F.when(line == "", "empty")
         .when(normalized_header(line) == F.col("header"), "header")
-        .when(fields.isNull(), "quoting")
-        .when(F.size(fields) < F.col("width"), "short")
-        .when(F.size(fields) > F.col("width"), "long")
-        .when(F.exists(cells("counts"), lambda cell: ~cell.rlike(COUNT_FORM)), "number")
-        .when(F.exists(cells("measures"), lambda cell: ~cell.rlike(MEASURE_FORM)), "number")
-        .when(F.exists(cells("dates"), lambda cell: parse_as(cell, "date").isNull()), "date")
+        .when(cells.isNull(), "quoting")
+        .when(F.size(cells) < F.col("width"), "short")
+        .when(F.size(cells) > F.col("width"), "long")
+        .when(any_unreadable("counts", lambda cell: cell.rlike(COUNT_FORM)), "number")
+        .when(any_unreadable("measures", lambda cell: cell.rlike(MEASURE_FORM)), "number")
+        .when(any_unreadable("dates", lambda cell: parse_as(cell, "date").isNotNull()), "date")
     )
-    split = data.withColumn("fields", F.when(is_well_quoted(line), split_fields(line)))
+    split = data.withColumn("cells", F.when(is_well_quoted(line), comma_cells(line)))
     return split.select("relative_url", "line_no", reason.alias("reason"), "line")
 
 

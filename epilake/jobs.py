@@ -29,6 +29,11 @@ def all_jobs() -> dict[str, Job]:
     return {name: job for area in AREAS for name, job in jobs_in(area).items()}
 
 
+def purpose(job: Job) -> str:
+    """What the job is for: the first line of its docstring."""
+    return inspect.getdoc(job).splitlines()[0]
+
+
 def expected_sql(job: Job) -> str | None:
     """An independent statement of the job's result in DuckDB SQL, if one lies in the `sql` folder beside it."""
     file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"

@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,16 @@ BIN_DAYS = 16
 BINS = 64
 
 
+class SizedLookup(NamedTuple):
+    """A lookup whose size is settled, so that several joins can use it without measuring it again."""
+
+    rows: DataFrame
+    fits_broadcast: bool
+
+
 def join_lookup(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | SizedLookup,
     on: Sequence[str],
     how: str = "left",
     *,
@@ -35,7 +43,7 @@ def join_lookup(
     The lookup is broadcast only if it is within `spark.sql.autoBroadcastJoinThreshold`. Otherwise both sides
     are shuffled, and the rows of hot keys are spread over several tasks. `where` narrows the matches.
     """
-    lookup, fits = sized_for_broadcast(lookup)
+    lookup, fits = lookup if isinstance(lookup, SizedLookup) else sized_for_broadcast(lookup)
     keys = list(on)
     if fits:
         lookup = F.broadcast(lookup)
@@ -72,18 +80,18 @@ def join_periods(rows: DataFrame, periods: DataFrame, on: Sequence[str], day: Co
     ).drop("_bin", "first_day", "last_day")
 
 
-def sized_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
+def sized_for_broadcast(table: DataFrame) -> SizedLookup:
     """The table, stored first if its size was in doubt, and whether it is small enough to broadcast."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit <= 0:
-        return table, False
+        return SizedLookup(table, False)
     if _planned_bytes(table) * FILE_EXPANSION <= limit:
-        return table, True
+        return SizedLookup(table, True)
     stored = materialize(table)
     file_bytes = _planned_bytes(stored)
     if file_bytes > limit:
-        return stored, False
-    return stored, file_bytes * FILE_EXPANSION <= limit or _measured_bytes(stored) <= limit
+        return SizedLookup(stored, False)
+    return SizedLookup(stored, file_bytes * FILE_EXPANSION <= limit or _measured_bytes(stored) <= limit)
 
 
 def _planned_bytes(table: DataFrame) -> int:
@@ -105,12 +113,13 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of hot slots out over salts, and repeat the lookup's rows of those slots for each salt.
 
-    The salt comes from the input partition: unlike a hash it separates exact copies, and unlike a random
-    number it is the same when a lost task is run again.
+    The salt hashes a row together with its input partition. That separates even exact copies, and unlike a
+    random number it is the same when a lost task is run again.
     """
     pieces_by_slot = F.create_map(*(F.lit(number) for entry in pieces.items() for number in entry))
     salts = F.coalesce(F.try_element_at(pieces_by_slot, key_slot(keys)), F.lit(1))
+    salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)).otherwise(0)
     return (
-        rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts)),
+        rows.withColumn("_salt", salt),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )

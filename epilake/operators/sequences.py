@@ -12,17 +12,18 @@ from epilake.workspace import materialize
 def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str]) -> DataFrame:
     """Add each row's `position` in its group, and the `carried` columns of the rows around it.
 
-    The neighbours arrive as the structs `previous` and `following`, null at a group's ends. Keys must not be
-    null, and `order` must tell the rows of a group apart. Ordinary groups take a plain window. Hot groups are
-    cut into ranges that are numbered in parallel and then joined up at their edges.
+    The neighbours arrive as the structs `previous` and `following`, null at a group's ends. Exact copies count
+    once; `order` must tell all other rows of a group apart, and keys must not be null. Ordinary groups take a
+    single shuffle. Hot groups lose their copies on the map side, and are then cut into ranges that are numbered
+    in parallel and joined up at their edges.
     """
     neighbour = F.struct(*carried)
     slots = hot_slots(rows, keys)
-    if not slots:
-        return _windowed(rows, keys, order, neighbour)
     is_hot = key_slot(keys).isin(*slots)
-    ordinary = _windowed(rows.where(~is_hot), keys, order, neighbour)
-    return ordinary.unionByName(_windowed_in_ranges(rows.where(is_hot), keys, order, neighbour))
+    ordinary = _windowed(rows.where(~is_hot).repartition(*keys).distinct(), keys, order, neighbour)
+    if not slots:
+        return ordinary
+    return ordinary.unionByName(_windowed_in_ranges(rows.where(is_hot).distinct(), keys, order, neighbour))
 
 
 def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], neighbour: Column) -> DataFrame:

@@ -1,19 +1,20 @@
-"""Finding hot keys without shuffling the keys.
+"""Finding hot keys and thinning out copies, both without shuffling the rows.
 
 Keys are hashed into a fixed number of slots and the slots are counted. However many keys there are, each
 task emits at most `SLOTS` counts, and a key that holds a large share of the rows makes its slot stand out.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.config import setting
 
 SLOTS = 4096
-DEFAULT_HOT_KEY_ROWS = 200_000
+DEFAULT_HOT_KEY_ROWS = 10_000
 
 
 def key_slot(keys: Sequence[str]) -> Column:
@@ -29,3 +30,16 @@ def hot_slots(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     least = int(setting(rows.sparkSession, "hot_key_rows", str(DEFAULT_HOT_KEY_ROWS)))
     fair_share = max(least, 2 * sum(counts.values()) / SLOTS)
     return {slot: math.ceil(count / fair_share) for slot, count in counts.items() if count > fair_share}
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of each row's exact copies per Arrow batch.
+
+    A stream's `dropDuplicates` has no map-side step, so without this every copy would travel to the same task.
+    """
+
+    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_within, rows.schema)

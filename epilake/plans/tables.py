@@ -10,6 +10,8 @@ from epilake.sinks.lake import register_table, write_extract, write_table
 
 @dataclass(frozen=True)
 class LakeTable:
+    """A table of the preprocessed zone with its extract. A `redeclared` one gets a new catalog entry on each run."""
+
     name: str
     extract_order: tuple[str, ...]
     in_catalog: bool = True
@@ -19,8 +21,9 @@ class LakeTable:
         """Replace the table and its extract, and return the stored rows.
 
         The extract is cut from the stored table, so the raw input is read once and the two cannot disagree.
+        Each file of the table is sorted by the extract's leading column, so that filters on it skip pages.
         """
-        stored = write_table(rows, lake, self.name)
+        stored = write_table(rows.sortWithinPartitions(self.extract_order[0]), lake, self.name)
         if self.in_catalog:
             register_table(stored, lake, self.name, replace=self.redeclared)
         write_extract(stored, lake, self.name, self.extract_order)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.functions.arithmetic import PER_100K, is_finite, is_off, median_of_sorted, rate
+from epilake.functions.evaluation import computed_once
 from epilake.operators.series import by_day, having_values, per_day, reports_of, source_day_cases
 from epilake.schemas import CASE_INDICATORS, CASES_DEATHS, REPORT_KEY, SERIES_KEY, SOURCE_KEY
 from epilake.sources.feeds import read_feed
@@ -75,12 +76,14 @@ def find_outliers(cases: DataFrame, reach: int = 7, least_days: int = 8, deviati
     # Most days lie too near their median for any deviation to flag them, and skip the second median.
     suspects = (
         source_day_cases(cases)
-        .withColumn("counts", F.sort_array(nearby))
+        .withColumn("nearby", nearby)
+        .withColumn("counts", computed_once(F.sort_array("nearby")))
         .withColumn("median_count", median_of_sorted(F.col("counts")))
         .where((F.size("counts") >= least_days) & (distance > deviations))
     )
+    distances = F.sort_array(F.transform("counts", lambda count: F.abs(count - median)))
     return (
-        suspects.withColumn("distances", F.sort_array(F.transform("counts", lambda count: F.abs(count - median))))
+        suspects.withColumn("distances", computed_once(distances))
         .withColumn("deviation", median_of_sorted(F.col("distances")))
         .where(distance > deviations * F.greatest("deviation", F.lit(1)))
         .select(*SOURCE_KEY, "reported_date", "day_count", "median_count", "deviation")

@@ -12,7 +12,7 @@ from epilake.sources.feeds import read_feed, read_feeds
 
 def report_versions(updates: DataFrame) -> DataFrame:
     """One row per distinct update, numbered within its report and valid until the next one was received."""
-    versions = with_neighbours(_figures(updates).distinct(), REPORT_KEY, UPDATE_ORDER, ["received_at", "daily_count"])
+    versions = with_neighbours(_figures(updates), REPORT_KEY, UPDATE_ORDER, ["received_at", "daily_count"])
     return versions.select(
         "update_id",
         *SERIES_KEY,
@@ -40,7 +40,8 @@ def changes_since(cases: DataFrame, updates: DataFrame, moment: str) -> DataFram
         )
     )
     original = having_values(cases, *REPORT_KEY).groupBy(*REPORT_KEY).agg(F.sum("daily_count").alias("first_count"))
-    old, new = F.when(F.col("revised_before"), F.col("earlier_count")).otherwise(F.col("first_count")), F.col("new_count")
+    old = F.when(F.col("revised_before"), F.col("earlier_count")).otherwise(F.col("first_count"))
+    new = F.col("new_count")
     # Both sides hold one row per report and are already partitioned by it, so the join adds no shuffle.
     return (
         revised.join(original, REPORT_KEY, "left")

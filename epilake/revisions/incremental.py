@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.config import Lake
-from epilake.operators.joins import join_lookup
-from epilake.plans.cases import pivot_cases
-from epilake.revisions.updates import NEW_YEAR_2021, addressed_updates, received_before
+from epilake.operators.joins import join_lookup, sized_for_broadcast
+from epilake.plans.cases import is_european, pivot_cases
+from epilake.revisions.updates import NEW_YEAR_2021, received_before
 from epilake.revisions.upsert import CaseReports
 from epilake.schemas import CASE_UPDATES, CASES_DEATHS, SOURCE_KEY
 from epilake.sinks.versioned import VersionedTable
 from epilake.sources.feeds import read_feeds
-from epilake.workspace import materialize
 
 CURRENT_TABLE = "cases_deaths_current"
 WIDE_SCHEMA = (
@@ -28,7 +27,8 @@ class WideCases:
     """
 
     def __init__(self, folder: str, initial: DataFrame):
-        self._reports = CaseReports(f"{folder}/reports", initial)
+        # An update replaces its report whole, so an original row outside Europe can never come to count.
+        self._reports = CaseReports(f"{folder}/reports", initial.where(is_european()))
         self._wide = VersionedTable(initial.sparkSession, f"{folder}/wide", WIDE_SCHEMA, "reported_date")
         if not self._wide.exists():
             self._wide.replace(pivot_cases(initial))
@@ -37,16 +37,12 @@ class WideCases:
         """Merge the batch named `batch` unless it is on record. After a stop, simply apply it again."""
         if self._wide.has_applied(batch):
             return
-        self._reports.merge(updates)
-
-        source_day = [*SOURCE_KEY, "reported_date"]
-        dated = addressed_updates(updates).withColumn("reported_date", F.col("date"))
-        touched = materialize(dated.select(*source_day).distinct())
-        months = self._wide.months_of(touched)
-        reports = self._reports.read(months).withColumn("reported_date", F.col("date"))
-        changed = pivot_cases(join_lookup(reports, touched, source_day, "left_semi"))
-        unchanged = join_lookup(self._wide.read(months), touched, source_day, "left_anti")
-        self._wide.replace(unchanged.unionByName(changed), months, batch)
+        corrected = self._reports.merge(updates)
+        touched = sized_for_broadcast(corrected.select(*SOURCE_KEY, F.col("date").alias("reported_date")))
+        reports = self._reports.read(near=corrected).withColumn("reported_date", F.col("date"))
+        changed = pivot_cases(join_lookup(reports, touched, touched.rows.columns, "left_semi"))
+        months = self._wide.months_touched_by(touched.rows)
+        self._wide.patch(self._wide.read(months), touched, changed, months, batch)
 
     def read(self) -> DataFrame:
         return self._wide.read()

@@ -42,12 +42,15 @@ def register_table(stored: DataFrame, lake: Lake, name: str, *, replace: bool =
     declare_table(spark, table, lake.table_path(name), lake.table_format, stored.schema, replace=replace)
 
 
-def write_extract(rows: DataFrame, lake: Lake, name: str, order: Sequence[str] = ()) -> None:
-    """Overwrite a headerless extract of the presentation zone; its files in name order follow `order`."""
+def write_extract(stored: DataFrame, lake: Lake, name: str, order: Sequence[str] = ()) -> None:
+    """Overwrite a headerless extract of the presentation zone; its files in name order follow `order`.
+
+    Ties keep their stored order, which lets the sort cut a hot key into several files. The rows must come
+    straight from files: only then does a task that is run again number them as it did before.
+    """
     if order:
-        # Ties are ordered by input partition, which lets the sort cut a hot key into several files.
-        rows = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
-    write_csv(rows, lake.extract_path(name), header=False)
+        stored = stored.withColumn("_place", F.monotonically_increasing_id()).orderBy(*order, "_place").drop("_place")
+    write_csv(stored, lake.extract_path(name), header=False)
 
 
 def read_extract(spark: SparkSession, lake: Lake, name: str, schema: StructType | str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running a stream up to the present, with its progress stored beside its table."""
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ GROWING_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so streams that share a session start one at a time.
+_STARTING = threading.Lock()
+
 
 def catch_up(
     stream: DataFrame,
@@ -31,7 +35,7 @@ def catch_up(
     After a stop the unfinished batch comes again under the same number, so `write_batch` must be repeatable.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(availableNow=True)
-    with session_settings(stream.sparkSession, settings or {}):
+    with _STARTING, session_settings(stream.sparkSession, settings or {}):
         query = writer.start(checkpointLocation=f"{folder}/_progress")
     query.awaitTermination()
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.config import Lake
+from epilake.operators.skew import thin_out_copies
 from epilake.revisions.updates import UPDATE_ORDER, addressed_updates, is_withdrawn, latest_updates
 from epilake.schemas import CASE_UPDATES, REPORT_KEY
 from epilake.sinks.versioned import VersionedTable
@@ -35,7 +36,8 @@ def delay_statistics(updates: DataFrame) -> DataFrame:
         F.datediff(received_date, "date").alias("delay"),
     )
     return (
-        delays.dropDuplicates(["update_id"])
+        thin_out_copies(delays)
+        .dropDuplicates(["update_id"])
         .groupBy("received_date", "country")
         .agg(
             F.count("*").alias("update_count"),
@@ -56,7 +58,7 @@ def stream_latest_updates(spark: SparkSession, data_dir: str, lake: Lake | None
     table = VersionedTable(spark, folder, LATEST_SCHEMA, "date")
 
     def merge(updates: DataFrame, _: int) -> None:
-        months = table.months_of(updates)
+        months = table.months_touched_by(updates)
         table.replace(latest_updates(updates.unionByName(table.read(months))), months)
 
     stream = addressed_updates(stream_feed(spark, data_dir, CASE_UPDATES))

@@ -2,13 +2,20 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epilake import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Every stage folder that this process has made, oldest first. Nothing else is ever removed.
+_own_stages: list[str] = []
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -19,14 +26,36 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/epilake/{label}-{uuid4().hex}"
 
 
+def stage_folder(spark: SparkSession) -> str:
+    """A scratch folder for an intermediate result, which `temporary_stages` may remove."""
+    folder = scratch_folder(spark, "stage")
+    _own_stages.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, which cuts their lineage and outlives lost executors."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
+    folder = stage_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the stages that this process made meanwhile.
+
+    A job's result may still read from its stages, so it has to be stored or shown inside the block.
+    """
+    earlier = len(_own_stages)
+    try:
+        yield
+    finally:
+        while len(_own_stages) > earlier:
+            storage, own_stage = filesystem.resolve(spark, _own_stages.pop())
+            storage.delete(own_stage, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -3,9 +3,11 @@ from types import SimpleNamespace
 import pytest
 
 from epilake.config import Lake
+from epilake.filesystem import exists, qualified
 from epilake.session import session_settings
+from epilake.sinks.lake import write_table
 from epilake.sinks.serving import ServingDatabase
-from epilake.workspace import materialize, scratch_folder
+from epilake.workspace import materialize, scratch_folder, temporary_stages
 
 
 def test_a_zone_setting_overrides_the_root(spark):
@@ -37,9 +39,24 @@ def test_credentials_come_from_settings_and_are_not_printed(spark):
     assert "made-up" not in repr(database)
 
 
-def test_stages_are_stored_in_the_shared_folder(spark, tmp_path):
-    with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
+def test_stages_are_stored_in_the_shared_folder(spark):
+    shared = qualified(spark, spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    files = materialize(spark.range(3)).inputFiles()
+    assert files and all(qualified(spark, file).startswith(f"{shared}/") for file in files)
+
+
+def test_a_cluster_works_in_the_folder_that_it_names():
+    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://name-node/shared/"})
+    assert scratch_folder(cluster, "stage").startswith("hdfs://name-node/shared/epilake/stage-")
+
+
+def test_only_the_stages_made_inside_a_block_are_removed_after_it(spark):
+    earlier = materialize(spark.range(3))
+    with temporary_stages(spark):
+        stage = materialize(spark.range(4))
+        table = write_table(stage, Lake.trial(spark), "numbers")
+    assert not any(exists(spark, file) for file in stage.inputFiles())
+    assert (earlier.count(), table.count()) == (3, 4)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -53,7 +53,7 @@ def test_every_iso_label_leads_back_to_its_monday(spark):
     assert evaluate(spark, weeks.label_monday, mondays) == mondays
 
 
-def split_by_hand(line: str) -> list[str | None] | None:
+def split_by_hand(line: str) -> list[str] | None:
     fields, text, state = [], "", "start"
     for character in line + ",":
         if state == "escaped":
@@ -62,7 +62,7 @@ def split_by_hand(line: str) -> list[str | None] | None:
             state = {"\\": "escaped", '"': "closed"}.get(character, state)
             text += character if state == "quoted" else ""
         elif character == ",":
-            fields.append(text or None)
+            fields.append(text)
             text, state = "", "start"
         elif character == '"' and state == "start":
             state = "quoted"
@@ -77,8 +77,7 @@ def test_all_short_lines_split_as_by_hand(spark):
     lines = ["".join(line) for length in range(7) for line in itertools.product('a,"\\', repeat=length)]
 
     def split(line):
-        cells = F.transform(delimited.split_fields(line), delimited.field_value)
-        return F.when(delimited.is_well_quoted(line), cells)
+        return F.when(delimited.is_well_quoted(line), delimited.comma_cells(line))
 
     assert evaluate(spark, split, lines) == {line: split_by_hand(line) for line in lines}
 

@@ -126,12 +126,13 @@ def test_the_inventory_counts_every_mirrored_file(spark, request, lake, feeds):
 
 
 def test_mirror_paths_are_visible_reversible_and_never_collide(spark):
-    urls = ["".join(url) for length in range(5) for url in itertools.product("a/._~%", repeat=length)]
-    urls += ["." * length for length in range(195, 215)] + ["é" * 300 + "/" + "_" * 500, "testing/release-1/7.csv"]
-    mapped = spark.createDataFrame(pa.table({"url": urls})).withColumn("path", mirror_path(F.col("url")))
-    originals, paths, restored = zip(*rows_in(mapped.withColumn("again", mirrored_url(F.col("path")))), strict=True)
+    urls = ["".join(url) for length in range(5) for url in itertools.product("a/._~%!+", repeat=length)]
+    urls += [letter * length for letter in ".a" for length in range(195, 215)]
+    urls += ["é" * 300 + "/" + "_" * 500, "testing/release-1/7.csv"]
+    paths = [mirror_path(url) for url in urls]
+    restored = spark.createDataFrame(pa.table({"path": paths})).select(mirrored_url(F.col("path")))
 
-    assert restored == originals
+    assert [url for (url,) in rows_in(restored)] == urls
     assert "testing/release-1/7.csv" in paths
     assert all(0 < len(part) <= 255 and part[0] not in "._" for path in paths for part in path.split("/"))
     assert not set(paths) & {str(folder) for path in paths for folder in Path(path).parents}
