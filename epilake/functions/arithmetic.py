@@ -9,6 +9,9 @@ PERCENT = 100
 PER_100K = 100_000
 PER_MILLION = 1_000_000
 
+# 95% of a normal distribution lies within this many standard deviations of its mean.
+NORMAL_QUANTILE_95 = 1.96
+
 # A published rate may differ from the recomputed one by its rounding plus one percent.
 ABSOLUTE_TOLERANCE = 0.01
 RELATIVE_TOLERANCE = 0.01

@@ -21,6 +21,12 @@ def spell_week(year: Column, week: Column) -> Column:
     return F.concat(year.cast("string"), F.lit("-W"), week.cast("string"))
 
 
+def week_labels(year: Column, week: Column) -> Column:
+    """The well-formed labels of a week: `2021-W5` and `2021-W05`, which from week ten on are the same."""
+    spellings = F.array(F.format_string("%04d-W%d", year, week), F.format_string("%04d-W%02d", year, week))
+    return F.when(year.between(0, 9999) & week.between(0, 99), F.array_distinct(spellings))
+
+
 def year_week_number(year: Column, week: Column) -> Column:
     """Year and week as one number, the way the calendar stores them: 202105."""
     return year * 100 + week

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from epilake.config import Lake
 from epilake.functions.delimited import cell_at, tab_cells
 from epilake.functions.evaluation import computed_once
-from epilake.schemas import POPULATION_ARCHIVES, POPULATION_BY_AGE
+from epilake.functions.population import age_group, percentage, place_code
+from epilake.operators.joins import join_lookup
+from epilake.schemas import AGE_GROUPS, POPULATION_ARCHIVES, POPULATION_BY_AGE
 from epilake.sinks.files import TaskFolder, write_file_per_row
+from epilake.sinks.lake import write_table
 from epilake.sources.archives import DamagedArchiveError, archive_lines, unpacked_blocks
 from epilake.sources.feeds import POPULATION_FOLDER, read_feed
 
@@ -19,6 +22,8 @@ BACKUP_FOLDER = "bkp"
 BACKUP_PREFIX = "population_by_age.tsv.gz_"
 BACKUP_UTC_OFFSET = timedelta(hours=5, minutes=30)
 
+UPLOADED_SHARES_TABLE = "population_by_age_from_uploads"
+
 
 def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Unpack each intact archive to `<folder>/<archive_id>.tsv`. Of a damaged one nothing lands."""
@@ -49,6 +54,24 @@ def archive_rows(archives: DataFrame) -> DataFrame:
     return lines.withColumn("cells", computed_once(tab_cells(F.col("line")))).select("archive_id", *cells)
 
 
+def newest_age_shares(archives: DataFrame) -> DataFrame:
+    """One row per place, with each age group's 2019 share from the newest upload in which it is readable."""
+    key = F.col("packed_key")
+    cells = archive_rows(archives).select(
+        "archive_id",
+        age_group(key).alias("age_group"),
+        place_code(key).alias("place_code"),
+        computed_once(percentage(F.col("y2019"))).alias("share"),
+    )
+    usable = cells.where(F.col("age_group").isin(*AGE_GROUPS) & (F.col("place_code") != "") & F.isnotnull("share"))
+    dated = join_lookup(usable, archives.select("archive_id", "uploaded_at"), ["archive_id"], "inner")
+    version = F.struct("uploaded_at", "archive_id", "share")
+    shares = [
+        F.max(F.when(F.col("age_group") == group, version))["share"].alias(name) for group, name in AGE_GROUPS.items()
+    ]
+    return dated.groupBy("place_code").agg(*shares, F.max("uploaded_at").alias("uploaded_at"))
+
+
 def land_population_archives(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Unpack the uploads into the raw zone's population folder, and return each one's status, size and digest."""
     lake = lake or Lake.from_session(spark)
@@ -66,6 +89,17 @@ def read_population_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_rows(read_feed(spark, data_dir, POPULATION_ARCHIVES))
 
 
+def population_uploads_to_lake(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Rebuild a table of every place's current 2019 age shares from all uploads, newer ones overriding older.
+
+    Uploads overlap and correct each other, so adding them up would count places twice. Returns the written
+    table: one row per place code, a column per age group, and the time of the newest upload that was used.
+    Of uploads made at the same moment the one with the greater id wins, and within an upload the greater share.
+    """
+    shares = newest_age_shares(read_feed(spark, data_dir, POPULATION_ARCHIVES))
+    return write_table(shares, lake or Lake.from_session(spark), UPLOADED_SHARES_TABLE)
+
+
 def _unpack(folder: TaskFolder, archive_id: int, content: bytes | None) -> tuple:
     digest, line_count = hashlib.sha256(), 0
     try:

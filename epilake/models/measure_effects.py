@@ -4,12 +4,14 @@ The estimates are associations in observed data. Measures tend to come when case
 growth is controlled for, but that does not make the estimates causal.
 """
 
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epilake.functions.arithmetic import PERCENT, rate
+from epilake.functions.arithmetic import NORMAL_QUANTILE_95, PERCENT, rate
+from epilake.functions.evaluation import computed_once
 from epilake.functions.weeks import label_monday
 from epilake.models.examples import PRIOR_CASES, complete_weeks, log_ratio, weeks_away
 from epilake.operators.joins import join_lookup, join_periods
@@ -31,7 +33,8 @@ DELAY_WEEKS = 2
 GROWTH_VARIANCE = 0.01
 # Just enough to keep measures that always came together from making the fit singular.
 RIDGE = 1e-6
-NORMAL_QUANTILE_95 = 1.96
+
+_EFFECTS_SCHEMA = pa.schema({"response_measure": pa.string(), "effect": pa.float64(), "standard_error": pa.float64()})
 
 
 def growth_panel(cases: DataFrame, testing: DataFrame, population: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -74,9 +77,7 @@ def estimate_effects(panel: DataFrame, responses: DataFrame) -> DataFrame:
     usage = exposure.groupBy("response_measure").agg(
         F.count_distinct("country").alias("countries"), F.count("*").alias("country_weeks")
     )
-    effects = panel.sparkSession.createDataFrame(
-        _fit(panel, exposure), "response_measure string, effect double, standard_error double"
-    )
+    effects = panel.sparkSession.createDataFrame(_fit(panel, exposure))
     effect, margin = F.col("effect"), NORMAL_QUANTILE_95 * F.col("standard_error")
     return usage.join(effects, "response_measure", "left").withColumns(
         {
@@ -94,14 +95,23 @@ def measure_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _testing_growth(testing: DataFrame) -> DataFrame:
-    """The weekly log change in tests per person covered."""
+    """The weekly log change in tests per person covered. Labels are parsed only after the reports are summed."""
     usable = with_numeric_tests(testing).where((F.col("tests_done") > 0) & (F.col("population") > 0))
-    dated = having_values(usable.withColumn("week_start", label_monday(F.col("year_week"))), *COUNTRY_WEEK)
-    weeks = dated.groupBy(*COUNTRY_WEEK).agg(F.avg(F.log(rate(F.col("tests_done"), F.col("population")))).alias("effort"))
-    return weeks.select(*COUNTRY_WEEK, (F.col("effort") - weeks_away("effort", -1, ["country"])).alias("testing_growth"))
+    effort = F.log(rate(F.col("tests_done"), F.col("population")))
+    labels = (
+        usable.groupBy("country", "year_week")
+        .agg(F.sum(effort).alias("total"), F.count("*").alias("reports"))
+        .withColumn("week_start", computed_once(label_monday(F.col("year_week"))))
+    )
+    return (
+        having_values(labels, *COUNTRY_WEEK)
+        .groupBy(*COUNTRY_WEEK)
+        .agg((F.sum("total") / F.sum("reports")).alias("effort"))
+        .select(*COUNTRY_WEEK, (F.col("effort") - weeks_away("effort", -1, ["country"])).alias("testing_growth"))
+    )
 
 
-def _fit(panel: DataFrame, exposure: DataFrame) -> list[tuple[str, float, float]]:
+def _fit(panel: DataFrame, exposure: DataFrame) -> pa.Table:
     measures = distinct_values(exposure, "response_measure")
     columns = {measure: f"measure_{index}" for index, measure in enumerate(measures)}
     # An unknown control counts as zero beside a flag of its own, so that its week still informs the measures.
@@ -109,9 +119,10 @@ def _fit(panel: DataFrame, exposure: DataFrame) -> list[tuple[str, float, float]
     features = [*columns.values(), *CONTROLS, *flags]
     weeks, spread = panel.agg(F.count("*"), F.stddev_pop("growth")).first()
     if not measures or weeks <= len(features) + 1 or not spread:
-        return []
+        return _EFFECTS_SCHEMA.empty_table()
     wide = exposure.groupBy(*COUNTRY_WEEK).agg(*pivot_sums("exposure", columns, by="response_measure"))
     design = panel.join(wide, COUNTRY_WEEK, "left").withColumns(flags).fillna(0, features)
     learner = LinearRegression(labelCol="growth", weightCol="weight", solver="normal", regParam=RIDGE)
     model = learner.fit(VectorAssembler(inputCols=features, outputCol="features").transform(materialize(design)))
-    return list(zip(measures, model.coefficients.toArray().tolist(), model.summary.coefficientStandardErrors, strict=False))
+    effects, errors = model.coefficients.toArray(), model.summary.coefficientStandardErrors
+    return pa.table([measures, effects[: len(measures)], errors[: len(measures)]], _EFFECTS_SCHEMA)

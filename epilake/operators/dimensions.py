@@ -5,7 +5,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epilake.functions.weeks import label_week, label_year, spell_week, year_week_number
+from epilake.functions.weeks import spell_week, week_labels
 from epilake.operators.joins import join_lookup
 
 COUNTRY_CODES = ["country_code_2_digit", "country_code_3_digit"]
@@ -49,10 +49,13 @@ def with_week_bounds(
     match: WeekMatch = WeekMatch.CALENDAR_YEAR,
     prefix: str = "reported_",
 ) -> DataFrame:
-    """Add `<prefix>week_start_date` and `<prefix>week_end_date`; null where the label finds no days."""
-    calendar_key, label_key = _week_keys(label, match)
-    weeks = calendar.groupBy(calendar_key.alias("_week")).agg(*date_bounds(f"{prefix}week_"))
-    return join_lookup(rows.withColumn("_week", label_key), weeks, ["_week"]).drop("_week")
+    """Add `<prefix>week_start_date` and `<prefix>week_end_date`; null where the label finds no days.
+
+    The calendar's weeks are listed under each of their spellings, so no report's label needs to be parsed.
+    """
+    spelled = calendar.withColumn("_week", F.explode(_spellings(match)))
+    weeks = spelled.groupBy("_week").agg(*date_bounds(f"{prefix}week_"))
+    return join_lookup(rows.withColumn("_week", label), weeks, ["_week"]).drop("_week")
 
 
 def date_bounds(prefix: str) -> list[Column]:
@@ -60,9 +63,8 @@ def date_bounds(prefix: str) -> list[Column]:
     return [F.min("date").alias(f"{prefix}start_date"), F.max("date").alias(f"{prefix}end_date")]
 
 
-def _week_keys(label: Column, match: WeekMatch) -> tuple[Column, Column]:
-    year, week = label_year(label), label_week(label)
+def _spellings(match: WeekMatch) -> Column:
     if match is WeekMatch.ISO_YEAR:
-        return F.col("year_week"), year_week_number(year, week)
-    calendar_label = spell_week(F.col("year"), F.col("week_of_year"))
-    return calendar_label, label if match is WeekMatch.LITERAL else spell_week(year, week)
+        return week_labels(F.floor(F.col("year_week") / 100), F.col("year_week") % 100)
+    year, week = F.col("year"), F.col("week_of_year")
+    return F.array(spell_week(year, week)) if match is WeekMatch.LITERAL else week_labels(year, week)

@@ -48,6 +48,11 @@ def by_day(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("day")
 
 
+def ends_unbroken_run(series: WindowSpec, days: int) -> Column:
+    """Whether a row of a `by_day` window is the last of `days` calendar days that were all reported."""
+    return F.lag("day", days - 1).over(series) == F.col("day") - (days - 1)
+
+
 def peak_date(value: str) -> Column:
     """An aggregate over rows of `per_day`: the earliest date on which `value` is greatest."""
     return F.max_by("reported_date", F.struct(value, -F.col("day")))

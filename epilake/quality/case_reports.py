@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epilake.functions.arithmetic import PER_100K, is_finite, is_off, median_of_sorted, rate
 from epilake.functions.evaluation import computed_once
-from epilake.operators.series import by_day, having_values, per_day, reports_of, source_day_cases
+from epilake.operators.series import by_day, ends_unbroken_run, having_values, per_day, reports_of, source_day_cases
 from epilake.schemas import CASE_INDICATORS, CASES_DEATHS, REPORT_KEY, SERIES_KEY, SOURCE_KEY
 from epilake.sources.feeds import read_feed
 
@@ -42,7 +42,7 @@ def find_wrong_rates(cases: DataFrame) -> DataFrame:
     totals = days.withColumns(
         {
             "count_14_day": F.sum("day_count").over(series.rowsBetween(1 - RATE_DAYS, 0)),
-            "is_unbroken": F.lag("day", RATE_DAYS - 1).over(series) == F.col("day") - (RATE_DAYS - 1),
+            "is_unbroken": ends_unbroken_run(series, RATE_DAYS),
         }
     )
     return (

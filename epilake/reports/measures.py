@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epilake.functions.arithmetic import or_zero, rate
 from epilake.operators.joins import join_periods
-from epilake.operators.series import by_day, having_values, source_day_cases
+from epilake.operators.series import by_day, ends_unbroken_run, having_values, source_day_cases
 from epilake.schemas import CASES_DEATHS, COUNTRY_RESPONSE, SOURCE_KEY
 from epilake.sources.feeds import read_feed, read_feeds
 
@@ -82,7 +82,7 @@ def compare_around_starts(cases: DataFrame, responses: DataFrame, days: int = 14
     start, so sources are never paired with measures.
     """
     series = by_day(SOURCE_KEY)
-    is_unbroken = F.lag("day", days - 1).over(series) == F.col("day") - (days - 1)
+    is_unbroken = ends_unbroken_run(series, days)
     before, after = F.col("before"), F.col("after")
     totals = (
         source_day_cases(cases)

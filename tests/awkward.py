@@ -7,6 +7,7 @@ import gzip
 import math
 import random
 from datetime import date, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 from epilake import schemas
@@ -278,13 +279,15 @@ def _archives() -> list[dict]:
 
 def _file_lines(rng: random.Random) -> list[dict]:
     plain = {"string": "Aland", "int": "12", "bigint": "3000000000", "double": "1.25", "date": "2021-01-02"}
-    special = {"continent": "Europe", "indicator": "deaths", "tests_done": "900"}
+    hospital_indicators = cycle([schemas.ICU_OCCUPANCY, *schemas.WEEKLY_HOSPITAL_INDICATORS])
     layouts = [schemas.CASES_DEATHS] * 3 + [schemas.HOSPITAL_ADMISSIONS, schemas.TESTING, schemas.TESTING_REGIONAL]
     files = {}
     for feed in [*layouts, schemas.COUNTRY_RESPONSE]:
         header = ",".join(feed.columns)
         variants = [header, "\ufeff" + header.upper(), ",".join(reversed(feed.columns)), f"{header},country,date"]
         for first in variants:
+            indicator = next(hospital_indicators) if feed is schemas.HOSPITAL_ADMISSIONS else "deaths"
+            special = {"continent": "Europe", "indicator": indicator, "tests_done": "900", "year_week": "2021-W05"}
             cells = [special.get(name, plain[data_type]) for name, data_type in feed.types.items()]
             odds = rng.choice([0, 0.05, 0.25])
             data = [",".join(rng.choice(ODD_CELLS) if rng.random() < odds else c for c in cells) for _ in range(60)]

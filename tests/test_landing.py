@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from epilake.ingest.cases_files import cases_files_to_lake
+from epilake.ingest.files_to_lake import cases_files_to_lake
 from epilake.ingest.manifest import manifest_ingest
 from epilake.ingest.mirror import list_raw_zone, mirror_path, mirrored_url
 from epilake.ingest.typed_files import read_hospital_files
