@@ -73,19 +73,31 @@ def newest_age_shares(archives: DataFrame) -> DataFrame:
 
 
 def land_population_archives(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Unpack the uploads into the raw zone's population folder, and return each one's status, size and digest."""
+    """Unpack the uploads into the raw zone's population folder, and return each one's status, size and digest.
+
+    One row per upload. It is `landed` only if the whole gzip stream checks out; otherwise it is `damaged` and
+    leaves no file, so the population refresh never sees half an upload.
+    """
     lake = lake or Lake.from_session(spark)
     return unpack_archives(read_feed(spark, data_dir, POPULATION_ARCHIVES), f"{lake.raw}/{POPULATION_FOLDER}")
 
 
 def backup_population_archives(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Keep a dated, still compressed copy of every upload, and return each stored copy's size and digest."""
+    """Keep a dated, still compressed copy of every upload, and return each stored copy's size and digest.
+
+    Damaged and empty uploads are kept too, since the backup is the evidence of what arrived. The day is that of the
+    upload in India Standard Time, and uploads of one day lie side by side under its name.
+    """
     lake = lake or Lake.from_session(spark)
     return back_up_archives(read_feed(spark, data_dir, POPULATION_ARCHIVES), f"{lake.raw}/{BACKUP_FOLDER}")
 
 
 def read_population_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all intact uploads in the population file's thirteen text columns."""
+    """The rows of all intact uploads in the population file's thirteen text columns.
+
+    Each upload's first line is skipped as its header, and so are empty lines. Cells keep their flags and padding,
+    which makes this the view for finding out what a sender really wrote.
+    """
     return archive_rows(read_feed(spark, data_dir, POPULATION_ARCHIVES))
 
 

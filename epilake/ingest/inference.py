@@ -40,7 +40,11 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The narrowest type of every column of every published file, for files that come without a schema."""
+    """The narrowest type of every column of every published file, for files that come without a schema.
+
+    One row per file and header position. The type is the first of `int`, `bigint`, `double`, `date` and `string`
+    that holds all the column's values. Nothing is sampled, so one stray cell deep in a file counts.
+    """
     return infer_types(read_published_lines(spark, data_dir))
 
 

@@ -59,7 +59,11 @@ def feed_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_raw_zone(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Mirror every published file into the raw zone, and return the number and size of each feed's files."""
+    """Mirror every published file into the raw zone, and return the number and size of each feed's files.
+
+    The figures come from listing the zone, not from what was meant to be written, so they show what readers will
+    find. Markers and checksum files are left out.
+    """
     folder = f"{(lake or Lake.from_session(spark)).raw}/{MIRROR_FOLDER}"
     mirror_files(read_published_lines(spark, data_dir), folder)
     return feed_inventory(spark, folder)

@@ -31,7 +31,7 @@ reports AS (
     SELECT relative_url, line_no, cells[1] AS country, cells[2] AS country_code, cells[3] AS continent,
            try_cast(regexp_extract(cells[4], '^-?[0-9]+$') AS BIGINT) AS population, cells[5] AS indicator,
            try_cast(regexp_extract(cells[6], '^-?[0-9]+$') AS BIGINT) AS daily_count,
-           if(cells[7] >= '0001', try_cast(regexp_extract(cells[7], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE), NULL) AS date,
+           if(cells[7] >= '0001', try_cast(regexp_extract(cells[7], '^[0-9]{4}(-[0-9]{2}){2}$') AS DATE), NULL) AS date,
            try_cast(regexp_extract(cells[8], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE) AS rate_14_day, cells[9] AS source
     FROM data_lines
     WHERE starts_with(relative_url, 'cases_deaths/') AND line <> '' AND well_quoted AND NOT repeats_header

@@ -25,7 +25,7 @@ SELECT relative_url, position::INT AS position, column_name,
             WHEN count(try_cast(regexp_extract(cell, '^-?[0-9]+$') AS INT)) THEN 'int'
             WHEN count(try_cast(regexp_extract(cell, '^-?[0-9]+$') AS BIGINT)) THEN 'bigint'
             WHEN count(*) FILTER (regexp_full_match(cell, '-?[0-9]+(\.[0-9]+)?')) THEN 'double'
-            WHEN count(if(cell >= '0001', try_cast(regexp_extract(cell, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE), NULL))
+            WHEN count(if(cell >= '0001', try_cast(regexp_extract(cell, '^[0-9]{4}(-[0-9]{2}){2}$') AS DATE), NULL))
                 THEN 'date'
             ELSE 'string' END AS inferred_type,
        count(cell) AS filled_count

@@ -16,9 +16,12 @@ faults AS (
            bool_or(name IN ('population', 'daily_count', 'new_cases') AND NOT regexp_full_match(cell, '-?[0-9]{1,18}')
                    OR name = 'value' AND NOT regexp_full_match(cell, '-?[0-9]{1,18}(\.[0-9]+)?')) AS bad_number,
            bool_or(name IN ('date', 'date_start', 'date_end')
-                   AND if(cell >= '0001', try_cast(regexp_extract(cell, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE), NULL) IS NULL
+                   AND if(cell >= '0001', try_cast(regexp_extract(cell, '^[0-9]{4}(-[0-9]{2}){2}$') AS DATE), NULL)
+                       IS NULL
            ) AS bad_date
-    FROM (SELECT relative_url, line_no, unnest(string_split(header, ',')) AS name, unnest(cells) AS cell FROM data_lines)
+    FROM (
+        SELECT relative_url, line_no, unnest(string_split(header, ',')) AS name, unnest(cells) AS cell FROM data_lines
+    )
     WHERE cell IS NOT NULL GROUP BY ALL
 )
 SELECT relative_url, line_no,

@@ -90,7 +90,11 @@ def find_faults(lines: DataFrame) -> DataFrame:
 
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every published file's header with the declared layouts, to catch drift before it shifts columns."""
+    """Compare every published file's header with the declared layouts, to catch drift before it shifts columns.
+
+    One row per file with the closest layout, the names it lacks or adds, and a status: `ok`, `reordered`,
+    `changed`, or `unknown` if it shares no name with any layout.
+    """
     return classify_headers(file_headers(read_published_lines(spark, data_dir)))
 
 

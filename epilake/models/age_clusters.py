@@ -63,7 +63,11 @@ def settle(profiles: DataFrame, centres: Centres, clusters: int) -> tuple[Centre
 
 
 def age_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries and regions in four types by their 2019 age structure, as peer groups for comparing outcomes."""
+    """Countries and regions in four types by their 2019 age structure, as peer groups for comparing outcomes.
+
+    One row per place with all six shares. The cluster numbers mean nothing in themselves; `distance` tells how
+    typical a place is of its type.
+    """
     return cluster_profiles(age_profiles(read_feed(spark, data_dir, POPULATION_BY_AGE)))
 
 
@@ -72,5 +76,8 @@ def _distance(centre: Sequence[float]) -> Column:
 
 
 def _nearest(centres: Centres) -> Column:
-    options = [F.struct(_distance(at).alias("distance"), F.lit(number).alias("cluster")) for number, at in centres.items()]
+    options = [
+        F.struct(_distance(centre).alias("distance"), F.lit(number).alias("cluster"))
+        for number, centre in centres.items()
+    ]
     return F.array_min(F.array(*options))

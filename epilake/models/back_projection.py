@@ -12,6 +12,8 @@ from epilake.sources.feeds import read_feed
 # The share of cases that is reported 0, 1, ... 6 days after onset.
 DELAY_WEIGHTS = np.array([1, 2, 3, 4, 3, 2, 1]) / 16
 
+_ONSETS_TYPE = "array<struct<onset_date date, coverage double, onsets double>>"
+
 
 def back_project(cases: DataFrame, iterations: int = 10) -> DataFrame:
     """Estimated `onsets` per source and day; `coverage` is the share of them that fell on reported days.
@@ -20,14 +22,16 @@ def back_project(cases: DataFrame, iterations: int = 10) -> DataFrame:
     """
     report = F.struct("day", F.greatest("day_count", F.lit(0)).cast("double").alias("count"))
     series = source_day_cases(cases).groupBy(*SOURCE_KEY).agg(F.sort_array(F.collect_list(report)).alias("reports"))
-    deconvolve = F.arrow_udf(
-        lambda reports: _deconvolve(reports, iterations), "array<struct<onset_date date, coverage double, onsets double>>"
-    )
+    deconvolve = F.arrow_udf(lambda reports: _deconvolve(reports, iterations), _ONSETS_TYPE)
     return series.select(*SOURCE_KEY, F.inline(deconvolve("reports")))
 
 
 def infection_back_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each source's reported cases probably began, allowing for up to six days of reporting delay."""
+    """When each source's reported cases probably began, allowing for up to six days of reporting delay.
+
+    One row per source and possible day of onset. Where `coverage` is low, as at the ends of a series, the estimate
+    rests on little evidence.
+    """
     return back_project(read_feed(spark, data_dir, CASES_DEATHS))
 
 

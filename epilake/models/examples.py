@@ -75,8 +75,8 @@ def weekly_examples(cases: DataFrame) -> DataFrame:
         weeks_away("steady", -1).alias("steady_before"),
         log_ratio(F.col("late"), weeks_away("late", -1)).alias("late_growth"),
     )
-    eves = having_values(eves, "steady_before").withColumnsRenamed({"coming_week": "week_start", "coming_cases": "cases"})
-    eves = materialize(eves)
+    eves = eves.withColumnsRenamed({"coming_week": "week_start", "coming_cases": "cases"})
+    eves = materialize(having_values(eves, "steady_before"))
     pooled = eves.groupBy("country", "week_start").agg(
         log_ratio(F.sum(steady), F.sum("steady_before")).alias("country_growth")
     )

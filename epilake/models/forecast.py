@@ -47,12 +47,20 @@ def warn_of_surges(examples: DataFrame) -> DataFrame:
 
 
 def weekly_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-week-ahead forecasts of each source's cases for the test period, beside what was then reported."""
+    """One-week-ahead forecasts of each source's cases for the test period, beside what was then reported.
+
+    The model learns from the weeks before `FIRST_TEST_DAY`. One row per source and later week that follows two
+    complete weeks and is complete itself; `previous_cases` is the naive forecast to beat.
+    """
     return forecast_cases(weekly_examples(read_feed(spark, data_dir, CASES_DEATHS)))
 
 
 def case_surge_warning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's risk of a surge in the coming week for the test period, beside whether it came."""
+    """Each source's risk of a surge in the coming week for the test period, beside whether it came.
+
+    The model learns from the weeks before `FIRST_TEST_DAY` and sees only the two weeks before the one it judges.
+    One row per source and later week that follows two complete weeks and is complete itself.
+    """
     return warn_of_surges(weekly_examples(read_feed(spark, data_dir, CASES_DEATHS)))
 
 

@@ -42,7 +42,11 @@ def fit_growth(cases: DataFrame, least_positive_days: int = 7) -> DataFrame:
 
 
 def source_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The level and daily growth factor of every source's cases in every month with enough of them."""
+    """The level and daily growth factor of every source's cases in every month with enough of them.
+
+    One row per source and month with at least seven days of cases. The fitted count on a day is `start_level` times
+    `daily_factor` to the power of the days since the first of the month.
+    """
     return fit_growth(read_feed(spark, data_dir, CASES_DEATHS))
 
 

@@ -89,7 +89,11 @@ def estimate_effects(panel: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def measure_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each response measure's effect on case growth, allowing for other measures, testing effort and age."""
+    """Each response measure's effect on case growth, allowing for other measures, testing effort and age.
+
+    One row per measure, with the change in week-on-week growth two weeks later and its 95% interval. Negative
+    values mean slower growth. They are associations, not proof of cause.
+    """
     panel = growth_panel(*read_feeds(spark, data_dir, CASES_DEATHS, TESTING, POPULATION_BY_AGE, COUNTRY_LOOKUP))
     return estimate_effects(panel, *read_feeds(spark, data_dir, COUNTRY_RESPONSE))
 

@@ -65,12 +65,20 @@ def fit_occupancy(cases: DataFrame, hospital: DataFrame, lead_days: int = 14, le
 
 
 def case_hospital_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each country's hospital occupancy follows its cases at delays of 0 to 21 days."""
+    """How closely each country's hospital occupancy follows its cases at delays of 0 to 21 days.
+
+    One row per country and delay with at least 28 pairs of days. The delay with the highest correlation is the
+    warning time that the country's hospitals have.
+    """
     return lagged_correlations(*read_feeds(spark, data_dir, CASES_DEATHS, HOSPITAL_ADMISSIONS))
 
 
 def occupancy_from_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's line from two weeks of cases to hospital occupancy, with its error on later days."""
+    """Each country's line from two weeks of cases to hospital occupancy, with its error on later days.
+
+    One row per country with at least 14 days to learn from before `FIRST_TEST_DAY`. The slope is the beds taken per
+    recent case, and the error is in beds.
+    """
     return fit_occupancy(*read_feeds(spark, data_dir, CASES_DEATHS, HOSPITAL_ADMISSIONS))
 
 

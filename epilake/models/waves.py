@@ -48,7 +48,11 @@ def group_by_waves(cases: DataFrame, countries_per_block: int = COUNTRIES_PER_BL
 
 
 def country_wave_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries grouped by the shape of their waves, with each group's size and each country's direct links."""
+    """Countries grouped by the shape of their waves, with each group's size and each country's direct links.
+
+    One row per country. Two are linked if their weekly cases correlate at 0.95 or more over at least twelve shared
+    weeks, and a group is named after its first member.
+    """
     return group_by_waves(read_feed(spark, data_dir, CASES_DEATHS))
 
 

@@ -62,7 +62,11 @@ def with_run_date(rows: DataFrame, as_of: date | None = None) -> DataFrame:
 
 
 def european_cases_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide European cases and deaths table, computed without writing anything."""
+    """The wide European cases and deaths table, computed without writing anything.
+
+    One row per country, code, population, source and day. It shows what a refresh would store, for trying out a
+    delivery or for building on without a lake.
+    """
     cases, lookup = read_feeds(spark, data_dir, CASES_DEATHS, COUNTRY_LOOKUP)
     return with_short_code(pivot_cases(cases), lookup)
 

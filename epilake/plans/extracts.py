@@ -12,7 +12,11 @@ HOSPITAL_REPORTS_EXTRACT = "hospital_reports"
 
 
 def extract_round_trip(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Write all hospital reports as a headerless extract, and return them as a consumer will read them."""
+    """Write all hospital reports as a headerless extract, and return them as a consumer will read them.
+
+    Without a header, a consumer binds columns by position. Every row and value survives the trip, line breaks and
+    quotes included; only empty text comes back as null.
+    """
     lake = lake or Lake.from_session(spark)
     reports = read_feed(spark, data_dir, HOSPITAL_ADMISSIONS).withColumnsRenamed(LAKE_NAMES)
     write_extract(reports, lake, HOSPITAL_REPORTS_EXTRACT)

@@ -14,7 +14,8 @@ countries AS (
 ),
 weeks AS (
     SELECT label AS year_week, min(date) AS first_day, max(date) AS last_day
-    FROM dim_date, unnest([printf('%04d-W%d', year, week_of_year), printf('%04d-W%02d', year, week_of_year)]) AS t(label)
+    FROM dim_date, unnest([printf('%04d-W%d', year, week_of_year),
+                           printf('%04d-W%02d', year, week_of_year)]) AS t(label)
     GROUP BY label
 )
 SELECT country, country_code_2_digit, country_code_3_digit, population, year_week AS reported_year_week,

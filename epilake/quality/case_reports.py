@@ -91,20 +91,36 @@ def find_outliers(cases: DataFrame, reach: int = 7, least_days: int = 8, deviati
 
 
 def repeated_case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Case reports that were delivered more than once, and how much they inflate the summed table."""
+    """Case reports that were delivered more than once, and how much they inflate the summed table.
+
+    One row per country, source, indicator and day with several rows. The refresh adds such rows up;
+    `distinct_counts` tells mere copies from second reports with another figure.
+    """
     return find_repeats(read_feed(spark, data_dir, CASES_DEATHS))
 
 
 def published_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a source's published 14-day rate disagrees with its own daily counts."""
+    """Days on which a source's published 14-day rate disagrees with its own daily counts.
+
+    One row per series and day whose rate is off by more than rounding plus one percent. Only days with two unbroken
+    weeks of counts are checked, and of repeated reports the greatest counts.
+    """
     return find_wrong_rates(read_feed(spark, data_dir, CASES_DEATHS))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of days without a source's case count, so that silence is not taken for zero."""
+    """Stretches of days without a source's case count, so that silence is not taken for zero.
+
+    One row per gap between two reported days, with its first and last day. The time before a source began and after
+    it ended is no gap.
+    """
     return find_gaps(read_feed(spark, data_dir, CASES_DEATHS))
 
 
 def case_count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backlog dumps and corrections: case counts far from their source's counts on the days around."""
+    """Backlog dumps and corrections: case counts far from their source's counts on the days around.
+
+    One row per flagged source and day, with the median and the median deviation that it was held against. Medians
+    are used because a single dump would drag a mean along with it.
+    """
     return find_outliers(read_feed(spark, data_dir, CASES_DEATHS))

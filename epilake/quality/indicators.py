@@ -35,7 +35,11 @@ def list_indicators(reports: DataFrame, used: Mapping[str, str]) -> DataFrame:
 
 
 def indicator_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every indicator in the case and hospital feeds, showing which ones the refresh drops without a word."""
+    """Every indicator in the case and hospital feeds, showing which ones the refresh drops without a word.
+
+    One row per feed and indicator. A new or misspelled one shows as not `is_used`, and `name_clash` warns where two
+    would get the same column in a table that ignores case.
+    """
     cases, hospital = read_feeds(spark, data_dir, CASES_DEATHS, HOSPITAL_ADMISSIONS)
     inventories = {
         CASES_DEATHS.name: list_indicators(cases, CASE_INDICATORS),

@@ -51,24 +51,38 @@ def preview(rows: DataFrame, count: int = 5) -> DataFrame:
 
 
 def profile_cases_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, standard deviation and range of each column of the European case reports."""
+    """Count, mean, standard deviation and range of each column of the European case reports.
+
+    One row per column. Only numbers have a mean and a deviation; the least and greatest value are given as text so
+    that all types share a column.
+    """
     return profile_columns(european_reports(read_feed(spark, data_dir, CASES_DEATHS)))
 
 
 def lookup_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five rows of the country lookup."""
+    """The first five rows of the country lookup.
+
+    Rows are ordered by all their columns, so the preview does not depend on how the file is stored.
+    """
     return preview(read_feed(spark, data_dir, COUNTRY_LOOKUP))
 
 
 def distinct_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two-letter codes in the cases and deaths table, numbered; null stands for countries without one."""
+    """The two-letter codes in the cases and deaths table, numbered; null stands for countries without one.
+
+    A quick test of the lookup after a refresh: a country that vanished or lost its code shows here.
+    """
     cases, lookup = read_feeds(spark, data_dir, CASES_DEATHS, COUNTRY_LOOKUP)
     coded = with_country(european_reports(cases), lookup, "country_code_2_digit")
     return _numbered(coded.select("country_code_2_digit").distinct()).select("country_code_2_digit", "position")
 
 
 def distinct_age_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cleaned 2019 percentage with its rows and the number of spellings that led to it."""
+    """Each cleaned 2019 percentage with its rows and the number of spellings that led to it.
+
+    It shows at a glance whether flags and padding were stripped properly. The null row holds every cell that is
+    missing or unreadable.
+    """
     spellings = read_feed(spark, data_dir, POPULATION_BY_AGE).groupBy("y2019").count()
     return spellings.groupBy(percentage(F.col("y2019")).alias("percentage_2019")).agg(
         F.sum("count").alias("row_count"), F.count("y2019").alias("spellings")
@@ -78,7 +92,10 @@ def distinct_age_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_spot_check(
     spark: SparkSession, data_dir: str, code: str = "DK", day: date = date(2020, 9, 30)
 ) -> DataFrame:
-    """One country's occupancy reports of one day, each beside the figures that the wide table makes of them."""
+    """One country's occupancy reports of one day, each beside the figures that the wide table makes of them.
+
+    One row per report of the country with this `code` on `day`, so that the pivot can be checked by eye.
+    """
     hospital, lookup = read_feeds(spark, data_dir, HOSPITAL_ADMISSIONS, COUNTRY_LOOKUP)
     reports = of_country_code(reports_of(hospital, DAILY_HOSPITAL_INDICATORS).where(F.col("date") == day), lookup, code)
     return join_lookup(reports, pivot_daily(reports), SOURCE_KEY, nulls_match=True).select(
@@ -87,14 +104,21 @@ def hospital_spot_check(
 
 
 def country_case_series(spark: SparkSession, data_dir: str, code: str = "UK") -> DataFrame:
-    """One country's whole history in the wide cases and deaths table, in order of date."""
+    """One country's whole history in the wide cases and deaths table, in order of date.
+
+    The country is chosen by its two-letter `code`. Its reports are picked out before the pivot, so the rows equal
+    those of a refresh without the cost of one.
+    """
     cases, lookup = read_feeds(spark, data_dir, CASES_DEATHS, COUNTRY_LOOKUP)
     wide = with_short_code(pivot_cases(of_country_code(cases, lookup, code)), lookup)
     return wide.orderBy("reported_date", "country", "source", "country_code_3_digit", "population")
 
 
 def testing_week_check(spark: SparkSession, data_dir: str, label: str = "2020-W01") -> DataFrame:
-    """The testing reports of one week label, with the dates that the refresh gives them."""
+    """The testing reports of one week label, with the dates that the refresh gives them.
+
+    One row per report whose label is exactly `label`. The default week is the one that New Year cuts short.
+    """
     testing, calendar = read_feeds(spark, data_dir, TESTING, DIM_DATE)
     week = with_numeric_tests(testing.where(F.col("year_week") == label))
     shown = week.select("country", "testing_data_source", "year_week", "new_cases", "tests_done")

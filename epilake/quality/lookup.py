@@ -50,11 +50,19 @@ def unknown_countries(tables: Mapping[str, DataFrame], lookup: DataFrame) -> Dat
 
 
 def lookup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookup keys that would multiply or lose reports in a plain join. A clean lookup gives no rows."""
+    """Lookup keys that would multiply or lose reports in a plain join. A clean lookup gives no rows.
+
+    One row per faulty value of the name and of each of the two codes. The jobs themselves cope with such a lookup;
+    this is the list of what its keepers should mend.
+    """
     return faulty_keys(read_feed(spark, data_dir, COUNTRY_LOOKUP))
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country names in the feeds that get no codes, with the rows affected and the name probably meant."""
+    """Country names in the feeds that get no codes, with the rows affected and the name probably meant.
+
+    One row per feed and unknown name. A name is suggested only if it differs by nothing but padding or the case of
+    A to Z.
+    """
     tables = {feed.name: read_feed(spark, data_dir, feed) for feed in FEEDS_WITH_COUNTRIES}
     return unknown_countries(tables, read_feed(spark, data_dir, COUNTRY_LOOKUP))

@@ -57,10 +57,18 @@ def reconcile_regions(regional: DataFrame) -> DataFrame:
 
 
 def testing_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each testing source's unreadable counts, cases above tests, and rates that don't follow from the counts."""
+    """Each testing source's unreadable counts, cases above tests, and rates that don't follow from the counts.
+
+    One row per source with the number of reports that fail each check. A source that publishes its rates in the
+    wrong unit fails on nearly all of them.
+    """
     return count_testing_faults(read_feed(spark, data_dir, TESTING))
 
 
 def regional_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each source's weekly national test count is the sum of its regions."""
+    """Whether each source's weekly national test count is the sum of its regions.
+
+    One row per source and week label, with both counts and a status: `equal`, `differs`, `no_national` or
+    `no_regions`. A region that is reported twice counts once.
+    """
     return reconcile_regions(read_feed(spark, data_dir, TESTING_REGIONAL))

@@ -62,12 +62,20 @@ def audit_labels(tables: Mapping[str, DataFrame], calendar: DataFrame) -> DataFr
 
 
 def week_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The week dimension that the weekly tables use, showing where New Year cuts or mixes ISO weeks."""
+    """The week dimension that the weekly tables use, showing where New Year cuts or mixes ISO weeks.
+
+    One row per calendar year and week number, with its first and last day beside those of the ISO week. Where the
+    two differ, the weekly tables' dates need care.
+    """
     return compare_week_bounds(read_feed(spark, data_dir, DIM_DATE))
 
 
 def week_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every week label in the feeds: whether it is well formed, in the calendar and true to its rows' dates."""
+    """Every week label in the feeds: whether it is well formed, in the calendar and true to its rows' dates.
+
+    One row per feed and label. Reports under a label that is `missing`, `malformed` or `unmatched` get no week
+    dates in the refresh.
+    """
     tables = {feed.name: read_feed(spark, data_dir, feed) for feed in FEEDS_WITH_LABELS}
     labelled = {name: rows.select(rows.colRegex("`year_week|date`")) for name, rows in tables.items()}
     return audit_labels(labelled, read_feed(spark, data_dir, DIM_DATE))

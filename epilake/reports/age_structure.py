@@ -74,10 +74,18 @@ def positivity_by_age_band(regional: DataFrame, population: DataFrame) -> DataFr
 
 
 def mortality_by_age_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's deaths against its population and its share of people aged 65 or more."""
+    """Each country's deaths against its population and its share of people aged 65 or more.
+
+    One row per known country with reported deaths. The rate per 100,000 older people makes young and old countries
+    comparable; a rate whose divisor is unknown is null.
+    """
     return deaths_by_age_share(*read_feeds(spark, data_dir, CASES_DEATHS, COUNTRY_LOOKUP, POPULATION_BY_AGE))
 
 
 def regional_positivity_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly test positivity of younger and older regions."""
+    """Weekly test positivity of younger and older regions.
+
+    One row per week label and five-point band of the share of people aged 65 or more. Only subnational reports of
+    regions with a known share count.
+    """
     return positivity_by_age_band(*read_feeds(spark, data_dir, TESTING_REGIONAL, POPULATION_BY_AGE))

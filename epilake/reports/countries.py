@@ -116,9 +116,10 @@ def monthly_rollup(cases: DataFrame, calendar: DataFrame) -> DataFrame:
     key = ["year_month", "continent", "country"]
     # Grouping sets copy their input once per level, so they get the country totals and not the reports.
     countries = dated.groupBy(*key).agg(*case_sums())
-    level = F.when(F.grouping("continent") == 1, "world").when(F.grouping("country") == 1, "continent")
+    subtotal = F.when(F.grouping("continent") == 1, "world").when(F.grouping("country") == 1, "continent")
+    level = subtotal.otherwise("country").alias("level")
     totals = [or_zero(F.sum(column)).alias(column) for column in CASE_INDICATORS.values()]
-    levels = countries.groupingSets([key, key[:2], key[:1]], *key).agg(level.otherwise("country").alias("level"), *totals)
+    levels = countries.groupingSets([key, key[:2], key[:1]], *key).agg(level, *totals)
     return levels.select("level", *key, *CASE_INDICATORS.values())
 
 
@@ -135,30 +136,53 @@ def monthly_fatality(cases: DataFrame, lag_days: int = 14) -> DataFrame:
 
 
 def country_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's daily table: cases, deaths and occupancy per country, with cases per million."""
+    """The dashboard's daily table: cases, deaths and occupancy per country, with cases per million.
+
+    One row per country and day that either feed covers, summed over all sources and on every continent. A figure
+    that nobody reported is null, not zero.
+    """
     return daily_figures(*read_feeds(spark, data_dir, CASES_DEATHS, HOSPITAL_ADMISSIONS, COUNTRY_LOOKUP))
 
 
 def country_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's weekly table: cases and deaths per country beside tests and positivity."""
+    """The dashboard's weekly table: cases and deaths per country beside tests and positivity.
+
+    One row per country and ISO week of the calendar that either feed covers. Positivity shows whether a rise in
+    cases is more than a rise in testing.
+    """
     return weekly_figures(*read_feeds(spark, data_dir, CASES_DEATHS, TESTING, DIM_DATE))
 
 
 def country_incidence_14_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's 14-day case and death rates per 100,000 people, for every day."""
+    """Each country's 14-day case and death rates per 100,000 people, for every day.
+
+    One row per country and reported day. Two weeks even out the weekly rhythm of reporting, and `days_reported`
+    tells how many of the 14 days stand behind a rate.
+    """
     return rolling_incidence(*read_feeds(spark, data_dir, CASES_DEATHS, COUNTRY_LOOKUP))
 
 
 def weekly_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten countries with the most cases per 100,000 people in every week."""
+    """The ten countries with the most cases per 100,000 people in every week.
+
+    Weeks run from Monday to Sunday. Countries without a usable population in the lookup are not ranked.
+    """
     return rank_weeks(*read_feeds(spark, data_dir, CASES_DEATHS, COUNTRY_LOOKUP))
 
 
 def monthly_case_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly cases and deaths for each country, each continent and the world, for drilling down."""
+    """Monthly cases and deaths for each country, each continent and the world, for drilling down.
+
+    `level` tells a subtotal from a group whose continent or country is simply unknown. In every month the three
+    levels add up to the same totals.
+    """
     return monthly_rollup(*read_feeds(spark, data_dir, CASES_DEATHS, DIM_DATE))
 
 
 def lagged_case_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's monthly case fatality, setting deaths against the cases of two weeks before."""
+    """Each country's monthly case fatality, setting deaths against the cases of two weeks before.
+
+    One row per country and month. Deaths follow cases, so a plain ratio of the same month would be too low while a
+    wave rises and too high while it falls.
+    """
     return monthly_fatality(read_feed(spark, data_dir, CASES_DEATHS))

@@ -44,10 +44,18 @@ def estimate_rate_quantiles(cases: DataFrame) -> DataFrame:
 
 
 def approx_reporting_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different sources reported in each country, per month and over all time."""
+    """About how many different sources reported in each country, per month and over all time.
+
+    One row per country and month, and one per country with a null month for all time. It tells how much of a
+    country its figures cover; the standard error is under one percent.
+    """
     return estimate_source_counts(read_feed(spark, data_dir, CASES_DEATHS))
 
 
 def approx_incidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly spread of local 14-day case rates on each continent, for fan charts."""
+    """The weekly spread of local 14-day case rates on each continent, for fan charts.
+
+    One row per continent and week with the 10th, 50th, 90th and 99th percentile. Each is a rate that some source
+    published, within a thousandth of the exact rank.
+    """
     return estimate_rate_quantiles(read_feed(spark, data_dir, CASES_DEATHS))

@@ -49,10 +49,18 @@ def carry_occupancy_forward(hospital: DataFrame, carry_days: int = 7) -> DataFra
 
 
 def hospital_latest_and_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hospital source's latest occupancy beside its peak."""
+    """Each hospital source's latest occupancy beside its peak.
+
+    One row per source and daily indicator. `share_of_peak` shows how near a source is to the most it ever held.
+    Negative and non-finite values are ignored.
+    """
     return latest_against_peak(read_feed(spark, data_dir, HOSPITAL_ADMISSIONS))
 
 
 def hospital_occupancy_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's daily occupancy without the dips that come from sources skipping weekends."""
+    """Each country's daily occupancy without the dips that come from sources skipping weekends.
+
+    One row per country, indicator and day. A source's last report stands in for up to a week, and `fresh_sources`
+    and `carried_sources` tell how much of a total is of that day.
+    """
     return carry_occupancy_forward(read_feed(spark, data_dir, HOSPITAL_ADMISSIONS))

@@ -112,15 +112,27 @@ def compare_around_starts(cases: DataFrame, responses: DataFrame, days: int = 14
 
 
 def response_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken periods in which each country applied each measure."""
+    """The unbroken periods in which each country applied each measure.
+
+    Orders are renewed, extended and repeated; those that overlap or touch form one period. One row per period,
+    without an end or a length while it is still in force.
+    """
     return merge_orders(read_feed(spark, data_dir, COUNTRY_RESPONSE))
 
 
 def cases_under_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every source's daily case count, labelled with the measures in force in its country on that day."""
+    """Every source's daily case count, labelled with the measures in force in its country on that day.
+
+    One row per source and day, with the measures' names sorted and joined by `|`. Overlapping and repeated orders
+    of a measure count once.
+    """
     return label_days(*read_feeds(spark, data_dir, CASES_DEATHS, COUNTRY_RESPONSE))
 
 
 def measure_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases in the two weeks before each start of a measure against the third and fourth week after it."""
+    """Cases in the two weeks before each start of a measure against the third and fourth week after it.
+
+    One row per country, measure and start. Only sources that reported on all 28 days are compared, so a change in
+    who reports cannot pass for an effect.
+    """
     return compare_around_starts(*read_feeds(spark, data_dir, CASES_DEATHS, COUNTRY_RESPONSE))

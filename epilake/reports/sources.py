@@ -44,10 +44,17 @@ def high_rate_runs(cases: DataFrame, threshold: float = 500) -> DataFrame:
 
 
 def source_case_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven-day average, running total and change on the week before, for each source's cases and deaths."""
+    """Seven-day average, running total and change on the week before, for each source's cases and deaths.
+
+    One row per source, indicator and reported day. Windows count calendar days, so a gap never makes an older day
+    pass for a recent one.
+    """
     return trend_lines(read_feed(spark, data_dir, CASES_DEATHS))
 
 
 def high_incidence_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's waves: runs of days at 500 or more cases per 100,000 people in 14 days, with their peaks."""
+    """Each source's waves: runs of days at 500 or more cases per 100,000 people in 14 days, with their peaks.
+
+    One row per run, by the source's own published rate. A day that is lower or unreported ends a run.
+    """
     return high_rate_runs(read_feed(spark, data_dir, CASES_DEATHS))

@@ -13,7 +13,8 @@ people AS (
 )
 SELECT today.country, today.date AS reported_date, coalesce(sum(recent.confirmed_cases), 0)::BIGINT AS cases_14_day,
        coalesce(sum(recent.deaths), 0)::BIGINT AS deaths_14_day, count(*)::INT AS days_reported,
-       cases_14_day::DOUBLE * 100000 / population AS case_rate, deaths_14_day::DOUBLE * 100000 / population AS death_rate
+       cases_14_day::DOUBLE * 100000 / population AS case_rate,
+       deaths_14_day::DOUBLE * 100000 / population AS death_rate
 FROM days AS today
 JOIN days AS recent ON recent.country = today.country AND recent.date BETWEEN today.date - 13 AND today.date
 LEFT JOIN people ON people.country = today.country

@@ -57,12 +57,20 @@ def changes_since(cases: DataFrame, updates: DataFrame, moment: str) -> DataFram
 
 
 def case_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each corrected case report, with the time in which it was valid."""
+    """Every version of each corrected case report, with the time in which it was valid.
+
+    One row per update, however often it was delivered, with its change against the version before. From it, the
+    figure that was known at any past moment can be looked up.
+    """
     return report_versions(read_feed(spark, data_dir, CASE_UPDATES))
 
 
 def cases_version_diff(spark: SparkSession, data_dir: str, moment: str = NEW_YEAR_2021) -> DataFrame:
-    """The case figures that were added, removed or changed since `moment`."""
+    """The case figures that were added, removed or changed since `moment`.
+
+    One row per report whose figure differs, with the old and the new count. It explains why today's dashboard
+    disagrees with a copy from that moment.
+    """
     return changes_since(*read_feeds(spark, data_dir, CASES_DEATHS, CASE_UPDATES), moment)
 
 

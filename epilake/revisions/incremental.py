@@ -51,7 +51,11 @@ class WideCases:
 def cases_incremental_refresh(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, cutoff: str = NEW_YEAR_2021
 ) -> DataFrame:
-    """Apply the updates received before `cutoff`, then the rest, to the stored wide table, and return it."""
+    """Apply the updates received before `cutoff`, then the rest, to the stored wide table, and return it.
+
+    The result equals a rebuild from the corrected reports, but only the sources and days that a batch names are
+    worked out again, and only their months are rewritten. A batch that is on record is skipped.
+    """
     cases, updates = read_feeds(spark, data_dir, CASES_DEATHS, CASE_UPDATES)
     wide = WideCases((lake or Lake.from_session(spark)).table_path(CURRENT_TABLE), cases)
     # A batch is named after its content, so a later run skips it unless further updates have joined it.

@@ -5,7 +5,9 @@ WITH updates AS (
 ),
 latest AS (
     SELECT * FROM updates
-    QUALIFY row_number() OVER (PARTITION BY country, source, indicator, date ORDER BY received_at DESC, update_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY country, source, indicator, date ORDER BY received_at DESC, update_id DESC
+    ) = 1
 ),
 merged AS (
     SELECT * FROM cases_deaths ANTI JOIN latest USING (country, source, indicator, date)

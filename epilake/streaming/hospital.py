@@ -24,7 +24,11 @@ def append_batch(routed: DataFrame, folder: str, target: str, batch: int) -> Non
 
 
 def stream_hospital_split(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Append each new hospital report, with its country's codes, to the daily or weekly table; return both."""
+    """Append each new hospital report, with its country's codes, to the daily or weekly table; return both.
+
+    Reports stay long, one row each, and those of other indicators are dropped. Each lands exactly once, even if the
+    stream stops between the two tables.
+    """
     folder = (lake or Lake.from_session(spark)).table_path(ROUTED_FOLDER)
     lookup = read_feed(spark, data_dir, COUNTRY_LOOKUP)
 

@@ -5,7 +5,9 @@ WITH updates AS (
 ),
 latest AS (
     SELECT * FROM updates
-    QUALIFY row_number() OVER (PARTITION BY country, source, indicator, date ORDER BY received_at DESC, update_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY country, source, indicator, date ORDER BY received_at DESC, update_id DESC
+    ) = 1
 )
 SELECT country, source, indicator, date AS reported_date, update_id, received_at, daily_count::BIGINT AS daily_count
 FROM latest WHERE withdrawn IS NOT TRUE

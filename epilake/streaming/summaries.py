@@ -52,7 +52,10 @@ def weekly_positivity(testing: DataFrame) -> DataFrame:
 
 
 def stream_cases_deaths(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Bring each European country's stored daily cases and deaths up to date with the feed, and return them."""
+    """Bring each European country's stored daily cases and deaths up to date with the feed, and return them.
+
+    One row per country and day, summed over all sources. A report counts however late it comes.
+    """
     folder = (lake or Lake.from_session(spark)).table_path(DAILY_CASES_TABLE)
     table = VersionedTable(spark, folder, DAILY_CASES_SCHEMA)
     lookup = read_feed(spark, data_dir, COUNTRY_LOOKUP)
@@ -65,7 +68,11 @@ def stream_cases_deaths(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 
 def stream_testing_positivity(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Bring each country's stored weekly tests and positivity up to date with the feed, and return them."""
+    """Bring each country's stored weekly tests and positivity up to date with the feed, and return them.
+
+    One row per country and week, with `W05` and `W5` as one. Only reports with a well-formed label and both counts
+    are used.
+    """
     folder = (lake or Lake.from_session(spark)).table_path(POSITIVITY_TABLE)
     table = VersionedTable(spark, folder, POSITIVITY_SCHEMA)
     calendar = read_feed(spark, data_dir, DIM_DATE)

@@ -67,7 +67,11 @@ def stream_latest_updates(spark: SparkSession, data_dir: str, lake: Lake | None
 
 
 def stream_update_delays(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Bring the stored count and lateness of corrections per country and day up to date, and return them."""
+    """Bring the stored count and lateness of corrections per country and day up to date, and return them.
+
+    One row per day of receipt and country. An update counts once, whenever it is delivered again, and is late if it
+    came more than a week after the day that it corrects.
+    """
     folder = (lake or Lake.from_session(spark)).table_path(DELAYS_TABLE)
     table = VersionedTable(spark, folder, DELAYS_SCHEMA)
 

@@ -295,7 +295,8 @@ def _file_lines(rng: random.Random) -> list[dict]:
             long_line = '"' + "a,\\\"" * 20_000 + '",' + ",".join(cells[1:])
             extras = [*broken, long_line, header.title(), "\ufeff" + header] if odds else []
             files[f"{feed.name.removesuffix('_regional')}/release/{len(files)}.csv"] = [first, *data, *extras]
-    odd_urls = ["", "/", "testing", "testing/release", "../up.csv", "_a/.b", "a b/é%41+*~:.crc", "x/y._COPYING_", "é" * 99]
+    odd_urls = ["", "/", "testing", "testing/release", "../up.csv", "_a/.b"]
+    odd_urls += ["a b/é%41+*~:.crc", "x/y._COPYING_", "é" * 99]
     files |= {url: rng.choice([[""], ["only,a,header"], ["value", "1.5", "", "x"]]) for url in odd_urls}
     return [
         {"relative_url": url, "line_no": 10**9 * index - 5, "line": line}

@@ -2,14 +2,21 @@ import gzip
 import hashlib
 import re
 import zlib
-from datetime import timedelta
+from collections import defaultdict
+from datetime import datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from epilake.ingest.archives import backup_population_archives, land_population_archives, read_population_archives
-from epilake.schemas import POPULATION_ARCHIVES
+from epilake.ingest.archives import (
+    backup_population_archives,
+    land_population_archives,
+    population_uploads_to_lake,
+    read_population_archives,
+)
+from epilake.schemas import AGE_GROUPS, POPULATION_ARCHIVES
 from epilake.session import session_settings
-from tests.support import assert_same_rows, feed_rows, visible_files
+from tests.support import assert_same_rows, feed_rows, visible_files, write_feed
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -29,10 +36,11 @@ def unpacked(data_dir: str) -> dict[int, bytes | None]:
 
 def test_intact_archives_land_unchanged_and_damaged_ones_not_at_all(spark, data_dir, lake):
     texts = unpacked(data_dir)
+    lines = re.compile(b"[^\n]*\n|[^\n]+")
     expected = [
         (archive_id, "damaged", None, None, None)
         if text is None
-        else (archive_id, "landed", len(text), len(re.findall(b"[^\n]*\n|[^\n]+", text)), hashlib.sha256(text).hexdigest())
+        else (archive_id, "landed", len(text), len(lines.findall(text)), hashlib.sha256(text).hexdigest())
         for archive_id, text in texts.items()
     ]
     for _ in range(2):
@@ -40,19 +48,54 @@ def test_intact_archives_land_unchanged_and_damaged_ones_not_at_all(spark, data_
         assert visible_files(lake.raw) == {f"population/{n}.tsv": text for n, text in texts.items() if text is not None}
 
 
-def test_archive_rows_equal_a_reading_by_hand(spark, data_dir):
+def rows_by_hand(data_dir: str) -> list[tuple]:
     def cell(field):
         if re.fullmatch(r'"([^"\\]|\\.)*"', field):
             field = re.sub(r"\\(.)", r"\1", field[1:-1])
         return field or None
 
-    expected = [
+    return [
         (archive_id, *map(cell, (line.split("\t") + [""] * 13)[:13]))
         for archive_id, text in unpacked(data_dir).items()
         for line in (text or b"").decode().replace("\r\n", "\n").split("\n")[1:]
         if line
     ]
-    assert_same_rows(read_population_archives(spark, data_dir), expected)
+
+
+def test_archive_rows_equal_a_reading_by_hand(spark, data_dir):
+    assert_same_rows(read_population_archives(spark, data_dir), rows_by_hand(data_dir))
+
+
+def test_uploaded_shares_equal_replaying_the_uploads_in_order(spark, medium_dir, lake):
+    times = {row["archive_id"]: row["uploaded_at"] for row in feed_rows(medium_dir, POPULATION_ARCHIVES)}
+    cells = []
+    for archive_id, key, *_, cell in rows_by_hand(medium_dir):
+        group, place, *_ = f"{key or ''},".split(",")
+        group, number = group.replace("PC_", ""), re.sub("[a-z]", "", cell or "").strip(" ")
+        if place and group in AGE_GROUPS and re.fullmatch(r"[0-9]{1,2}(\.[0-9]+)?", number):
+            share = Decimal(number).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            cells.append((times[archive_id], archive_id, share, place, group))
+    places = defaultdict(lambda: dict.fromkeys(AGE_GROUPS))
+    for uploaded_at, _, share, place, group in sorted(cells):
+        places[place] |= {group: share, "uploaded_at": uploaded_at}
+    expected = [(place, *values.values()) for place, values in places.items()]
+    assert_same_rows(population_uploads_to_lake(spark, medium_dir, lake), expected)
+
+
+def test_an_upload_overrides_only_the_shares_that_can_be_read_from_it(spark, tmp_path, lake):
+    def upload(archive_id: int, day: int, shares: dict[str, str], cut: int | None = None) -> dict:
+        text = "header\n" + "".join(key + "\t" * 12 + f"{share}\n" for key, share in shares.items())
+        content = gzip.compress(text.encode())[:cut]
+        return {"archive_id": archive_id, "uploaded_at": datetime(2021, 1, day), "content": content}
+
+    uploads = [
+        upload(9, 1, {"PC_Y0_14,A": "10", "PC_Y15_24,A": "20", "PC_Y25_49,A": "30"}),
+        upload(2, 2, {"PC_Y0_14,A": "1.5 e", "PC_Y15_24,A": ": ", "PC_TOTAL,B": "1", "PC_Y0_14,": "1", "": "1"}),
+        upload(1, 2, {"PC_Y0_14,A": "7", '"PC_Y25_49,A"': "3"}),
+        upload(3, 3, {"PC_Y0_14,A": "99"}, cut=-2),
+    ]
+    shares = population_uploads_to_lake(spark, write_feed(tmp_path, POPULATION_ARCHIVES, uploads), lake)
+    assert_same_rows(shares, [("A", *map(Decimal, ("1.50", "20.00", "3.00")), None, None, None, datetime(2021, 1, 2))])
 
 
 def test_backups_are_exact_and_dated_alike_in_every_time_zone(spark, awkward_dir, lake):

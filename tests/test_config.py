@@ -13,7 +13,8 @@ from epilake.workspace import materialize, scratch_folder, temporary_stages
 def test_a_zone_setting_overrides_the_root(spark):
     settings = {"spark.epilake.root": "/lake/", "spark.epilake.raw": "/inbox", "spark.epilake.table_format": "orc"}
     with session_settings(spark, settings):
-        assert Lake.from_session(spark) == Lake("/inbox", "/lake/preprocessed", "/lake/presentation", table_format="orc")
+        lake = Lake.from_session(spark)
+    assert lake == Lake("/inbox", "/lake/preprocessed", "/lake/presentation", table_format="orc")
 
 
 def test_trial_lakes_share_neither_folders_nor_databases(spark):

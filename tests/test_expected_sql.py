@@ -1,5 +1,7 @@
 """Every job against the DuckDB statement that lies beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from epilake.jobs import all_jobs, expected_sql
@@ -7,13 +9,29 @@ from tests.support import assert_matches_sql
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
+JOBS_AT_ONCE = 5
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons as futures. One small job leaves most cores idle, so several share the session."""
+
+    def compare(data_dir: str, name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), expected_sql(JOBS[name]), data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {
+        (case["feeds"], case["name"]): pool.submit(compare, request.getfixturevalue(case["feeds"]), case["name"])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("feeds", ["medium_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, feeds, name):
-    data_dir = request.getfixturevalue(feeds)
-    assert_matches_sql(JOBS[name](spark, data_dir), expected_sql(JOBS[name]), data_dir)
+def test_job_matches_its_sql(comparisons, feeds, name):
+    comparisons[feeds, name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])

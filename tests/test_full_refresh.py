@@ -1,11 +1,13 @@
+import re
 import shutil
+from dataclasses import asdict
 from pathlib import Path
 
 import pytest
 
 from epilake.cli import main
 from epilake.jobs import all_jobs, expected_sql
-from epilake.plans.full_refresh import STEP_NAMES, RefreshError, full_refresh_run, reconcile, run_refresh
+from epilake.plans.full_refresh import REFRESHES, STEP_NAMES, RefreshError, full_refresh_run, reconcile, run_refresh
 from epilake.plans.run_log import RunLog
 from epilake.session import session_settings
 from epilake.sinks.serving import ServingDatabase
@@ -55,3 +57,16 @@ def test_the_command_lists_every_job_with_its_purpose(capsys):
     assert main(["list"]) == 0
     described = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" ")]
     assert [name for name, purpose in described if purpose.endswith(".")] == list(all_jobs())
+
+
+def test_the_command_describes_a_job_in_full(capsys):
+    assert main(["describe", "reporting_gaps"]) == 0
+    assert "One row per gap" in capsys.readouterr().out
+
+
+def test_a_lake_only_run_is_resumed_by_its_name(spark, broken_testing_dir, small_dir, lake, capsys):
+    with session_settings(spark, {f"spark.epilake.{name}": value for name, value in asdict(lake).items()}):
+        assert main(["refresh", broken_testing_dir, "--lake-only", "--run-id", "nightly"]) == 1
+        assert main(["refresh", small_dir, "--lake-only", "--run-id", "nightly"]) == 0
+    attempts = dict(re.findall(r"^\|(\w+) *\|(\d) ", capsys.readouterr().out, re.MULTILINE))
+    assert attempts == {table.name: "1" for table in REFRESHES} | {"testing": "2"}

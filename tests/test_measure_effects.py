@@ -18,7 +18,8 @@ def write_epidemic(folder) -> str:
     for number in range(24):
         country, older = f"C{number}", rng.uniform(5, 25)
         lookup.append({"country": country, "country_code_2_digit": country})
-        population += [{"packed_key": f"PC_{age},{country}", "y2019": f"{older / 2:.2f} e"} for age in ("Y65_79", "Y80_MAX")]
+        half = f"{older / 2:.2f} e"
+        population += [{"packed_key": f"PC_{age},{country}", "y2019": half} for age in ("Y65_79", "Y80_MAX")]
         level, tests, in_force = 3000.0, 1e6, []
         for week in range(30):
             monday = date(2020, 3, 2) + timedelta(weeks=week)

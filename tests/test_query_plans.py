@@ -5,6 +5,7 @@ import re
 import pytest
 
 from epilake.jobs import all_jobs, expected_sql, jobs_in
+from epilake.plans.cases import european_reports
 from epilake.plans.hospital import pivot_daily, with_country_details
 from epilake.plans.testing import enrich_testing
 from epilake.schemas import COUNTRY_LOOKUP, DIM_DATE, HOSPITAL_ADMISSIONS, TESTING
@@ -45,6 +46,19 @@ def test_testing_reports_are_never_shuffled(spark, small_dir):
     assert "Exchange" not in plan.partition("testing.parquet")[0]
 
 
+def test_a_filter_on_typed_rows_does_not_split_their_lines_again(spark, small_dir):
+    plan = physical_plan(european_reports(JOBS["read_cases_files"](spark, small_dir)))
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_the_outlier_filter_sorts_each_neighbourhood_once_per_median(spark, small_dir):
+    assert physical_plan(JOBS["case_count_outliers"](spark, small_dir)).count("sort_array") == 2
+
+
+def test_a_history_without_hot_reports_takes_one_shuffle(spark, small_dir):
+    assert physical_plan(JOBS["case_revision_history"](spark, small_dir)).count("Exchange") == 1
+
+
 def test_a_spot_check_reads_only_its_day(spark, small_dir):
     assert "EqualTo(date,2020-09-30)" in physical_plan(JOBS["hospital_spot_check"](spark, small_dir))
 
@@ -65,6 +79,7 @@ def test_audits_and_reports_pair_no_rows_and_stay_in_the_jvm(spark, small_dir, n
         "regional_positivity_by_age",
         "cases_under_measures",
         "cases_upsert",
+        "cases_incremental_refresh",
         "case_revision_history",
         "cases_version_diff",
     ],

@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from epilake import schemas
@@ -18,7 +19,7 @@ from epilake.plans.raw_tables import RAW_TABLES, cases_from_raw_table, raw_csv_p
 from epilake.plans.tables import HOSPITAL_DAILY_TABLE, HOSPITAL_WEEKLY_TABLE
 from epilake.session import session_settings
 from epilake.sinks.catalog import create_database, list_databases
-from epilake.sinks.lake import read_extract, read_table, write_extract
+from epilake.sinks.lake import read_extract, write_extract, write_table
 from epilake.sources.feeds import read_feed
 from tests.support import (
     SMALL_PARTITIONS,
@@ -112,10 +113,18 @@ def test_the_split_refresh_writes_both_hospital_tables(spark, awkward_dir, lake)
         assert read_extract(spark, lake, table.name, stored.schema).count() == stored.count()
 
 
-def test_an_extract_cuts_a_hot_sort_key_into_several_files(spark, lake):
-    copies = spark.range(4000, numPartitions=16).selectExpr("id >= 0 AS key")
+def test_each_file_of_a_lake_table_is_in_order_of_date(spark, small_dir, lake):
+    cases_deaths_refresh(spark, small_dir, lake)
+    files = Path(lake.table_path("cases_deaths")).glob("*.parquet")
+    dates = [pq.read_table(file)["reported_date"].drop_null().to_pylist() for file in files]
+    assert dates and all(days == sorted(days) for days in dates)
+
+
+@pytest.mark.parametrize("input_partitions", [1, 16])
+def test_an_extract_cuts_a_hot_sort_key_into_several_files(spark, lake, input_partitions):
+    copies = spark.range(4000, numPartitions=input_partitions).selectExpr("id >= 0 AS key")
     with session_settings(spark, SMALL_PARTITIONS):
-        write_extract(copies, lake, "copies", ["key"])
+        write_extract(write_table(copies, lake, "copies"), lake, "copies", ["key"])
     sizes = [content.count(b"\n") for content in visible_files(lake.extract_path("copies")).values()]
     assert sum(sizes) == 4000 and max(sizes) <= 1000
 

@@ -3,6 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from epilake import filesystem
+from epilake.cli import main
 from epilake.jobs import expected_sql
 from epilake.revisions.incremental import WideCases, cases_incremental_refresh
 from epilake.revisions.upsert import REJECTS_TABLE, CaseReports, cases_upsert
@@ -102,6 +103,16 @@ def test_rows_outside_the_replaced_months_are_refused(spark, cases, tmp_path):
     assert table.read().count() == 3
 
 
+def test_superseded_months_are_listed_but_left_in_place(spark, cases, tmp_path, capsys):
+    table = VersionedTable(spark, str(tmp_path), CASES_DEATHS.ddl, "date")
+    table.replace(cases)
+    (first_march,) = tmp_path.glob("data/*/_month=202103")
+    table.replace(cases.where(cases.date == MARCH).distinct(), months=["202103"])
+    assert main(["superseded", str(tmp_path)]) == 0
+    assert capsys.readouterr().out.split() == [str(first_march)]
+    assert first_march.is_dir()
+
+
 def test_a_record_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "record.json")
     filesystem.write_record(spark, path, {"writer": "first"})

@@ -8,6 +8,7 @@ import pytest
 
 from epilake.models.back_projection import infection_back_projection
 from epilake.models.growth import fit_growth, source_growth_rates
+from epilake.models.reproduction import estimate_reproduction, serial_interval
 from epilake.schemas import CASES_DEATHS
 from tests.support import assert_same_rows, feed_frame, feed_rows
 
@@ -75,3 +76,20 @@ def test_growth_fits_converge_on_extreme_months(spark):
     assert fits["doubling"][-2:] == pytest.approx((1, 2))
     for source, counts in months.items():
         assert_is_maximum_likelihood(fits[source], counts)
+
+
+@pytest.mark.parametrize("planted", [0.7, 1.0, 1.6])
+def test_a_planted_reproduction_number_is_found_although_a_source_joins(spark, planted):
+    interval, counts = serial_interval(), [5000.0] * 14
+    for _ in range(30):
+        counts.append(planted * sum(share * count for share, count in zip(interval, reversed(counts), strict=False)))
+    report = {"country": "A", "source": "old", "indicator": "confirmed cases"}
+    first = date(2021, 1, 1)
+    rows = [report | {"date": first + timedelta(day), "daily_count": round(count)} for day, count in enumerate(counts)]
+    newcomer = [row | {"source": "new", "daily_count": 10**6} for row in rows[-10:]]
+
+    estimates = estimate_reproduction(feed_frame(spark, CASES_DEATHS, [*rows, *newcomer, {}]), interval).collect()
+    assert len(estimates) == len(counts) - 20
+    for row in estimates:
+        assert row.reproduction_number == pytest.approx(planted, rel=1e-3)
+        assert row.source_count == 1 and row.low < planted < row.high

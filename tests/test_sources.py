@@ -32,7 +32,8 @@ def test_population_text_binds_by_position(spark, tmp_path, name):
     text = b"indic_de,geo\\time\t2008 \t2009 \nPC_Y0_14,AT\t14.4 e\t: \n"
     (tmp_path / name).parent.mkdir(exist_ok=True)
     (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
-    assert_same_rows(read_feed(spark, str(tmp_path), POPULATION_BY_AGE), [("PC_Y0_14,AT", "14.4 e", ": ", *[None] * 10)])
+    rows = read_feed(spark, str(tmp_path), POPULATION_BY_AGE)
+    assert_same_rows(rows, [("PC_Y0_14,AT", "14.4 e", ": ", *[None] * 10)])
 
 
 def test_a_missing_feed_is_named(spark, tmp_path):
