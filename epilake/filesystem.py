@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    filesystem, hadoop_path = resolve(spark, path)
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the visible entries of a bookkeeping folder; empty if the folder is missing."""
     filesystem, hadoop_path = resolve(spark, folder)

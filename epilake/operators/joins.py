@@ -13,8 +13,11 @@ from epilake.functions.arithmetic import or_zero
 from epilake.operators.skew import hot_slots, key_slot
 from epilake.workspace import materialize
 
-# Spark sizes a plan by its compressed files. Unless it fits this many times over, the rows are measured.
-FILE_EXPANSION = 16
+# Spark holds its broadcast threshold against compressed files, which can unpack to any size. Here a lookup's
+# rows are measured too, and may take at most this multiple of the threshold: 80 MB by default.
+UNPACKED_ALLOWANCE = 8
+# Only a lookup whose files fit into the threshold this many times over is spared the measuring.
+UNMEASURED_MARGIN = 16
 FIELD_BYTES = 8
 
 # Periods are filed under bins of days. Bin numbers wrap around, so even an endless period has few of them.
@@ -40,16 +43,15 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows` to `lookup` on equally named keys; `how` is left, inner, left_semi or left_anti.
 
-    The lookup is broadcast only if it is within `spark.sql.autoBroadcastJoinThreshold`. Otherwise both sides
-    are shuffled, and the rows of hot keys are spread over several tasks. `where` narrows the matches.
+    The lookup is broadcast only if `sized_for_broadcast` allows it. Otherwise both sides are shuffled, and the
+    rows of hot keys are spread over several tasks. `where` narrows the matches.
     """
     lookup, fits = lookup if isinstance(lookup, SizedLookup) else sized_for_broadcast(lookup)
     keys = list(on)
-    if fits:
-        lookup = F.broadcast(lookup)
-    elif pieces := hot_slots(rows, keys):
+    if not fits and (pieces := hot_slots(rows, keys)):
         rows, lookup = _salted(rows, lookup, keys, pieces)
         keys.append("_salt")
+    lookup = F.broadcast(lookup) if fits else lookup.hint("merge")
 
     renamed = {key: f"_lookup_{key}" for key in keys}
     conditions = [
@@ -85,13 +87,13 @@ def sized_for_broadcast(table: DataFrame) -> SizedLookup:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit <= 0:
         return SizedLookup(table, False)
-    if _planned_bytes(table) * FILE_EXPANSION <= limit:
+    if _planned_bytes(table) * UNMEASURED_MARGIN <= limit:
         return SizedLookup(table, True)
     stored = materialize(table)
     file_bytes = _planned_bytes(stored)
-    if file_bytes > limit:
-        return SizedLookup(stored, False)
-    return SizedLookup(stored, file_bytes * FILE_EXPANSION <= limit or _measured_bytes(stored) <= limit)
+    if file_bytes * UNMEASURED_MARGIN <= limit:
+        return SizedLookup(stored, True)
+    return SizedLookup(stored, file_bytes <= limit and _measured_bytes(stored) <= UNPACKED_ALLOWANCE * limit)
 
 
 def _planned_bytes(table: DataFrame) -> int:

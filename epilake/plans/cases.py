@@ -13,7 +13,6 @@ from epilake.operators.pivot import pivot_sums
 from epilake.operators.stacking import stack
 from epilake.plans.tables import CASES_TABLE
 from epilake.schemas import CASE_INDICATORS, CASES_DEATHS, COUNTRY_LOOKUP
-from epilake.sinks.lake import write_table
 from epilake.sources.feeds import read_feeds
 from epilake.workspace import materialize
 
@@ -76,6 +75,8 @@ def cases_deaths_refresh(
 ) -> DataFrame:
     """Rebuild the wide European cases and deaths table, its extract and its catalog entry.
 
+    Returns the written table: one row per country, code, population, source and day, with the lookup's
+    two-letter code. Repeated reports and negative corrections add up; a figure that nobody reported is null.
     Row counts are logged from the write itself instead of costing passes of their own. `as_of` overrides the
     date of the run in the audit column `creat_dt`.
     """
@@ -91,12 +92,13 @@ def cases_deaths_refresh(
 def cases_stage_counts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write the cases and deaths table and return each stage's rows and control totals.
 
-    From `filtered` on, the totals must not move: any change means that reports were lost or doubled.
+    The stages are `read`, `filtered`, `pivoted`, `joined` and `written`. From `filtered` on, the totals must not
+    move: any change means that reports were lost or doubled. The extract is left to the refresh.
     """
     cases, lookup = read_feeds(spark, data_dir, CASES_DEATHS, COUNTRY_LOOKUP)
     pivoted = materialize(pivot_cases(cases))
     joined = with_short_code(pivoted, lookup)
-    written = write_table(with_run_date(joined), lake or Lake.from_session(spark), CASES_TABLE.name)
+    written = CASES_TABLE.store(with_run_date(joined), lake or Lake.from_session(spark))
 
     # Both long stages are totalled from one scan, reduced to a row per outcome of the filter.
     by_outcome = cases.groupBy(is_european().alias("kept")).agg(F.count("*").alias("row_count"), *case_sums())

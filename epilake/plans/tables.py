@@ -17,15 +17,22 @@ class LakeTable:
     in_catalog: bool = True
     redeclared: bool = False
 
-    def deliver(self, rows: DataFrame, lake: Lake) -> DataFrame:
-        """Replace the table and its extract, and return the stored rows.
+    def store(self, rows: DataFrame, lake: Lake) -> DataFrame:
+        """Replace the table alone, and return the stored rows.
 
-        The extract is cut from the stored table, so the raw input is read once and the two cannot disagree.
-        Each file of the table is sorted by the extract's leading column, so that filters on it skip pages.
+        Each file is sorted by the extract's leading column, so that filters on it skip pages.
         """
         stored = write_table(rows.sortWithinPartitions(self.extract_order[0]), lake, self.name)
         if self.in_catalog:
             register_table(stored, lake, self.name, replace=self.redeclared)
+        return stored
+
+    def deliver(self, rows: DataFrame, lake: Lake) -> DataFrame:
+        """Replace the table and its extract, and return the stored rows.
+
+        The extract is cut from the stored table, so the raw input is read once and the two cannot disagree.
+        """
+        stored = self.store(rows, lake)
         write_extract(stored, lake, self.name, self.extract_order)
         return stored
 

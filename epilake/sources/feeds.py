@@ -5,22 +5,29 @@ raw zone is such a folder, so every job runs on it just as on a Parquet snapshot
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epilake import filesystem
 from epilake.config import setting
+from epilake.functions.delimited import is_well_quoted
 from epilake.schemas import POPULATION_BY_AGE, Feed
+from epilake.sources.folders import list_files
 
 # The dialect of all delimited text in the lake: double quotes, backslash escapes, white space kept.
 DIALECT = {"quote": '"', "escape": "\\", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 POPULATION_FOLDER = "population"
 DEFAULT_FILES_PER_BATCH = "1000"
+DEFAULT_HUGE_FILE_BYTES = str(256 << 20)
 
 
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The feed under its declared schema, which spares Spark a pass to discover one."""
     path = locate_feed(spark, folder, feed)
-    return spark.read.load(path, schema=feed.ddl, **_reader_options(spark, path, feed))
+    options = _reader_options(spark, path, feed)
+    if "multiLine" in options and setting(spark, "multiline") is None and _can_gain_by_splitting(spark, path):
+        options["multiLine"] = "false"
+    return spark.read.load(path, schema=feed.ddl, **options)
 
 
 def read_feeds(spark: SparkSession, folder: str, *feeds: Feed) -> list[DataFrame]:
@@ -46,8 +53,8 @@ def read_undeclared_csv(spark: SparkSession, path: str, infer_types: bool = Fals
 def headed_csv_options(spark: SparkSession) -> dict[str, str]:
     """Reader options for raw CSV. A header that contradicts the schema is an error, not shifted columns.
 
-    Quoted line breaks make a file unsplittable. Where feeds come as a few huge files without such breaks,
-    set `spark.epilake.multiline` to false and Spark reads each file in parallel.
+    Allowing quoted line breaks makes a file unsplittable. `read_feed` finds out by itself whether huge files
+    have any; streams and catalog tables cannot know their future files and go by `spark.epilake.multiline`.
     """
     return {**DIALECT, "header": "true", "enforceSchema": "false", "multiLine": setting(spark, "multiline", "true")}
 
@@ -60,6 +67,16 @@ def locate_feed(spark: SparkSession, folder: str, feed: Feed) -> str:
     raise FileNotFoundError(f"{folder} holds none of {', '.join(names)}")
 
 
+def _can_gain_by_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some CSV file is too large for one task, and a parallel pass finds no line that ends inside quotes."""
+    huge = int(setting(spark, "huge_file_bytes", DEFAULT_HUGE_FILE_BYTES))
+    return (
+        filesystem.total_bytes(spark, path) > huge
+        and not list_files(spark, path).where(F.col("byte_count") > huge).isEmpty()
+        and spark.read.text(path).where(~is_well_quoted(F.col("value"))).count() == 0
+    )
+
+
 def _text_names(feed: Feed) -> list[str]:
     if feed == POPULATION_BY_AGE:
         return [f"{feed.name}.tsv", f"{feed.name}.tsv.gz", POPULATION_FOLDER]

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from epilake.config import Lake
 from epilake.operators.skew import thin_out_copies
 from epilake.revisions.updates import UPDATE_ORDER, addressed_updates, is_withdrawn, latest_updates
+from epilake.revisions.upsert import merge_latest
 from epilake.schemas import CASE_UPDATES, REPORT_KEY
 from epilake.sinks.versioned import VersionedTable
 from epilake.sources.feeds import stream_feed
 from epilake.streaming.progress import GROWING_STATE, catch_up, upsert_summary
+from epilake.workspace import materialize
 
 LATEST_TABLE = "live_latest_updates"
 LATEST_SCHEMA = (
@@ -58,8 +60,10 @@ def stream_latest_updates(spark: SparkSession, data_dir: str, lake: Lake | None
     table = VersionedTable(spark, folder, LATEST_SCHEMA, "date")
 
     def merge(updates: DataFrame, _: int) -> None:
-        months = table.months_touched_by(updates)
-        table.replace(latest_updates(updates.unionByName(table.read(months))), months)
+        if table.exists():
+            merge_latest(table, materialize(latest_updates(updates)))
+        else:
+            table.replace(latest_updates(updates))
 
     stream = addressed_updates(stream_feed(spark, data_dir, CASE_UPDATES))
     catch_up(stream.select(*REPORT_KEY, *UPDATE_ORDER, F.col("daily_count").cast("bigint"), "withdrawn"), folder, merge)

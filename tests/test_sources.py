@@ -3,6 +3,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from epilake.schemas import COUNTRY_RESPONSE, POPULATION_BY_AGE
 from epilake.session import session_settings
@@ -21,6 +22,17 @@ def test_csv_with_byte_order_mark_capitals_and_crlf_is_read(spark, tmp_path, mul
     assert_same_rows(rows, [('A, "B"', " x ", date(2020, 3, 1), None), ("C", None, None, None)])
 
 
+@pytest.mark.parametrize(("last_name", "is_split"), [("A, B", True), ("line\nbreak", False)])
+def test_a_huge_csv_file_is_read_in_parallel_unless_a_cell_spans_lines(spark, tmp_path, last_name, is_split):
+    names = [*map(str, range(300)), last_name]
+    lines = [",".join(COUNTRY_RESPONSE.columns), *(f'"{name}",Masks,,' for name in names)]
+    (tmp_path / "country_response.csv").write_text("\n".join(lines))
+    with session_settings(spark, {"spark.epilake.huge_file_bytes": "1000", "spark.sql.files.maxPartitionBytes": "500"}):
+        rows = read_feed(spark, str(tmp_path), COUNTRY_RESPONSE)
+        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) is is_split
+        assert_same_rows(rows, [(name, "Masks", None, None) for name in names])
+
+
 def test_a_drifted_header_fails_instead_of_shifting_columns(spark, tmp_path):
     (tmp_path / "country_response.csv").write_text("response_measure,country,date_start,date_end\nMasks,A,,\n")
     with pytest.raises(Exception, match="header does not conform"):
