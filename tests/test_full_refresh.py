@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from epilake.cli import main
-from epilake.jobs import all_jobs, expected_sql
+from epilake.jobs import all_jobs, expected_sql, purpose
 from epilake.plans.full_refresh import REFRESHES, STEP_NAMES, RefreshError, full_refresh_run, reconcile, run_refresh
 from epilake.plans.run_log import RunLog
 from epilake.session import session_settings
@@ -70,3 +70,8 @@ def test_a_lake_only_run_is_resumed_by_its_name(spark, broken_testing_dir, small
         assert main(["refresh", small_dir, "--lake-only", "--run-id", "nightly"]) == 0
     attempts = dict(re.findall(r"^\|(\w+) *\|(\d) ", capsys.readouterr().out, re.MULTILINE))
     assert attempts == {table.name: "1" for table in REFRESHES} | {"testing": "2"}
+
+
+def test_the_readme_gives_every_job_its_purpose():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name, job in all_jobs().items() if f"| `{name}` | {purpose(job)} |" not in readme] == []
