@@ -24,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("epilake").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (RefreshError, FileNotFoundError) as error:
+    except (RefreshError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -20,6 +20,7 @@ from epilake.workspace import materialize
 LEAST_SHARED_WEEKS = 12
 LEAST_CORRELATION = Fraction(95, 100)
 COUNTRIES_PER_BLOCK = 1000
+LEAST_BLOCKS = 4
 
 # Floating-point verdicts closer than this, relative to the sums involved, are redone in exact integers.
 _MARGIN = 1e-9
@@ -62,7 +63,7 @@ def _compare_in_tiles(curves: DataFrame, countries_per_block: int) -> DataFrame:
     Countries are hashed into blocks, and a tile compares two blocks by matrix products. Pairs never become
     rows: a tile returns at most one row per country, even if all of its countries are alike.
     """
-    blocks = max(1, math.ceil(curves.count() / countries_per_block))
+    blocks = max(LEAST_BLOCKS, math.ceil(curves.count() / countries_per_block))
     own, other = F.col("block"), F.col("other_block")
     return (
         curves.withColumn("block", F.pmod(F.xxhash64("country"), F.lit(blocks)))

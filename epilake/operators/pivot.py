@@ -12,8 +12,11 @@ from epilake.functions.names import distinct_names
 
 
 def pivot_sums(value: str, columns: Mapping[str | None, str], by: str = "indicator") -> list[Column]:
-    """One sum of `value` for each value of `by` that `columns` names. A sum of nothing is null, not 0."""
-    return [F.sum(F.when(F.col(by).eqNullSafe(label), F.col(value))).alias(name) for label, name in columns.items()]
+    """One sum of `value` for each value of `by` that `columns` names.
+
+    A sum of nothing is null, not 0. So is one that overflows, or a single absurd figure could stop a refresh.
+    """
+    return [F.try_sum(F.when(F.col(by).eqNullSafe(label), F.col(value))).alias(name) for label, name in columns.items()]
 
 
 def distinct_values(rows: DataFrame, column: str) -> list[str | None]:

@@ -54,7 +54,7 @@ def measure_timeline(responses: DataFrame) -> DataFrame:
 
     Stretches don't overlap, so joining reports to them neither multiplies nor regroups the reports.
     """
-    orders = valid_orders(responses)
+    orders = valid_orders(responses).distinct()
     changes = orders.select("country", F.explode(F.array("first_day", F.col("last_day") + 1)).alias("day")).distinct()
     stretches = changes.withColumn("until", F.lead("day").over(by_day(["country"])) - 1)
     return (

@@ -142,6 +142,15 @@ def test_raw_tables_are_external_and_can_be_declared_again(spark, small_dir, lak
     assert visible_files(lake.raw) == files
 
 
+def test_a_delivered_raw_file_is_never_overwritten_by_a_load(spark, small_dir, lake):
+    for _ in range(2):
+        raw_csv_path(spark, small_dir, lake, schemas.DIM_DATE)
+    Path(lake.raw, "country_lookup.csv").write_text("as delivered")
+    with pytest.raises(FileExistsError, match="would overwrite"):
+        raw_csv_path(spark, small_dir, lake, schemas.COUNTRY_LOOKUP)
+    assert Path(lake.raw, "country_lookup.csv").read_text() == "as delivered"
+
+
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, small_dir, lake):
     create_database(spark, lake.preprocessed_database, lake.preprocessed)
     name = f"{lake.preprocessed_database}.cases_deaths"
