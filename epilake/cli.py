@@ -10,6 +10,8 @@ from epilake.jobs import AREAS, all_jobs, jobs_in, purpose
 from epilake.plans.full_refresh import STEP_NAMES, RefreshError, reconcile, refresh_lake, run_refresh
 from epilake.plans.run_log import RunLog
 from epilake.session import build_session
+from epilake.settings import ConfigurationError
+from epilake.sinks.lake import earlier_editions
 from epilake.sinks.serving import ServingDatabase
 from epilake.sinks.versioned import superseded_folders
 from epilake.workspace import temporary_stages
@@ -24,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("epilake").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (RefreshError, FileNotFoundError, FileExistsError) as error:
+    except (RefreshError, ConfigurationError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -60,14 +62,15 @@ def _refresh(arguments: argparse.Namespace) -> None:
         if arguments.lake_only:
             refresh_lake(spark, data_dir, lake, run).show(truncate=False)
             return
-        database = ServingDatabase.from_session(spark)
+        database = ServingDatabase.from_session(spark, resuming=run.attempt > 1)
         run_refresh(spark, data_dir, lake, database, run, arguments.only)
         if not arguments.only:
             reconcile(spark, lake, database).show(truncate=False)
 
 
 def _superseded(arguments: argparse.Namespace) -> None:
-    for folder in superseded_folders(build_session(dict(arguments.conf)), arguments.table):
+    spark = build_session(dict(arguments.conf))
+    for folder in [*earlier_editions(spark, arguments.table), *superseded_folders(spark, arguments.table)]:
         print(folder)
 
 
@@ -102,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     part.add_argument("--lake-only", action="store_true", help="leave the serving database alone")
     refresh.set_defaults(command=_refresh)
 
-    superseded = commands.add_parser("superseded", parents=[settings], help="list a versioned table's unused folders")
+    superseded = commands.add_parser("superseded", parents=[settings], help="list a table's outdated folders")
     superseded.add_argument("table", help="the table's folder")
     superseded.set_defaults(command=_superseded)
     return parser

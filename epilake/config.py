@@ -1,4 +1,4 @@
-"""Where the lake lives. Every setting is a Spark setting under `spark.epilake.`."""
+"""Where the lake lives."""
 
 import logging
 from dataclasses import dataclass, fields
@@ -6,18 +6,14 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from epilake.settings import SETTING_PREFIX, ConfigurationError, setting
 from epilake.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
-SETTING_PREFIX = "spark.epilake."
 ZONES = ("raw", "preprocessed", "presentation")
 
 
-def setting(spark: SparkSession, name: str, default: str | None = None) -> str | None:
-    return spark.conf.get(SETTING_PREFIX + name, default)
-
-
 @dataclass(frozen=True)
 class Lake:
     """The three zones: files as delivered, refreshed tables, and CSV extracts for consumers."""
@@ -44,7 +40,7 @@ class Lake:
         if len(missing) == len(ZONES):
             return cls.trial(spark)
         if missing:
-            raise ValueError(f"The lake is only partly configured; also set {', '.join(missing)}")
+            raise ConfigurationError(f"The lake is only partly configured; also set {', '.join(missing)}")
         return cls(**given)
 
     @classmethod

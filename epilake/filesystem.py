@@ -1,6 +1,7 @@
 """Small bookkeeping operations on any file system that the Spark session can reach."""
 
 import json
+import posixpath
 from typing import Any
 from uuid import uuid4
 
@@ -51,12 +52,22 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Store a JSON record so that it appears whole or not at all. An existing record is never replaced."""
-    filesystem, target = resolve(spark, path)
-    _, draft = resolve(spark, f"{target.getParent().toString()}/.{uuid4().hex}.tmp")
-    stream = filesystem.create(draft)
+    draft = posixpath.join(posixpath.dirname(path), f".{uuid4().hex}.tmp")
+    filesystem, hadoop_path = resolve(spark, draft)
+    stream = filesystem.create(hadoop_path)
     try:
         stream.write(json.dumps(record).encode())
     finally:
         stream.close()
-    if filesystem.exists(target) or not filesystem.rename(draft, target):
-        raise FileExistsError(f"{path} was already written by another run")
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, which must not be taken."""
+    filesystem, source = resolve(spark, path)
+    _, target = resolve(spark, new_path)
+    if filesystem.exists(target):
+        raise FileExistsError(f"{new_path} was already written by another run")
+    filesystem.mkdirs(target.getParent())
+    if not filesystem.rename(source, target):
+        raise OSError(f"{path} could not be renamed to {new_path}")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epilake.config import setting
+from epilake.settings import setting
 
 SLOTS = 4096
 DEFAULT_HOT_KEY_ROWS = 10_000

@@ -1,6 +1,9 @@
 """Full-refresh outputs in the three zones: raw CSV, lake tables and headerless extracts."""
 
+import posixpath
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,32 +11,57 @@ from pyspark.sql.types import StructType
 
 from epilake import filesystem
 from epilake.config import Lake
+from epilake.settings import setting
 from epilake.sinks.catalog import create_database, declare_table
 from epilake.sources.feeds import DIALECT
 
 # CSV with quoted line breaks is read one file to a task, so files are kept to a task's worth of rows.
 CSV_ROWS_PER_FILE = 1_000_000
 
-# Formats without a transaction log, whose only sign of a finished write is the marker file.
-_MARKED_FORMATS = ("parquet", "orc")
+# Formats without a transaction log. Spark overwrites them by deleting first, and marks a finished write by a file.
+_PLAIN_FORMATS = ("parquet", "orc")
 
 
 def write_table(rows: DataFrame, lake: Lake, name: str, partition_by: str | None = None) -> DataFrame:
-    """Overwrite a table of the preprocessed zone and return its stored rows."""
-    path = lake.table_path(name)
-    rows.write.save(path, format=lake.table_format, mode="overwrite", partitionBy=partition_by)
-    schema = rows.schema if lake.table_format in _MARKED_FORMATS else None
-    return rows.sparkSession.read.load(path, format=lake.table_format, schema=schema)
-
+    """Replace a table of the preprocessed zone and return its stored rows.
 
-def read_table(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    """A table of the preprocessed zone. What a stopped write left behind is refused."""
+    An existing table stays readable until its successor is complete, and is then kept as an earlier edition.
+    Where renaming a folder means copying it, set `spark.epilake.overwrite_in_place` to true instead.
+    """
+    spark, path = rows.sparkSession, lake.table_path(name)
+    is_plain = lake.table_format in _PLAIN_FORMATS
+    save = partial(rows.write.save, format=lake.table_format, partitionBy=partition_by)
+    if is_plain and setting(spark, "overwrite_in_place") != "true" and filesystem.exists(spark, path):
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        draft = f"{_beside(path, '_drafts')}/{stamp}"
+        save(draft)
+        filesystem.rename(spark, path, f"{_beside(path, '_earlier')}/{stamp}")
+        filesystem.rename(spark, draft, path)
+        spark.catalog.refreshByPath(path)
+    else:
+        save(path, mode="overwrite")
+    return spark.read.load(path, format=lake.table_format, schema=rows.schema if is_plain else None)
+
+
+def read_table(spark: SparkSession, lake: Lake, name: str, editions_back: int = 0) -> DataFrame:
+    """A table of the preprocessed zone, or an earlier edition of it. What a stopped write left is refused."""
     path = lake.table_path(name)
-    if lake.table_format in _MARKED_FORMATS and not filesystem.exists(spark, f"{path}/_SUCCESS"):
+    if editions_back:
+        earlier = earlier_editions(spark, path)
+        if editions_back > len(earlier):
+            raise FileNotFoundError(f"{path} has only {len(earlier)} earlier editions")
+        path = earlier[-editions_back]
+    if lake.table_format in _PLAIN_FORMATS and not filesystem.exists(spark, f"{path}/_SUCCESS"):
         raise FileNotFoundError(f"{path} holds no completely written table")
     return spark.read.load(path, format=lake.table_format)
 
 
+def earlier_editions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the replaced editions of the table at `path`, oldest first."""
+    folder = _beside(path, "_earlier")
+    return [f"{folder}/{stamp}" for stamp in filesystem.child_names(spark, folder)]
+
+
 def register_table(stored: DataFrame, lake: Lake, name: str, *, replace: bool = False) -> None:
     """Make a written lake table available by name in the preprocessed database."""
     spark = stored.sparkSession
@@ -62,3 +90,8 @@ def write_csv(rows: DataFrame, path: str, *, header: bool) -> None:
     """Overwrite a folder of CSV files. Every cell is quoted, or a leading byte order mark would be lost."""
     writer = rows.write.options(**DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
     writer.csv(path, mode="overwrite", header=header, quoteAll=True, lineSep="\n")
+
+
+def _beside(path: str, folder: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, folder, name)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake import filesystem
-from epilake.config import setting
 from epilake.functions.delimited import is_well_quoted
 from epilake.schemas import POPULATION_BY_AGE, Feed
+from epilake.settings import setting
 from epilake.sources.folders import list_files
 
 # The dialect of all delimited text in the lake: double quotes, backslash escapes, white space kept.

@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from epilake import filesystem
+from epilake.settings import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -61,7 +62,7 @@ def _shared_root(spark: SparkSession) -> str:
     if configured:
         return configured
     if not runs_in_one_process(spark):
-        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _single_machine_root()
 
 

@@ -68,6 +68,7 @@ def test_a_lake_only_run_is_resumed_by_its_name(spark, broken_testing_dir, small
     with session_settings(spark, {f"spark.epilake.{name}": value for name, value in asdict(lake).items()}):
         assert main(["refresh", broken_testing_dir, "--lake-only", "--run-id", "nightly"]) == 1
         assert main(["refresh", small_dir, "--lake-only", "--run-id", "nightly"]) == 0
+        assert main(["refresh", small_dir, "--run-id", "nightly"]) == 1, "a trial database cannot be resumed"
     attempts = dict(re.findall(r"^\|(\w+) *\|(\d) ", capsys.readouterr().out, re.MULTILINE))
     assert attempts == {table.name: "1" for table in REFRESHES} | {"testing": "2"}
 

@@ -26,6 +26,25 @@ def shuffles_by(plan: str, column: str) -> int:
     return len(re.findall(rf"Exchange hashpartitioning\([^)]*\b{column}#", plan))
 
 
+def shuffles_unreduced_reports(plan: str) -> bool:
+    """Whether, going up from the scan of some feed that grows, an exchange comes before any aggregate."""
+    above = {}
+    for indent, operator in re.findall(r"^([ :+-]*)(?:\*\(\d+\) )?(\w.*)", plan, re.MULTILINE):
+        above = {depth: name for depth, name in above.items() if depth < len(indent)}
+        if re.match(r"\w*(Aggregate|Exchange)", operator):
+            above[len(indent)] = operator
+        elif re.match(r"FileScan.*/(cases_deaths|hospital_admissions|testing\w*|population_by_age)\.", operator):
+            if above and re.match(r"\w*Exchange", above[max(above)]):
+                return True
+    return False
+
+
+def test_a_shuffle_of_unreduced_reports_is_noticed(spark, small_dir):
+    (testing,) = read_feeds(spark, small_dir, TESTING)
+    assert shuffles_unreduced_reports(physical_plan(testing.repartition("country").groupBy("country").count()))
+    assert not shuffles_unreduced_reports(physical_plan(testing.groupBy("country").count()))
+
+
 def test_cases_are_filtered_at_the_scan_and_shuffled_once(spark, small_dir):
     plan = physical_plan(JOBS["european_cases_deaths"](spark, small_dir))
     assert "EqualTo(continent,Europe)" in plan
@@ -64,9 +83,10 @@ def test_a_spot_check_reads_only_its_day(spark, small_dir):
 
 
 @pytest.mark.parametrize("name", [*jobs_in("quality"), *jobs_in("reports")])
-def test_audits_and_reports_pair_no_rows_and_stay_in_the_jvm(spark, small_dir, name):
+def test_audits_and_reports_reduce_first_pair_no_rows_and_stay_in_the_jvm(spark, small_dir, name):
     plan = physical_plan(JOBS[name](spark, small_dir))
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|InArrow|InPandas", plan)
+    assert not shuffles_unreduced_reports(plan)
 
 
 @pytest.mark.parametrize(

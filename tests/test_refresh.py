@@ -8,8 +8,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from epilake import schemas
+from epilake.cli import main
 from epilake.jobs import expected_sql
 from epilake.operators.dimensions import WeekMatch, with_week_bounds
 from epilake.plans.cases import cases_deaths_refresh
@@ -19,7 +21,7 @@ from epilake.plans.raw_tables import RAW_TABLES, cases_from_raw_table, raw_csv_p
 from epilake.plans.tables import HOSPITAL_DAILY_TABLE, HOSPITAL_WEEKLY_TABLE
 from epilake.session import session_settings
 from epilake.sinks.catalog import create_database, list_databases
-from epilake.sinks.lake import read_extract, write_extract, write_table
+from epilake.sinks.lake import read_extract, read_table, write_extract, write_table
 from epilake.sources.feeds import read_feed
 from tests.support import (
     SMALL_PARTITIONS,
@@ -65,6 +67,31 @@ def test_the_raw_input_may_be_delimited_text(spark, small_dir, lake, table):
     assert_matches_sql(REFRESHES[table](spark, lake.raw, lake), expected_sql(REFRESHES[table]), small_dir)
 
 
+def test_a_failed_write_leaves_the_table_as_it_was(spark, lake):
+    write_table(spark.range(3), lake, "numbers")
+    with pytest.raises(Exception, match="bad delivery"):
+        write_table(spark.range(5).where(F.assert_true(F.col("id") < 4, "bad delivery").isNull()), lake, "numbers")
+    assert read_table(spark, lake, "numbers").count() == 3
+
+
+def test_a_table_may_be_rebuilt_from_itself_and_its_earlier_editions_stay_readable(spark, lake, capsys):
+    stored = write_table(spark.range(3), lake, "numbers")
+    for _ in range(2):
+        stored = write_table(stored.union(stored), lake, "numbers")
+    assert [read_table(spark, lake, "numbers", editions_back).count() for editions_back in range(3)] == [12, 6, 3]
+    with pytest.raises(FileNotFoundError, match="only 2 earlier"):
+        read_table(spark, lake, "numbers", editions_back=3)
+    assert main(["superseded", lake.table_path("numbers")]) == 0
+    assert [spark.read.parquet(folder).count() for folder in capsys.readouterr().out.split()] == [3, 6]
+
+
+def test_overwriting_in_place_keeps_no_earlier_edition(spark, lake):
+    with session_settings(spark, {"spark.epilake.overwrite_in_place": "true"}):
+        counts = [write_table(spark.range(size), lake, "numbers").count() for size in (3, 2)]
+    assert counts == [3, 2]
+    assert [path.name for path in Path(lake.preprocessed).iterdir()] == ["numbers"]
+
+
 def test_cases_refresh_on_known_rows(spark, tmp_path, lake, caplog):
     day, as_of = date(2020, 3, 1), date(2020, 3, 2)
     report = {"country": "A", "country_code": "AAA", "continent": "Europe", "population": 3 * 10**9, "date": day}
