@@ -115,13 +115,13 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of hot slots out over salts, and repeat the lookup's rows of those slots for each salt.
 
-    The salt hashes a row together with its input partition. That separates even exact copies, and unlike a
-    random number it is the same when a lost task is run again.
+    Rows are dealt in turn, which unlike a hash separates exact copies. They are put in a fixed order first, so
+    that a lost task deals them in the same way when it is run again.
     """
     pieces_by_slot = F.create_map(*(F.lit(number) for entry in pieces.items() for number in entry))
     salts = F.coalesce(F.try_element_at(pieces_by_slot, key_slot(keys)), F.lit(1))
-    salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)).otherwise(0)
+    ordered = rows.sortWithinPartitions(F.when(salts > 1, F.xxhash64(*rows.columns)))
     return (
-        rows.withColumn("_salt", salt),
+        ordered.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), salts).cast("int")),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )

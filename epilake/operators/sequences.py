@@ -23,7 +23,8 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     ordinary = _windowed(rows.where(~is_hot).repartition(*keys).distinct(), keys, order, neighbour)
     if not slots:
         return ordinary
-    return ordinary.unionByName(_windowed_in_ranges(rows.where(is_hot).distinct(), keys, order, neighbour))
+    ranges = rows.where(is_hot).distinct().repartitionByRange(sum(slots.values()), *keys, *order)
+    return ordinary.unionByName(_windowed_in_ranges(ranges, keys, order, neighbour))
 
 
 def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], neighbour: Column) -> DataFrame:
@@ -39,7 +40,7 @@ def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], neighb
 
 def _windowed_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], neighbour: Column) -> DataFrame:
     # Range bounds are sampled, so the ranges are stored to give both of their readers the same ones.
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(rows.withColumn("_range", F.spark_partition_id()))
     range_keys = [*keys, "_range"]
     group = Window.partitionBy(*keys).orderBy("_range")
     edges = (

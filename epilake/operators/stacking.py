@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,3 +11,8 @@ def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Union tables by column name, with each table's name in a first column `label`. Absent columns are null."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that a union or join with it costs nothing."""
+    return spark.createDataFrame([], schema).where(F.lit(False))

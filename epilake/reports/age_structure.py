@@ -62,7 +62,7 @@ def positivity_by_age_band(regional: DataFrame, population: DataFrame) -> DataFr
     bands = older_shares(population, "region").select("region", band.alias("age_band"))
     reports = having_values(regional, "year_week", "new_cases", "tests_done").where(F.col("level") == "subnational")
     return (
-        join_lookup(reports, bands, ["region"], "inner")
+        join_lookup(reports.select("region", "year_week", "new_cases", "tests_done"), bands, ["region"], "inner")
         .groupBy("year_week", "age_band")
         .agg(
             F.count_distinct("region").alias("region_count"),

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from epilake.config import Lake
 from epilake.operators.joins import join_lookup, sized_for_broadcast
 from epilake.plans.cases import is_european, pivot_cases
-from epilake.revisions.updates import NEW_YEAR_2021, received_before
+from epilake.revisions.updates import NEW_YEAR_2021, is_withdrawn, received_before
 from epilake.revisions.upsert import CaseReports
-from epilake.schemas import CASE_UPDATES, CASES_DEATHS, SOURCE_KEY
+from epilake.schemas import CASE_UPDATES, CASES_DEATHS, REPORT_KEY, SOURCE_KEY
 from epilake.sinks.versioned import VersionedTable
 from epilake.sources.feeds import read_feeds
 
@@ -35,14 +35,19 @@ class WideCases:
 
     def apply(self, batch: str, updates: DataFrame) -> None:
         """Merge the batch named `batch` unless it is on record. After a stop, simply apply it again."""
-        if self._wide.has_applied(batch):
+        if self._reports.has_applied(batch):
             return
-        corrected = self._reports.merge(updates)
-        touched = sized_for_broadcast(corrected.select(*SOURCE_KEY, F.col("date").alias("reported_date")))
-        reports = self._reports.read(near=corrected).withColumn("reported_date", F.col("date"))
-        changed = pivot_cases(join_lookup(reports, touched, touched.rows.columns, "left_semi"))
+        news = self._reports.news_among(updates)
+        touched = sized_for_broadcast(news.select(*SOURCE_KEY, F.col("date").alias("reported_date")))
+        nearby = self._reports.read(near=news).withColumn("reported_date", F.col("date"))
+        affected = join_lookup(nearby, touched, touched.rows.columns, "left_semi")
+        standing = join_lookup(affected, news.select(*REPORT_KEY), REPORT_KEY, "left_anti")
+        changed = pivot_cases(standing.unionByName(news.where(~is_withdrawn()), allowMissingColumns=True))
+
         months = self._wide.months_touched_by(touched.rows)
-        self._wide.patch(self._wide.read(months), touched, changed, months, batch)
+        self._wide.patch(self._wide.read(months), touched, changed, months)
+        # The reports come last: once they hold an update, it is no longer news to a restart.
+        self._reports.store(news, batch)
 
     def read(self) -> DataFrame:
         return self._wide.read()

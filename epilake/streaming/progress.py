@@ -3,15 +3,12 @@
 import threading
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.session import session_settings
 from epilake.sinks.versioned import VersionedTable
 
-# State with a row per country and period stays small, and every partition of it costs files in each batch.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
-
 # State that grows with the input is kept off the heap, and only its changes are checkpointed.
 GROWING_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +21,11 @@ GROWING_STATE = {
 _STARTING = threading.Lock()
 
 
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state with a row per country and period: it stays small, and each partition costs files."""
+    return {"spark.sql.shuffle.partitions": str(min(max(spark.sparkContext.defaultParallelism, 8), 200))}
+
+
 def catch_up(
     stream: DataFrame,
     folder: str,

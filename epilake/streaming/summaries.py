@@ -13,7 +13,7 @@ from epilake.plans.testing import with_numeric_tests
 from epilake.schemas import CASES_DEATHS, COUNTRY_LOOKUP, DIM_DATE, TESTING
 from epilake.sinks.versioned import VersionedTable
 from epilake.sources.feeds import read_feed, stream_feed
-from epilake.streaming.progress import SMALL_STATE, catch_up, upsert_summary
+from epilake.streaming.progress import catch_up, small_state, upsert_summary
 
 DAILY_CASES_TABLE = "live_cases_deaths"
 DAILY_CASES_SCHEMA = (
@@ -63,7 +63,7 @@ def stream_cases_deaths(spark: SparkSession, data_dir: str, lake: Lake | None =
     def store(changed: DataFrame, _: int) -> None:
         upsert_summary(table, with_short_code(changed, lookup), COUNTRY_DAY)
 
-    catch_up(european_day_totals(stream_feed(spark, data_dir, CASES_DEATHS)), folder, store, SMALL_STATE)
+    catch_up(european_day_totals(stream_feed(spark, data_dir, CASES_DEATHS)), folder, store, small_state(spark))
     return table.read()
 
 
@@ -81,5 +81,5 @@ def stream_testing_positivity(spark: SparkSession, data_dir: str, lake: Lake | N
     def store(changed: DataFrame, _: int) -> None:
         upsert_summary(table, with_week_bounds(changed, calendar, label, WeekMatch.LITERAL, prefix=""), COUNTRY_WEEK)
 
-    catch_up(weekly_positivity(stream_feed(spark, data_dir, TESTING)), folder, store, SMALL_STATE)
+    catch_up(weekly_positivity(stream_feed(spark, data_dir, TESTING)), folder, store, small_state(spark))
     return table.read()

@@ -5,19 +5,14 @@ from pyspark.sql import functions as F
 
 from epilake.config import Lake
 from epilake.operators.skew import thin_out_copies
-from epilake.revisions.updates import UPDATE_ORDER, addressed_updates, is_withdrawn, latest_updates
-from epilake.revisions.upsert import merge_latest
-from epilake.schemas import CASE_UPDATES, REPORT_KEY
+from epilake.operators.stacking import no_rows
+from epilake.revisions.upsert import CaseReports
+from epilake.schemas import CASE_UPDATES, CASES_DEATHS, SERIES_KEY
 from epilake.sinks.versioned import VersionedTable
 from epilake.sources.feeds import stream_feed
 from epilake.streaming.progress import GROWING_STATE, catch_up, upsert_summary
-from epilake.workspace import materialize
 
 LATEST_TABLE = "live_latest_updates"
-LATEST_SCHEMA = (
-    "country string, source string, indicator string, date date, "
-    "update_id bigint, received_at timestamp_ntz, daily_count bigint, withdrawn boolean"
-)
 
 DELAYS_TABLE = "live_update_delays"
 DELAYS_SCHEMA = (
@@ -57,17 +52,15 @@ def stream_latest_updates(spark: SparkSession, data_dir: str, lake: Lake | None
     The table is the only state. It keeps withdrawals, so a late older update cannot revive a report.
     """
     folder = (lake or Lake.from_session(spark)).table_path(LATEST_TABLE)
-    table = VersionedTable(spark, folder, LATEST_SCHEMA, "date")
-
-    def merge(updates: DataFrame, _: int) -> None:
-        if table.exists():
-            merge_latest(table, materialize(latest_updates(updates)))
-        else:
-            table.replace(latest_updates(updates))
-
-    stream = addressed_updates(stream_feed(spark, data_dir, CASE_UPDATES))
-    catch_up(stream.select(*REPORT_KEY, *UPDATE_ORDER, F.col("daily_count").cast("bigint"), "withdrawn"), folder, merge)
-    return table.read().where(~is_withdrawn()).drop("withdrawn").withColumnRenamed("date", "reported_date")
+    reports = CaseReports(folder, initial=no_rows(spark, CASES_DEATHS.ddl))
+    catch_up(stream_feed(spark, data_dir, CASE_UPDATES), folder, lambda updates, _: reports.merge(updates))
+    return reports.read("received_at").select(
+        *SERIES_KEY,
+        F.col("date").alias("reported_date"),
+        "update_id",
+        "received_at",
+        F.col("daily_count").cast("bigint"),
+    )
 
 
 def stream_update_delays(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -88,6 +88,29 @@ def test_a_stopped_batch_is_completed_by_applying_it_again(spark, cases, tmp_pat
     assert_same_rows(restarted.read().select("reported_date", "deaths"), [(MARCH, 5), (APRIL, 1)])
 
 
+def test_a_batch_stopped_between_its_two_tables_may_be_overtaken_by_the_next(spark, cases, tmp_path, monkeypatch):
+    first, second = update(spark, 1, daily_count=5), update(spark, 2, indicator="confirmed cases", daily_count=8)
+    wide = WideCases(str(tmp_path), cases)
+    stop_at_record(monkeypatch, "reports/versions")
+    with pytest.raises(InterruptedError):
+        wide.apply("first", first)
+
+    monkeypatch.undo()
+    wide.apply("second", second)
+    wide.apply("first", first)
+    figures = wide.read().select("reported_date", "confirmed_cases", "deaths")
+    assert_same_rows(figures, [(MARCH, 8, 5), (APRIL, None, 1)])
+
+
+def test_updates_that_are_already_merged_cause_no_rewrite(spark, cases, tmp_path):
+    reports, known = CaseReports(str(tmp_path), cases), update(spark, 2, daily_count=5)
+    reports.merge(known)
+    march_files = {file for file in reports.read().inputFiles() if "202103" in file}
+    reports.merge(known.union(update(spark, 1, daily_count=4)).union(update(spark, 3, date=APRIL, daily_count=6)))
+    assert_same_rows(reports.read().select("date", "daily_count"), [(MARCH, 5), (APRIL, 6)])
+    assert march_files and march_files <= set(reports.read().inputFiles())
+
+
 def test_replaying_recorded_batches_writes_nothing(spark, small_dir, lake):
     cases_incremental_refresh(spark, small_dir, lake)
     files = visible_files(lake.preprocessed)
