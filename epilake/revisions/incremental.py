@@ -1,56 +1,64 @@
 """Keeping the wide European cases and deaths table current without rebuilding it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.config import Lake
 from epilake.operators.joins import join_lookup, sized_for_broadcast
-from epilake.plans.cases import is_european, pivot_cases
+from epilake.plans.cases import CONTINENT, WIDE_KEY, is_european, pivot_cases
 from epilake.revisions.updates import NEW_YEAR_2021, is_withdrawn, received_before
 from epilake.revisions.upsert import CaseReports
-from epilake.schemas import CASE_UPDATES, CASES_DEATHS, REPORT_KEY, SOURCE_KEY
+from epilake.schemas import CASE_INDICATORS, CASE_UPDATES, CASES_DEATHS, REPORT_KEY, SOURCE_KEY
 from epilake.sinks.versioned import VersionedTable
 from epilake.sources.feeds import read_feeds
 
 CURRENT_TABLE = "cases_deaths_current"
 WIDE_SCHEMA = (
     "country string, country_code_3_digit string, population bigint, source string, reported_date date, "
-    "confirmed_cases bigint, deaths bigint"
+    "confirmed_cases bigint, deaths bigint, has_confirmed_cases boolean, has_deaths boolean"
 )
+SOURCE_DAY = [*SOURCE_KEY, "reported_date"]
 
 
 class WideCases:
-    """The wide table, built from `initial` on first use, together with the long reports behind it.
+    """The wide table, built from `initial` on first use and then patched by batches of updates.
 
-    An update can move a report to another population or continent, or empty its wide row. The rows of a
-    touched source and day are therefore derived again from the long reports instead of being patched.
+    An update can move a report to another population or continent, or empty its wide row. The rows of a touched
+    source and day are therefore turned back into reports, corrected and pivoted again. Two flags per row tell a
+    report without a figure from no report. A small table beside it keeps what the wide rows cannot tell: the
+    updates seen so far, and the rare reports of other indicators, which add to no sum but keep a row alive.
     """
 
     def __init__(self, folder: str, initial: DataFrame):
-        # An update replaces its report whole, so an original row outside Europe can never come to count.
-        self._reports = CaseReports(f"{folder}/reports", initial.where(is_european()))
+        others = initial.where(is_european() & _is_other_indicator()).drop("daily_count", "rate_14_day").distinct()
         self._wide = VersionedTable(initial.sparkSession, f"{folder}/wide", WIDE_SCHEMA, "reported_date")
         if not self._wide.exists():
-            self._wide.replace(pivot_cases(initial))
+            self._wide.replace(_pivot(initial))
+            others = materialize(others)
+        self._beside = CaseReports(f"{folder}/reports", others)
 
     def apply(self, batch: str, updates: DataFrame) -> None:
         """Merge the batch named `batch` unless it is on record. After a stop, simply apply it again."""
-        if self._reports.has_applied(batch):
+        if self._beside.has_applied(batch):
             return
-        news = self._reports.news_among(updates)
-        touched = sized_for_broadcast(news.select(*SOURCE_KEY, F.col("date").alias("reported_date")))
-        nearby = self._reports.read(near=news).withColumn("reported_date", F.col("date"))
-        affected = join_lookup(nearby, touched, touched.rows.columns, "left_semi")
-        standing = join_lookup(affected, news.select(*REPORT_KEY), REPORT_KEY, "left_anti")
-        changed = pivot_cases(standing.unionByName(news.where(~is_withdrawn()), allowMissingColumns=True))
-
+        news = self._beside.news_among(updates)
+        touched = sized_for_broadcast(news.withColumnRenamed("date", "reported_date").select(*SOURCE_DAY))
         months = self._wide.months_touched_by(touched.rows)
-        self._wide.patch(self._wide.read(months), touched, changed, months)
-        # The reports come last: once they hold an update, it is no longer news to a restart.
-        self._reports.store(news, batch)
+        earlier = self._wide.read(months)
+
+        summed = _unpivot(join_lookup(earlier, touched, SOURCE_DAY, "left_semi"))
+        beside = self._beside.read(months=months).withColumn("reported_date", F.col("date"))
+        others = join_lookup(beside.where(_is_other_indicator()), touched, SOURCE_DAY, "left_semi")
+        # Copies were summed or dropped when the tables were built, so this join has no hot key.
+        standing = summed.unionByName(others, allowMissingColumns=True).join(news, REPORT_KEY, "left_anti")
+        changed = _pivot(standing.unionByName(news.where(~is_withdrawn()), allowMissingColumns=True))
+
+        self._wide.patch(earlier, touched, changed, months)
+        # The updates are stored last: from then on they are no longer news to a restart.
+        self._beside.store(news, batch)
 
     def read(self) -> DataFrame:
-        return self._wide.read()
+        return self._wide.read().select(*WIDE_KEY, *CASE_INDICATORS.values())
 
 
 def cases_incremental_refresh(
@@ -69,3 +77,28 @@ def cases_incremental_refresh(
     for early, name in sorted(updates.groupBy(is_early).agg(fingerprint).collect(), reverse=True):
         wide.apply(name, updates.where(is_early == early))
     return wide.read()
+
+
+def _is_other_indicator() -> Column:
+    return F.col("indicator").isNull() | ~F.col("indicator").isin(*CASE_INDICATORS)
+
+
+def _pivot(reports: DataFrame) -> DataFrame:
+    flags = [F.bool_or(F.col("indicator") == label).alias(f"has_{name}") for label, name in CASE_INDICATORS.items()]
+    return pivot_cases(reports, *flags)
+
+
+def _unpivot(wide: DataFrame) -> DataFrame:
+    """The reports that `_pivot` would turn into these rows' sums, one per row and flag."""
+    held = [
+        F.when(F.col(f"has_{name}"), F.struct(F.lit(label).alias("indicator"), F.col(name).alias("daily_count")))
+        for label, name in CASE_INDICATORS.items()
+    ]
+    return wide.select(
+        *SOURCE_KEY,
+        F.col("country_code_3_digit").alias("country_code"),
+        F.lit(CONTINENT).alias("continent"),
+        "population",
+        F.col("reported_date").alias("date"),
+        F.inline(F.array_compact(F.array(*held))),
+    )

@@ -92,6 +92,7 @@ def test_an_upload_overrides_only_the_shares_that_can_be_read_from_it(spark, tmp
         upload(9, 1, {"PC_Y0_14,A": "10", "PC_Y15_24,A": "20", "PC_Y25_49,A": "30"}),
         upload(2, 2, {"PC_Y0_14,A": "1.5 e", "PC_Y15_24,A": ": ", "PC_TOTAL,B": "1", "PC_Y0_14,": "1", "": "1"}),
         upload(1, 2, {"PC_Y0_14,A": "7", '"PC_Y25_49,A"': "3"}),
+        # Deliberately cut off for the test.
         upload(3, 3, {"PC_Y0_14,A": "99"}, cut=-2),
     ]
     shares = population_uploads_to_lake(spark, write_feed(tmp_path, POPULATION_ARCHIVES, uploads), lake)

@@ -84,6 +84,7 @@ def test_files_to_lake_can_be_repeated(spark, small_dir, lake):
 
 
 def test_drifted_files_and_badly_quoted_lines_are_set_aside(spark, tmp_path, lake):
+    # The files and their faults are made up for this test.
     files = {
         "hospital_admissions/good.csv": [",".join(HOSPITAL_ADMISSIONS.columns), 'A,"cut off', "B"],
         "hospital_admissions/drifted.csv": ["indicator,country", "x,C"],
