@@ -58,7 +58,7 @@ def weekly_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_surge_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's risk of a surge in the coming week for the test period, beside whether it came.
 
-    The model learns from the weeks before `FIRST_TEST_DAY` and sees only the two weeks before the one it judges.
+    The model learns from the weeks before `FIRST_TEST_DAY` and sees only the two weeks before the one it rates.
     One row per source and later week that follows two complete weeks and is complete itself.
     """
     return warn_of_surges(weekly_examples(read_feed(spark, data_dir, CASES_DEATHS)))

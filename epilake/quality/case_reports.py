@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from epilake.functions.arithmetic import PER_100K, is_finite, is_off, median_of_sorted, rate
 from epilake.functions.evaluation import computed_once
 from epilake.operators.series import by_day, ends_unbroken_run, having_values, per_day, reports_of, source_day_cases
+from epilake.plans.cases import WIDE_KEY, european_reports
 from epilake.schemas import CASE_INDICATORS, CASES_DEATHS, REPORT_KEY, SERIES_KEY, SOURCE_KEY
 from epilake.sources.feeds import read_feed
 
@@ -29,6 +30,20 @@ def find_repeats(cases: DataFrame) -> DataFrame:
     return repeated.withColumn("excess", F.col("summed_count") - F.col("max_count"))
 
 
+def find_split_days(cases: DataFrame) -> DataFrame:
+    """Days on which a European source's reports disagree about its country code or its population."""
+    code = F.col("country_code_3_digit")
+    wide_keys = european_reports(having_values(cases, *SOURCE_KEY, "date")).select(*WIDE_KEY).distinct()
+    days = wide_keys.groupBy(*SOURCE_KEY, "reported_date").agg(
+        F.count("*").alias("wide_rows"),
+        (F.min(code) != F.max(code)).alias("codes_differ"),
+        F.min("population").alias("least_population"),
+        F.max("population").alias("greatest_population"),
+        F.bool_or(F.col("population").isNull()).alias("lacks_population"),
+    )
+    return days.where(F.col("wide_rows") > 1)
+
+
 def find_wrong_rates(cases: DataFrame) -> DataFrame:
     """Days that end 14 reported days in a row and whose published rate does not follow from those counts."""
     days = per_day(
@@ -99,6 +114,15 @@ def repeated_case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_repeats(read_feed(spark, data_dir, CASES_DEATHS))
 
 
+def split_case_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of a source that take several rows in the wide cases and deaths table instead of one.
+
+    Code and population are part of that table's key. Where a day's reports differ in either, its cases and its
+    deaths end up in separate rows, and a per-row ratio of the two goes wrong.
+    """
+    return find_split_days(read_feed(spark, data_dir, CASES_DEATHS))
+
+
 def published_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a source's published 14-day rate disagrees with its own daily counts.
 
