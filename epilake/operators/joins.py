@@ -82,14 +82,17 @@ def join_periods(rows: DataFrame, periods: DataFrame, on: Sequence[str], day: Co
     ).drop("_bin", "first_day", "last_day")
 
 
-def sized_for_broadcast(table: DataFrame) -> SizedLookup:
-    """The table, stored first if its size was in doubt, and whether it is small enough to broadcast."""
+def sized_for_broadcast(table: DataFrame, *, is_stored: bool = False) -> SizedLookup:
+    """The table and whether it is small enough to broadcast.
+
+    If its size is in doubt it is stored first, so as to be computed only once, unless it `is_stored` already.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit <= 0:
         return SizedLookup(table, False)
     if _planned_bytes(table) * UNMEASURED_MARGIN <= limit:
         return SizedLookup(table, True)
-    stored = materialize(table)
+    stored = table if is_stored else materialize(table)
     file_bytes = _planned_bytes(stored)
     if file_bytes * UNMEASURED_MARGIN <= limit:
         return SizedLookup(stored, True)

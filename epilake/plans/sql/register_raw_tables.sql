@@ -37,6 +37,7 @@ cells AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM dim_date) UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT table_name, column_name, position::INT AS position, row_count,
-       count(cell) AS filled_count, count(DISTINCT cell) AS distinct_count
+       count(cell) AS filled_count,
+       count(DISTINCT if(cell = '-0.0' AND column_name SIMILAR TO '.*rate.*|value', '0.0', cell)) AS distinct_count
 FROM declared LEFT JOIN (SELECT * FROM cells WHERE cell <> '') USING (table_name, column_name)
 GROUP BY ALL

@@ -43,7 +43,7 @@ class WideCases:
         if self._beside.has_applied(batch):
             return
         news = self._beside.news_among(updates)
-        touched = sized_for_broadcast(news.withColumnRenamed("date", "reported_date").select(*SOURCE_DAY))
+        touched = sized_for_broadcast(news.select(*SOURCE_KEY, F.col("date").alias("reported_date")), is_stored=True)
         months = self._wide.months_touched_by(touched.rows)
         earlier = self._wide.read(months)
 

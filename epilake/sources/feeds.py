@@ -68,10 +68,12 @@ def locate_feed(spark: SparkSession, folder: str, feed: Feed) -> str:
 
 
 def _can_gain_by_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some CSV file is too large for one task, and a parallel pass finds no line that ends inside quotes."""
-    huge = int(setting(spark, "huge_file_bytes", DEFAULT_HUGE_FILE_BYTES))
+    """Whether one CSV file would hold up the whole scan, and a parallel pass finds no line that ends inside quotes."""
+    total = filesystem.total_bytes(spark, path)
+    share_of_a_core = total // spark.sparkContext.defaultParallelism
+    huge = max(int(setting(spark, "huge_file_bytes", DEFAULT_HUGE_FILE_BYTES)), share_of_a_core)
     return (
-        filesystem.total_bytes(spark, path) > huge
+        total > huge
         and not list_files(spark, path).where(F.col("byte_count") > huge).isEmpty()
         and spark.read.text(path).where(~is_well_quoted(F.col("value"))).count() == 0
     )

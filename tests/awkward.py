@@ -19,9 +19,10 @@ COUNTRIES = ["Aland", "Bé, Isles", "Cirra", "Dunmark", "", "Nowhere"]
 ODD_COUNTRIES = [None, "aland", " Aland ", "Be\u0301, Isles", "\U0001f600", "\uffeeZ", "Twin"]
 SOURCES = ['Lab "North"', "lab\\", ""]
 ODD_TEXTS = [None, "", " ", "a,b", 'x"y\\"', "line\nbreak", "cr\rlf\r\n", "\ufeffmark", "#tab\t", "nul\0", "é" * 40_000]
+ODD_TEXTS += ["\\N", "null", "\\", '"', '""', "\r", "\u2028"]
 ODD_LABELS = [None, "", "2021-W5", "2021-W05", "2021-w05", "2021W05", "2020-W53", "2021-W53", "2021-W54", "2020-W01"]
 ODD_LABELS += ["2021-W00", "2021-W005", "2021-W05\n", " 2021-W05", "0000-W01", "٢٠٢١-W05", "2019-W52"]
-ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, -1.0, 0.0, 0.125, 1e15]
+ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, -1.0, 0.0, -0.0, 0.125, 1e15]
 ODD_DATES = [None, date(1999, 12, 31), date(2019, 12, 30), date(2020, 9, 30), date(2400, 2, 29)]
 ODD_COUNTS = [None, 0, -5, 2**31 - 1, -(2**31)]
 ODD_TESTS = [None, "", "0", " 12 ", "+7", "-3", "n/a", "1,200", "12\n", "\t12", "1e3", "1.0", "9" * 18, "9" * 19, "+"]
@@ -29,6 +30,7 @@ ODD_SHARES = [None, "", ": ", ": c", "14,4 ", "14.4 E", "14.445 ", "114.4 ", "99
 ODD_SHARES += ["+3", "1e1", "1 2", "1.2.3", "\t4", "007", "0", "14.4 bp", "b1p4", "."]
 ODD_CELLS = ["", '""', '"a,b"', '"x\\"y"', '"\\\\"', "a\\b", " 1", "+1", "-0", "1.", "1e3", "NaN", "9" * 19, "9" * 40]
 ODD_CELLS += ['"12"', "2147483648", "2021-02-29", "2020-02-29", "2021-1-1", "0000-01-01", "x\ry", '"\\\u2028"', "1.50"]
+ODD_CELLS += ["0001-01-01", "9999-12-31", "-", "1." + "3" * 400]
 DAYS = [date(2020, 9, 21) + timedelta(days) for days in range(140)]
 
 
