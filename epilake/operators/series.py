@@ -4,7 +4,7 @@ Reports are reduced to one row per series and day before any window sees them. T
 side, so a window partition holds at most one row per calendar day however often a source reports.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from epilake.schemas import (
     SOURCE_KEY,
 )
 
+# How a day's reports become one figure: an aggregate function such as `F.sum`, and the value to apply it to.
+DayFigure = tuple[Callable[[Column], Column], Column]
+
 
 def reports_of(reports: DataFrame, indicators: Iterable[str], *required: str) -> DataFrame:
     """The rows of the given indicators that have a value in every `required` column."""
@@ -43,8 +46,32 @@ def per_day(reports: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
     return days.withColumn("day", F.unix_date("reported_date"))
 
 
+def daily_series(reports: DataFrame, keys: Sequence[str], **figures: DayFigure) -> DataFrame:
+    """Like `per_day` for keys as fine as a source, with each series gathered in one task for `by_day` windows.
+
+    Such series hardly shrink when reduced, and their keys outweigh their figures. They therefore pass through both
+    shuffles and the sort as one row per week. A day counts as reported if its first figure is not null.
+    """
+    weekday = F.col("_weekday")
+    week = [
+        F.struct(*(total(F.when(weekday == number, value)).alias(name) for name, (total, value) in figures.items()))
+        for number in range(7)
+    ]
+    day = F.col("_monday") + weekday
+    return (
+        reports.withColumn("_weekday", F.weekday("date"))
+        .groupBy(*keys, (F.unix_date("date") - weekday).alias("_monday"))
+        .agg(F.array(*week).alias("_week"))
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, "_monday")
+        .select(*keys, "_monday", F.posexplode("_week").alias("_weekday", "_figures"))
+        .select(*keys, F.date_from_unix_date(day).alias("reported_date"), "_figures.*", day.alias("day"))
+        .where(F.isnotnull(next(iter(figures))))
+    )
+
+
 def by_day(keys: Sequence[str]) -> WindowSpec:
-    """A window over each series of `per_day`; its `rangeBetween` counts calendar days, reported or not."""
+    """A window over each daily series; its `rangeBetween` counts calendar days, reported or not."""
     return Window.partitionBy(*keys).orderBy("day")
 
 
@@ -54,21 +81,21 @@ def ends_unbroken_run(series: WindowSpec, days: int) -> Column:
 
 
 def peak_date(value: str) -> Column:
-    """An aggregate over rows of `per_day`: the earliest date on which `value` is greatest."""
+    """An aggregate over days of a series: the earliest date on which `value` is greatest."""
     return F.max_by("reported_date", F.struct(value, -F.col("day")))
 
 
 def source_day_cases(cases: DataFrame) -> DataFrame:
     """Each source's confirmed cases per day as `day_count`, repeats and corrections included."""
     counted = reports_of(cases, [CONFIRMED_CASES], *REPORT_KEY, "daily_count")
-    return per_day(counted, SOURCE_KEY, F.sum("daily_count").alias("day_count"))
+    return daily_series(counted, SOURCE_KEY, day_count=(F.sum, F.col("daily_count")))
 
 
 def source_day_occupancy(hospital: DataFrame) -> DataFrame:
     """Each source's greatest plausible `occupancy` per daily indicator and day."""
     value = F.col("value")
     plausible = reports_of(hospital, DAILY_HOSPITAL_INDICATORS, *REPORT_KEY).where(is_finite(value) & (value >= 0))
-    return per_day(plausible, SERIES_KEY, F.max(value).alias("occupancy"))
+    return daily_series(plausible, SERIES_KEY, occupancy=(F.max, value))
 
 
 def country_day_cases_and_occupancy(cases: DataFrame, hospital: DataFrame) -> DataFrame:

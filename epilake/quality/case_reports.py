@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from epilake.functions.arithmetic import PER_100K, is_finite, is_off, median_of_sorted, rate
 from epilake.functions.evaluation import computed_once
-from epilake.operators.series import by_day, ends_unbroken_run, having_values, per_day, reports_of, source_day_cases
+from epilake.operators.series import (
+    by_day,
+    daily_series,
+    ends_unbroken_run,
+    having_values,
+    per_day,
+    reports_of,
+    source_day_cases,
+)
 from epilake.plans.cases import WIDE_KEY, european_reports
 from epilake.schemas import CASE_INDICATORS, CASES_DEATHS, REPORT_KEY, SERIES_KEY, SOURCE_KEY
 from epilake.sources.feeds import read_feed
@@ -46,12 +54,12 @@ def find_split_days(cases: DataFrame) -> DataFrame:
 
 def find_wrong_rates(cases: DataFrame) -> DataFrame:
     """Days that end 14 reported days in a row and whose published rate does not follow from those counts."""
-    days = per_day(
+    days = daily_series(
         reports_of(cases, CASE_INDICATORS, *REPORT_KEY, "daily_count"),
         SERIES_KEY,
-        F.max("daily_count").alias("day_count"),
-        F.max("population").alias("population"),
-        F.max(F.when(is_finite(F.col("rate_14_day")), F.col("rate_14_day"))).alias("published_rate"),
+        day_count=(F.max, F.col("daily_count")),
+        population=(F.max, F.col("population")),
+        published_rate=(F.max, F.when(is_finite(F.col("rate_14_day")), F.col("rate_14_day"))),
     )
     series = by_day(SERIES_KEY)
     totals = days.withColumns(

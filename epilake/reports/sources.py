@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.functions.arithmetic import is_finite
-from epilake.operators.series import by_day, peak_date, per_day, reports_of
+from epilake.operators.series import by_day, daily_series, peak_date, reports_of
 from epilake.schemas import CASE_INDICATORS, CASES_DEATHS, CONFIRMED_CASES, REPORT_KEY, SERIES_KEY, SOURCE_KEY
 from epilake.sources.feeds import read_feed
 
@@ -13,7 +13,7 @@ def trend_lines(cases: DataFrame) -> DataFrame:
     """One row per series and reported day. Unreported days are left out of the average, not taken as zero."""
     counted = reports_of(cases, CASE_INDICATORS, *REPORT_KEY, "daily_count")
     series = by_day(SERIES_KEY)
-    return per_day(counted, SERIES_KEY, F.sum("daily_count").alias("day_count")).select(
+    return daily_series(counted, SERIES_KEY, day_count=(F.sum, F.col("daily_count"))).select(
         *SERIES_KEY,
         "reported_date",
         "day_count",
@@ -28,7 +28,7 @@ def high_rate_runs(cases: DataFrame, threshold: float = 500) -> DataFrame:
     published = F.col("rate_14_day")
     # A day is high if any of its reports is, so the low reports are dropped at the scan.
     high = reports_of(cases, [CONFIRMED_CASES], *REPORT_KEY).where(is_finite(published) & (published >= threshold))
-    days = per_day(high, SOURCE_KEY, F.max(published).alias("rate"))
+    days = daily_series(high, SOURCE_KEY, rate=(F.max, published))
     return (
         days.withColumn("run", F.col("day") - F.row_number().over(by_day(SOURCE_KEY)))
         .groupBy(*SOURCE_KEY, "run")
