@@ -14,7 +14,7 @@ from epilake.operators.series import (
     reports_of,
     source_day_cases,
 )
-from epilake.plans.cases import WIDE_KEY, european_reports
+from epilake.plans.cases import is_european
 from epilake.schemas import CASE_INDICATORS, CASES_DEATHS, REPORT_KEY, SERIES_KEY, SOURCE_KEY
 from epilake.sources.feeds import read_feed
 
@@ -40,16 +40,19 @@ def find_repeats(cases: DataFrame) -> DataFrame:
 
 def find_split_days(cases: DataFrame) -> DataFrame:
     """Days on which a European source's reports disagree about its country code or its population."""
-    code = F.col("country_code_3_digit")
-    wide_keys = european_reports(having_values(cases, *SOURCE_KEY, "date")).select(*WIDE_KEY).distinct()
-    days = wide_keys.groupBy(*SOURCE_KEY, "reported_date").agg(
-        F.count("*").alias("wide_rows"),
+    code, population = F.col("country_code"), F.col("population")
+    days = per_day(
+        having_values(cases.where(is_european()), *SOURCE_KEY, "date"),
+        SOURCE_KEY,
+        F.count("*").alias("row_count"),
         (F.min(code) != F.max(code)).alias("codes_differ"),
-        F.min("population").alias("least_population"),
-        F.max("population").alias("greatest_population"),
-        F.bool_or(F.col("population").isNull()).alias("lacks_population"),
+        F.min(population).alias("least_population"),
+        F.max(population).alias("greatest_population"),
+        F.bool_or(population.isNull()).alias("lacks_population"),
     )
-    return days.where(F.col("wide_rows") > 1)
+    least, greatest = F.col("least_population"), F.col("greatest_population")
+    populations_differ = (least < greatest) | (F.col("lacks_population") & least.isNotNull())
+    return days.where(F.col("codes_differ") | populations_differ).drop("day")
 
 
 def find_wrong_rates(cases: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with `settings` over the defaults. Master and resources are left to `spark-submit`."""
+    """A session with `settings` over `DEFAULT_SETTINGS`, and those over whatever `spark-submit` was given."""
     return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

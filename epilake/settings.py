@@ -11,3 +11,8 @@ class ConfigurationError(ValueError):
 
 def setting(spark: SparkSession, name: str, default: str | None = None) -> str | None:
     return spark.conf.get(SETTING_PREFIX + name, default)
+
+
+def is_enabled(spark: SparkSession, name: str) -> bool:
+    """Whether a switch that is off by default was set to true."""
+    return setting(spark, name, "false").lower() == "true"

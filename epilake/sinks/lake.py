@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from epilake import filesystem
 from epilake.config import Lake
-from epilake.settings import setting
+from epilake.settings import is_enabled
 from epilake.sinks.catalog import create_database, declare_table
 from epilake.sources.feeds import DIALECT
 
@@ -31,7 +31,7 @@ def write_table(rows: DataFrame, lake: Lake, name: str, partition_by: str | None
     spark, path = rows.sparkSession, lake.table_path(name)
     is_plain = lake.table_format in _PLAIN_FORMATS
     save = partial(rows.write.save, format=lake.table_format, partitionBy=partition_by)
-    if is_plain and setting(spark, "overwrite_in_place") != "true" and filesystem.exists(spark, path):
+    if is_plain and not is_enabled(spark, "overwrite_in_place") and filesystem.exists(spark, path):
         stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
         draft = f"{_beside(path, '_drafts')}/{stamp}"
         save(draft)
@@ -71,19 +71,20 @@ def register_table(stored: DataFrame, lake: Lake, name: str, *, replace: bool =
 
 
 def write_extract(stored: DataFrame, lake: Lake, name: str, order: Sequence[str] = ()) -> None:
-    """Overwrite a headerless extract of the presentation zone; its files in name order follow `order`.
+    """Overwrite an extract of the presentation zone, by default headerless; its files in name order follow `order`.
 
     Ties keep their stored order, which lets the sort cut a hot key into several files. The rows must come
     straight from files: only then does a task that is run again number them as it did before.
     """
     if order:
         stored = stored.withColumn("_place", F.monotonically_increasing_id()).orderBy(*order, "_place").drop("_place")
-    write_csv(stored, lake.extract_path(name), header=False)
+    write_csv(stored, lake.extract_path(name), header=_extracts_have_headers(stored.sparkSession))
 
 
 def read_extract(spark: SparkSession, lake: Lake, name: str, schema: StructType | str) -> DataFrame:
     """An extract with its columns bound by position. Empty text comes back as null."""
-    return spark.read.options(**DIALECT).csv(lake.extract_path(name), schema, multiLine=True, lineSep="\n")
+    reader = spark.read.options(**DIALECT, header=_extracts_have_headers(spark))
+    return reader.csv(lake.extract_path(name), schema, multiLine=True, lineSep="\n")
 
 
 def write_csv(rows: DataFrame, path: str, *, header: bool) -> None:
@@ -92,6 +93,10 @@ def write_csv(rows: DataFrame, path: str, *, header: bool) -> None:
     writer.csv(path, mode="overwrite", header=header, quoteAll=True, lineSep="\n")
 
 
+def _extracts_have_headers(spark: SparkSession) -> bool:
+    return is_enabled(spark, "extract_header")
+
+
 def _beside(path: str, folder: str) -> str:
     parent, name = posixpath.split(path.rstrip("/"))
     return posixpath.join(parent, folder, name)

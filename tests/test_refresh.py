@@ -19,6 +19,7 @@ from epilake.plans.full_refresh import REFRESHES
 from epilake.plans.hospital import hospital_split_refresh
 from epilake.plans.raw_tables import RAW_TABLES, cases_from_raw_table, raw_csv_path, register_raw_tables
 from epilake.plans.tables import HOSPITAL_DAILY_TABLE, HOSPITAL_WEEKLY_TABLE
+from epilake.plans.testing import testing_refresh
 from epilake.session import session_settings
 from epilake.sinks.catalog import create_database, list_databases
 from epilake.sinks.lake import read_extract, read_table, write_extract, write_table
@@ -156,6 +157,15 @@ def test_an_extract_cuts_a_hot_sort_key_into_several_files(spark, lake, input_pa
     assert sum(sizes) == 4000 and max(sizes) <= 1000
 
 
+def test_a_refresh_can_give_whole_weeks_and_a_headed_extract(spark, small_dir, lake):
+    with session_settings(spark, {"spark.epilake.extract_header": "true"}):
+        stored = testing_refresh(spark, small_dir, lake, WeekMatch.ISO_YEAR)
+        assert_same_rows(read_extract(spark, lake, "testing", stored.schema), rows_in(stored))
+    assert all(text.startswith(b'"country",') for text in visible_files(lake.extract_path("testing")).values())
+    new_year = stored.where(F.col("year_week") == "2020-W53").select("reported_week_end_date").distinct()
+    assert_same_rows(new_year, [(date(2021, 1, 3),)])
+
+
 def test_raw_tables_are_external_and_can_be_declared_again(spark, small_dir, lake):
     register_raw_tables(spark, small_dir, lake)
     files = visible_files(lake.raw)
