@@ -11,7 +11,7 @@ from epilake.plans.full_refresh import STEP_NAMES, RefreshError, reconcile, refr
 from epilake.plans.run_log import RunLog
 from epilake.session import build_session
 from epilake.settings import ConfigurationError
-from epilake.sinks.lake import earlier_editions
+from epilake.sinks.lake import earlier_editions, unfinished_drafts
 from epilake.sinks.serving import ServingDatabase
 from epilake.sinks.versioned import superseded_folders
 from epilake.workspace import temporary_stages
@@ -70,8 +70,9 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 def _superseded(arguments: argparse.Namespace) -> None:
     spark = build_session(dict(arguments.conf))
-    for folder in [*earlier_editions(spark, arguments.table), *superseded_folders(spark, arguments.table)]:
-        print(folder)
+    for find in (earlier_editions, unfinished_drafts, superseded_folders):
+        for folder in find(spark, arguments.table):
+            print(folder)
 
 
 def _setting(text: str) -> tuple[str, str]:

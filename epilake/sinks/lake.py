@@ -21,6 +21,10 @@ CSV_ROWS_PER_FILE = 1_000_000
 # Formats without a transaction log. Spark overwrites them by deleting first, and marks a finished write by a file.
 _PLAIN_FORMATS = ("parquet", "orc")
 
+# Folders beside such tables, for the editions being written and the editions that were replaced.
+_DRAFTS = "_drafts"
+_EARLIER = "_earlier"
+
 
 def write_table(rows: DataFrame, lake: Lake, name: str, partition_by: str | None = None) -> DataFrame:
     """Replace a table of the preprocessed zone and return its stored rows.
@@ -33,9 +37,9 @@ def write_table(rows: DataFrame, lake: Lake, name: str, partition_by: str | None
     save = partial(rows.write.save, format=lake.table_format, partitionBy=partition_by)
     if is_plain and not is_enabled(spark, "overwrite_in_place") and filesystem.exists(spark, path):
         stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-        draft = f"{_beside(path, '_drafts')}/{stamp}"
+        draft = f"{_beside(path, _DRAFTS)}/{stamp}"
         save(draft)
-        filesystem.rename(spark, path, f"{_beside(path, '_earlier')}/{stamp}")
+        filesystem.rename(spark, path, f"{_beside(path, _EARLIER)}/{stamp}")
         filesystem.rename(spark, draft, path)
         spark.catalog.refreshByPath(path)
     else:
@@ -58,8 +62,12 @@ def read_table(spark: SparkSession, lake: Lake, name: str, editions_back: int =
 
 def earlier_editions(spark: SparkSession, path: str) -> list[str]:
     """The folders of the replaced editions of the table at `path`, oldest first."""
-    folder = _beside(path, "_earlier")
-    return [f"{folder}/{stamp}" for stamp in filesystem.child_names(spark, folder)]
+    return _stamped_folders(spark, _beside(path, _EARLIER))
+
+
+def unfinished_drafts(spark: SparkSession, path: str) -> list[str]:
+    """The folders of writes to the table at `path` that were stopped or are still running."""
+    return _stamped_folders(spark, _beside(path, _DRAFTS))
 
 
 def register_table(stored: DataFrame, lake: Lake, name: str, *, replace: bool = False) -> None:
@@ -100,3 +108,7 @@ def _extracts_have_headers(spark: SparkSession) -> bool:
 def _beside(path: str, folder: str) -> str:
     parent, name = posixpath.split(path.rstrip("/"))
     return posixpath.join(parent, folder, name)
+
+
+def _stamped_folders(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{stamp}" for stamp in filesystem.child_names(spark, folder)]

@@ -68,11 +68,14 @@ def test_the_raw_input_may_be_delimited_text(spark, small_dir, lake, table):
     assert_matches_sql(REFRESHES[table](spark, lake.raw, lake), expected_sql(REFRESHES[table]), small_dir)
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, lake):
+def test_a_failed_write_leaves_the_table_as_it_was(spark, lake, capsys):
     write_table(spark.range(3), lake, "numbers")
     with pytest.raises(Exception, match="bad delivery"):
         write_table(spark.range(5).where(F.assert_true(F.col("id") < 4, "bad delivery").isNull()), lake, "numbers")
     assert read_table(spark, lake, "numbers").count() == 3
+    assert main(["superseded", lake.table_path("numbers")]) == 0
+    (draft,) = capsys.readouterr().out.split()
+    assert Path(draft).parent == Path(lake.preprocessed, "_drafts/numbers")
 
 
 def test_a_table_may_be_rebuilt_from_itself_and_its_earlier_editions_stay_readable(spark, lake, capsys):
