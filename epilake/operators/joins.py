@@ -11,13 +11,12 @@ from pyspark.sql.types import AtomicType, StringType
 
 from epilake.functions.arithmetic import or_zero
 from epilake.operators.skew import hot_slots, key_slot
+from epilake.settings import byte_setting
 from epilake.workspace import materialize
 
 # Spark holds its broadcast threshold against compressed files, which can unpack to any size. Here a lookup's
-# rows are measured too, and may take at most this multiple of the threshold: 80 MB by default.
+# rows are always measured, and may take at most this multiple of the threshold: 80 MB by default.
 UNPACKED_ALLOWANCE = 8
-# Only a lookup whose files fit into the threshold this many times over is spared the measuring.
-UNMEASURED_MARGIN = 16
 FIELD_BYTES = 8
 
 # Periods are filed under bins of days. Bin numbers wrap around, so even an endless period has few of them.
@@ -83,24 +82,15 @@ def join_periods(rows: DataFrame, periods: DataFrame, on: Sequence[str], day: Co
 
 
 def sized_for_broadcast(table: DataFrame, *, is_stored: bool = False) -> SizedLookup:
-    """The table and whether it is small enough to broadcast.
+    """The table and whether its unpacked rows are few enough to broadcast.
 
-    If its size is in doubt it is stored first, so as to be computed only once, unless it `is_stored` already.
+    Measuring reads the table, so it is stored first and computed only once, unless it `is_stored` already.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if limit <= 0:
         return SizedLookup(table, False)
-    if _planned_bytes(table) * UNMEASURED_MARGIN <= limit:
-        return SizedLookup(table, True)
     stored = table if is_stored else materialize(table)
-    file_bytes = _planned_bytes(stored)
-    if file_bytes * UNMEASURED_MARGIN <= limit:
-        return SizedLookup(stored, True)
-    return SizedLookup(stored, file_bytes <= limit and _measured_bytes(stored) <= UNPACKED_ALLOWANCE * limit)
-
-
-def _planned_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return SizedLookup(stored, _measured_bytes(stored) <= UNPACKED_ALLOWANCE * limit)
 
 
 def _measured_bytes(table: DataFrame) -> int:

@@ -1,5 +1,7 @@
 """The library's settings. Each is a Spark setting under `spark.epilake.`; the README lists them."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 SETTING_PREFIX = "spark.epilake."
@@ -16,3 +18,9 @@ def setting(spark: SparkSession, name: str, default: str | None = None) -> str |
 def is_enabled(spark: SparkSession, name: str) -> bool:
     """Whether a switch that is off by default was set to true."""
     return setting(spark, name, "false").lower() == "true"
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """One of Spark's own size settings, such as `10MB`, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
