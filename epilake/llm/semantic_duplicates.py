@@ -127,14 +127,15 @@ def _compare_within_cells(placed: DataFrame, dimension: int, min_cosine: float,
         """Each row in one block of its own side, and repeated for every block of the other."""
         rows = rows.withColumn(f"{own}_block", F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_blocks")))
         rows = rows.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-        return rows.drop("resident_blocks", "visitor_blocks")
+        return rows.withColumn("side", F.lit(own)).drop("resident_blocks", "visitor_blocks")
 
-    tile = ["cell", "resident_block", "visitor_block"]
-    residents = dealt(members.where(at_home), "resident", "visitor").groupBy(*tile)
-    visitors = dealt(members.drop("cells"), "visitor", "resident").groupBy(*tile)
-    return residents.cogroup(visitors).applyInArrow(
-        lambda left, right: _compare_tile(left, right, dimension, min_cosine), "node bigint, root bigint, links bigint"
-    )
+    def compare(tile: pa.Table) -> pa.Table:
+        residents, visitors = (tile.filter(pc.equal(tile["side"], side)) for side in ("resident", "visitor"))
+        return _compare_tile(residents, visitors, dimension, min_cosine)
+
+    sides = dealt(members.where(at_home), "resident", "visitor"), dealt(members.drop("cells"), "visitor", "resident")
+    tiles = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("cell", "resident_block", "visitor_block")
+    return tiles.applyInArrow(compare, "node bigint, root bigint, links bigint")
 
 
 def _compare_tile(residents: pa.Table, visitors: pa.Table, dimension: int, min_cosine: float) -> pa.Table:
