@@ -19,7 +19,7 @@ UNLISTED, INVALID, UNDATED = "unlisted", "invalid", "undated"
 
 # An optional scheme and user, the host (group 1), an optional port and the path (group 2).
 URL = (
-    r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//(?:[^/?#]*@)?)?"
+    r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//(?:[^/?#]*@)?)?+"
     r"(\[[0-9A-Fa-f:.]++\]|[^\s/?#:@\[\]]++)(?::[0-9]*+)?"
     r"(/[^?#]*+)?(?:[?#]|\s*$)"
 )
