@@ -33,7 +33,7 @@ def hamming_links(fingerprints: DataFrame, budget: int, capacity: int = SUBTREE_
     if budget < 0 or capacity < 1:
         raise ValueError("The distance must not be negative, and a subtree must hold a fingerprint")
 
-    spark, root = fingerprints.sparkSession, F.lit(0).cast("bigint")
+    spark, root = fingerprints.sparkSession, F.col("id")
     crowded = spark.range(1).select(root.alias("left"), root.alias("right"), F.lit(0).alias("errors"))
     subtree_pairs = []
     for depth in range(LEVELS_PER_JOIN, BITS + 1, LEVELS_PER_JOIN):
