@@ -21,8 +21,8 @@ WORD_BYTES = byte_set((string.ascii_letters + string.digits).encode() + bytes(ra
 STEM_BYTES = 4
 # A hash gets an embedding if this many training texts hold it. The others share row 0, which stays zero.
 LEAST_TEXTS = 2
-# Before training, a hash is assumed to have been seen in this many texts of the usual mix of labels.
-PRIOR_TEXTS = 10
+# A telling word gives label 1 to this share of the texts that would not have it anyway.
+TELLING = 0.9
 SKETCH_SIZE = 8
 
 
@@ -32,10 +32,10 @@ class NetworkSettings:
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 4
     epochs: int = 2
-    least_steps: int = 200
+    least_steps: int = 400
     batch_size: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.1
+    embedding_rate: float = 3.0
     word_dropout: float = 0.1
     seed: int = 0
 
@@ -184,7 +184,7 @@ def _distinct_examples(texts: pa.Array, labels: np.ndarray) -> tuple[list[np.nda
 def _initial_network(
     examples: Sequence[np.ndarray], labels: np.ndarray, settings: NetworkSettings, random: np.random.Generator
 ) -> TextCnn:
-    """A network whose first dimension starts as each hash's log odds of label 1 (Wang and Manning, ACL 2012).
+    """A network whose first dimension starts as the squashed log odds that a hash is a telling one and no fluke.
 
     Max pooling passes gradients only to the positions that win. From a purely random start, those would rarely be
     the few telling words of a long text.
@@ -199,7 +199,8 @@ def _initial_network(
         return scale * random.standard_normal(shape, np.float32)
 
     embeddings = noise(0.01, len(hashes) + 1, settings.dimensions)
-    embeddings[1:, 0] = np.log(marked / share + PRIOR_TEXTS) - np.log((texts - marked) / (1 - share) + PRIOR_TEXTS)
+    evidence = marked * np.log1p(TELLING * (1 - share) / share) + (texts - marked) * np.log1p(-TELLING)
+    embeddings[1:, 0] = 1 + np.tanh((evidence - np.log1p(len(hashes))) / 4)
     embeddings[0] = 0
     kernels = [noise(0.1, width, settings.filters, settings.dimensions) for width in settings.widths]
     for kernel in kernels:
