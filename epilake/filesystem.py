@@ -32,6 +32,17 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(hadoop_path).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file or folder last changed, in seconds since 1970."""
+    filesystem, hadoop_path = resolve(spark, path)
+    return filesystem.getFileStatus(hadoop_path).getModificationTime() / 1000
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    filesystem, hadoop_path = resolve(spark, folder)
+    filesystem.mkdirs(hadoop_path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the visible entries of a bookkeeping folder; empty if the folder is missing."""
     filesystem, hadoop_path = resolve(spark, folder)

@@ -4,6 +4,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -14,23 +15,42 @@ from epilake.settings import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Every stage folder that this process has made, oldest first. Nothing else is ever removed.
-_own_stages: list[str] = []
+# Every folder that this process has named for itself. Nothing else is ever removed.
+_own_folders: set[str] = set()
+_temporary_stages: ContextVar[list[str] | None] = ContextVar("temporary_stages", default=None)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def own_folder(parent: str, label: str) -> str:
+    """The path of a new folder in `parent`. This process may later remove it, since nobody else can have made it."""
+    folder = f"{parent}/{label}-{uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if it came from `own_folder` in this process, and say whether it did."""
+    if folder not in _own_folders:
+        return False
+    storage, path = filesystem.resolve(spark, folder)
+    storage.delete(path, True)
+    _own_folders.discard(folder)
+    return True
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, not yet created folder that every executor can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/epilake/{label}-{uuid4().hex}"
+    return own_folder(f"{_shared_root(spark).rstrip('/')}/epilake", label)
 
 
 def stage_folder(spark: SparkSession) -> str:
     """A scratch folder for an intermediate result, which `temporary_stages` may remove."""
     folder = scratch_folder(spark, "stage")
-    _own_stages.append(folder)
+    if (stages := _temporary_stages.get()) is not None:
+        stages.append(folder)
     return folder
 
 
@@ -44,17 +64,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the stages that this process made meanwhile.
+    """On leaving the block, remove the stages that were made in it. Those of other threads' jobs stay.
 
     A job's result may still read from its stages, so it has to be stored or shown inside the block.
     """
-    earlier = len(_own_stages)
+    stages: list[str] = []
+    outer = _temporary_stages.set(stages)
     try:
         yield
     finally:
-        while len(_own_stages) > earlier:
-            storage, own_stage = filesystem.resolve(spark, _own_stages.pop())
-            storage.delete(own_stage, True)
+        _temporary_stages.reset(outer)
+        for folder in stages:
+            remove_if_own(spark, folder)
 
 
 def _shared_root(spark: SparkSession) -> str:
