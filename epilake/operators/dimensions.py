@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.weeks import spell_week, week_labels
-from epilake.operators.joins import join_lookup
+from epilake.operators.joins import join_lookup, sized_for_broadcast
 
 COUNTRY_CODES = ["country_code_2_digit", "country_code_3_digit"]
 
@@ -27,7 +27,8 @@ def country_dimension(lookup: DataFrame) -> DataFrame:
 
 def with_country(rows: DataFrame, lookup: DataFrame, *columns: str, how: str = "left") -> DataFrame:
     """Add the lookup's `columns` by exact country name. Unknown names get nulls, or go if `how` is inner."""
-    return join_lookup(rows, country_dimension(lookup).select("country", *columns), ["country"], how)
+    countries = country_dimension(lookup).select("country", *columns)
+    return join_lookup(rows, sized_for_broadcast(countries, reduced_from=lookup), ["country"], how)
 
 
 def with_population(rows: DataFrame, lookup: DataFrame, *columns: str, how: str = "left") -> DataFrame:
@@ -39,7 +40,7 @@ def with_population(rows: DataFrame, lookup: DataFrame, *columns: str, how: str
 def of_country_code(rows: DataFrame, lookup: DataFrame, code: str) -> DataFrame:
     """Keep the rows of the countries that have this two-letter code."""
     named = country_dimension(lookup).where(F.col("country_code_2_digit") == code).select("country")
-    return join_lookup(rows, named, ["country"], "left_semi")
+    return join_lookup(rows, sized_for_broadcast(named, reduced_from=lookup), ["country"], "left_semi")
 
 
 def with_week_bounds(
@@ -54,7 +55,7 @@ def with_week_bounds(
     The calendar's weeks are listed under each of their spellings, so no report's label needs to be parsed.
     """
     spelled = calendar.withColumn("_week", F.explode(_spellings(match)))
-    weeks = spelled.groupBy("_week").agg(*date_bounds(f"{prefix}week_"))
+    weeks = sized_for_broadcast(spelled.groupBy("_week").agg(*date_bounds(f"{prefix}week_")), reduced_from=spelled)
     return join_lookup(rows.withColumn("_week", label), weeks, ["_week"]).drop("_week")
 
 

@@ -81,16 +81,20 @@ def join_periods(rows: DataFrame, periods: DataFrame, on: Sequence[str], day: Co
     ).drop("_bin", "first_day", "last_day")
 
 
-def sized_for_broadcast(table: DataFrame, *, is_stored: bool = False) -> SizedLookup:
+def sized_for_broadcast(
+    table: DataFrame, *, is_stored: bool = False, reduced_from: DataFrame | None = None
+) -> SizedLookup:
     """The table and whether its unpacked rows are few enough to broadcast.
 
-    Measuring reads the table, so it is stored first and computed only once, unless it `is_stored` already.
+    Measuring reads the table, so it is stored first and computed only once, unless it `is_stored` already. A table
+    that is `reduced_from` plain file rows cannot be larger than they are, and those are measured in its place.
     """
     limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if limit <= 0:
         return SizedLookup(table, False)
-    stored = table if is_stored else materialize(table)
-    return SizedLookup(stored, _measured_bytes(stored) <= UNPACKED_ALLOWANCE * limit)
+    if reduced_from is None:
+        table = reduced_from = table if is_stored else materialize(table)
+    return SizedLookup(table, _measured_bytes(reduced_from) <= UNPACKED_ALLOWANCE * limit)
 
 
 def _measured_bytes(table: DataFrame) -> int:
