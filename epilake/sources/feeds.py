@@ -2,32 +2,44 @@
 
 A feed is `<name>.parquet` if that exists, else `<name>.csv`; either may be one file or a folder of files. The
 raw zone is such a folder, so every job runs on it just as on a Parquet snapshot.
+
+How CSV is cut into records is declared, never guessed. By default a record is a line: every line that is not blank
+becomes exactly one row, a broken line spoils no other, and a file of any size is read in parallel. Cells may hold
+line breaks only where `spark.epilake.multiline` says so, and in the folders that the library writes itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake import filesystem
-from epilake.functions.delimited import is_well_quoted
+from epilake.operators.joins import join_lookup
 from epilake.schemas import POPULATION_BY_AGE, Feed
 from epilake.settings import setting
-from epilake.sources.folders import list_files
 
 # The dialect of all delimited text in the lake: double quotes, backslash escapes, white space kept.
 DIALECT = {"quote": '"', "escape": "\\", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+LANDED_FOLDER = "landed"
 POPULATION_FOLDER = "population"
+POPULATION_FILE = f"{POPULATION_BY_AGE.name}.tsv"
+# Marks a folder of the library's own CSV files, which are well quoted, small, and may hold line breaks.
+OWN_CSV_MARKER = "_multiline.json"
 DEFAULT_FILES_PER_BATCH = "1000"
-DEFAULT_HUGE_FILE_BYTES = str(256 << 20)
+
+
+class BrokenDeliveryError(ValueError):
+    """A delivered file cannot be cut into records without losing some."""
 
 
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The feed under its declared schema, which spares Spark a pass to discover one."""
     path = locate_feed(spark, folder, feed)
-    options = _reader_options(spark, path, feed)
-    if "multiLine" in options and setting(spark, "multiline") is None and _can_gain_by_splitting(spark, path):
-        options["multiLine"] = "false"
-    return spark.read.load(path, schema=feed.ddl, **options)
+    rows = read_feed_at(spark, path, feed)
+    return _from_newest_uploads(rows) if path == f"{folder}/{POPULATION_FOLDER}" else rows
+
+
+def read_feed_at(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    return spark.read.load(path, schema=feed.ddl, **_reader_options(spark, path, feed))
 
 
 def read_feeds(spark: SparkSession, folder: str, *feeds: Feed) -> list[DataFrame]:
@@ -45,18 +57,27 @@ def stream_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return reader.load(pattern, schema=feed.ddl, **_reader_options(spark, path, feed))
 
 
-def read_undeclared_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+def read_undeclared_csv(
+    spark: SparkSession, path: str, infer_types: bool = False, feed: Feed | None = None
+) -> DataFrame:
     """Headed CSV under its own column names: all text, or typed at the price of an extra pass."""
-    return spark.read.options(**headed_csv_options(spark)).csv(path, inferSchema=infer_types)
+    return spark.read.options(**headed_csv_options(spark, path, feed)).csv(path, inferSchema=infer_types)
 
 
-def headed_csv_options(spark: SparkSession) -> dict[str, str]:
-    """Reader options for raw CSV. A header that contradicts the schema is an error, not shifted columns.
+def headed_csv_options(spark: SparkSession, path: str, feed: Feed | None = None) -> dict[str, str]:
+    """Reader options for the raw CSV at `path`, alike for batch jobs, streams and catalog tables.
 
-    Allowing quoted line breaks makes a file unsplittable. `read_feed` finds out by itself whether huge files
-    have any; streams and catalog tables cannot know their future files and go by `spark.epilake.multiline`.
+    A header that contradicts the schema is an error, not shifted columns. So is an unclosed quote where cells may
+    hold line breaks, because there it would swallow the lines after it.
     """
-    return {**DIALECT, "header": "true", "enforceSchema": "false", "multiLine": setting(spark, "multiline", "true")}
+    options = {**DIALECT, "header": "true", "enforceSchema": "false"}
+    if filesystem.exists(spark, f"{path}/{OWN_CSV_MARKER}"):
+        return options | {"multiLine": "true", "lineSep": "\n"}
+    declared = {name.strip() for name in setting(spark, "multiline", "").lower().split(",")}
+    if "true" in declared or (feed and feed.name in declared):
+        _check_record_ends(spark, path, len(feed.columns) if feed else 2)
+        return options | {"multiLine": "true", "unescapedQuoteHandling": "RAISE_ERROR"}
+    return options | {"multiLine": "false"}
 
 
 def locate_feed(spark: SparkSession, folder: str, feed: Feed) -> str:
@@ -67,22 +88,37 @@ def locate_feed(spark: SparkSession, folder: str, feed: Feed) -> str:
     raise FileNotFoundError(f"{folder} holds none of {', '.join(names)}")
 
 
-def _can_gain_by_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether one CSV file would hold up the whole scan, and a parallel pass finds no line that ends inside quotes."""
-    total = filesystem.total_bytes(spark, path)
-    share_of_a_core = total // spark.sparkContext.defaultParallelism
-    huge = max(int(setting(spark, "huge_file_bytes", DEFAULT_HUGE_FILE_BYTES)), share_of_a_core)
-    return (
-        total > huge
-        and not list_files(spark, path).where(F.col("byte_count") > huge).isEmpty()
-        and spark.read.text(path).where(~is_well_quoted(F.col("value"))).count() == 0
-    )
+def _check_record_ends(spark: SparkSession, path: str, columns: int) -> None:
+    """Refuse files in which a multi-line parser would run records together without telling."""
+    line = F.col("value")
+    unpaired = F.regexp_count(F.regexp_replace(line, r"(?s)\\.", ""), F.lit('"')) % 2
+    is_record = (unpaired == 0) & (F.regexp_count(line, F.lit(",")) >= columns - 1)
+    # A file's last record may lack its line end.
+    mixes_ends = F.bool_or(is_record & line.endswith("\r")) & (F.count_if(is_record & ~line.endswith("\r")) > 1)
+    fault = F.when(F.sum(unpaired) % 2 == 1, "an unclosed quote").when(mixes_ends, "both LF and CRLF line ends")
+    files = spark.read.text(path, lineSep="\n").groupBy("_metadata.file_path").agg(fault.alias("fault"))
+    if broken := files.dropna().first():
+        raise BrokenDeliveryError(f"{broken.file_path} is declared as multi-line CSV but has {broken.fault}")
+
+
+def _from_newest_uploads(rows: DataFrame) -> DataFrame:
+    """Each key's rows from the newest file that has the key. Uploads repeat each other and must not add up.
+
+    Files are named `<time of upload>_<number>.tsv`; other names are simply taken in their order.
+    """
+    name = F.col("_metadata.file_name")
+    number = F.regexp_extract(name, r"(-?\d+)\.tsv", 1).try_cast("bigint")
+    aged = rows.withColumn("_upload", F.struct(F.regexp_extract(name, "(.*)_", 1), number, name))
+    newest = aged.groupBy("packed_key").agg(F.max("_upload").alias("_upload"))
+    return join_lookup(aged, newest, newest.columns, "left_semi", nulls_match=True).drop("_upload")
 
 
 def _text_names(feed: Feed) -> list[str]:
-    if feed == POPULATION_BY_AGE:
-        return [f"{feed.name}.tsv", f"{feed.name}.tsv.gz", POPULATION_FOLDER]
-    return [f"{feed.name}.csv"]
+    if feed != POPULATION_BY_AGE:
+        return [f"{feed.name}.csv", f"{LANDED_FOLDER}/{feed.name}.csv"]
+    files = [POPULATION_FILE, f"{POPULATION_FILE}.gz"]
+    landed = [f"{LANDED_FOLDER}/{name}" for name in files]
+    return [*files, f"{POPULATION_FOLDER}/{POPULATION_FILE}", *landed, POPULATION_FOLDER]
 
 
 def _reader_options(spark: SparkSession, path: str, feed: Feed) -> dict[str, str]:
@@ -91,4 +127,4 @@ def _reader_options(spark: SparkSession, path: str, feed: Feed) -> dict[str, str
     if feed == POPULATION_BY_AGE:
         # This file's header holds padded years and a packed name, so its columns bind by position.
         return {"format": "csv", **DIALECT, "sep": "\t", "header": "true", "enforceSchema": "true"}
-    return {"format": "csv", **headed_csv_options(spark)}
+    return {"format": "csv", **headed_csv_options(spark, path, feed)}

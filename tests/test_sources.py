@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from epilake.schemas import COUNTRY_RESPONSE, POPULATION_BY_AGE
+from epilake.plans.raw_tables import cases_from_raw_table
+from epilake.schemas import CASES_DEATHS, COUNTRY_RESPONSE, POPULATION_BY_AGE
 from epilake.session import session_settings
 from epilake.sources.feeds import read_feed, read_undeclared_csv
 from epilake.sources.folders import read_numbered_lines
@@ -22,15 +23,52 @@ def test_csv_with_byte_order_mark_capitals_and_crlf_is_read(spark, tmp_path, mul
     assert_same_rows(rows, [('A, "B"', " x ", date(2020, 3, 1), None), ("C", None, None, None)])
 
 
-@pytest.mark.parametrize(("last_name", "is_split"), [("A, B", True), ("line\nbreak", False)])
-def test_a_huge_csv_file_is_read_in_parallel_unless_a_cell_spans_lines(spark, tmp_path, last_name, is_split):
-    names = [*map(str, range(300)), last_name]
-    lines = [",".join(COUNTRY_RESPONSE.columns), *(f'"{name}",Masks,,' for name in names)]
-    (tmp_path / "country_response.csv").write_text("\n".join(lines))
-    with session_settings(spark, {"spark.epilake.huge_file_bytes": "1000", "spark.sql.files.maxPartitionBytes": "500"}):
-        rows = read_feed(spark, str(tmp_path), COUNTRY_RESPONSE)
-        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) is is_split
-        assert_same_rows(rows, [(name, "Masks", None, None) for name in names])
+def deliver_responses(folder, lines: str, header_end: str = "\n") -> str:
+    """Write made-up, partly corrupted lines below the right header."""
+    (folder / "country_response.csv").write_bytes((",".join(COUNTRY_RESPONSE.columns) + header_end + lines).encode())
+    return str(folder)
+
+
+@pytest.mark.parametrize("task_bytes", ["300", "128m"])
+def test_every_line_is_one_row_however_the_file_is_split(spark, tmp_path, task_bytes):
+    good = [f'"{number}, A",Masks,,' + ("\r\n" if number % 3 else "\n") for number in range(200)]
+    data_dir = deliver_responses(tmp_path, 'B,"cut off\n' + "".join(good), header_end="\r\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        rows = read_feed(spark, data_dir, COUNTRY_RESPONSE)
+        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == (task_bytes == "300")
+        expected = [("B", "cut off"), *((f"{number}, A", "Masks") for number in range(200))]
+        assert_same_rows(rows.select("country", "response_measure"), expected)
+
+
+def test_quoted_line_breaks_survive_in_a_feed_that_is_declared_to_have_them(spark, tmp_path):
+    data_dir = deliver_responses(tmp_path, '"three\n\\"short\nlines",Masks,,\nB,Masks,,')
+    with session_settings(spark, {"spark.epilake.multiline": "testing, country_response"}):
+        rows = read_feed(spark, data_dir, COUNTRY_RESPONSE)
+    assert_same_rows(rows.select("country"), [('three\n"short\nlines',), ("B",)])
+
+
+@pytest.mark.parametrize(
+    ("lines", "header_end", "message"),
+    [
+        ('A,"cut\nB,Masks,,\n', "\n", "an unclosed quote"),
+        ('A,"cut\nB,Masks,,\nC,"cut\n', "\n", "(?i)quote|malformed"),
+        ("A,Masks,,\nB,Masks,,\n", "\r\n", "both LF and CRLF"),
+    ],
+)
+def test_a_multiline_feed_fails_rather_than_run_records_together(spark, tmp_path, lines, header_end, message):
+    with session_settings(spark, {"spark.epilake.multiline": "true"}), pytest.raises(Exception, match=message):
+        read_feed(spark, deliver_responses(tmp_path, lines, header_end), COUNTRY_RESPONSE).collect()
+
+
+def test_a_raw_table_over_one_delivered_file_is_read_in_parallel(spark, tmp_path, lake):
+    report = "A,AAA,Europe,1,deaths,1,2020-03-01,0,"
+    # The second line is cut off on purpose.
+    lines = [",".join(CASES_DEATHS.columns), f'{report}"cut', *[f'{report}"S"'] * 500]
+    (tmp_path / "cases_deaths.csv").write_text("\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        reports = cases_from_raw_table(spark, str(tmp_path), lake)
+        assert reports.select(F.spark_partition_id()).distinct().count() >= 5
+        assert_same_rows(reports.groupBy("source").sum("daily_count"), [("S", 500), ("cut", 1)])
 
 
 def test_a_drifted_header_fails_instead_of_shifting_columns(spark, tmp_path):
