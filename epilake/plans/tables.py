@@ -2,30 +2,26 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from epilake.config import Lake
-from epilake.sinks.lake import register_table, write_extract, write_table
+from epilake.sinks.lake import register_table, restore_table, write_extract, write_table
 
 
 @dataclass(frozen=True)
 class LakeTable:
-    """A table of the preprocessed zone with its extract. A `redeclared` one gets a new catalog entry on each run."""
+    """A table of the preprocessed zone with its extract."""
 
     name: str
     extract_order: tuple[str, ...]
     in_catalog: bool = True
-    redeclared: bool = False
 
     def store(self, rows: DataFrame, lake: Lake) -> DataFrame:
         """Replace the table alone, and return the stored rows.
 
         Each file is sorted by the extract's leading column, so that filters on it skip pages.
         """
-        stored = write_table(rows.sortWithinPartitions(self.extract_order[0]), lake, self.name)
-        if self.in_catalog:
-            register_table(stored, lake, self.name, replace=self.redeclared)
-        return stored
+        return self._registered(write_table(rows.sortWithinPartitions(self.extract_order[0]), lake, self.name), lake)
 
     def deliver(self, rows: DataFrame, lake: Lake) -> DataFrame:
         """Replace the table and its extract, and return the stored rows.
@@ -36,9 +32,21 @@ class LakeTable:
         write_extract(stored, lake, self.name, self.extract_order)
         return stored
 
+    def restore(self, spark: SparkSession, lake: Lake, editions_back: int = 1) -> DataFrame:
+        """Undo a refresh: bring table, catalog entry and extract back to a stored edition, and return its rows."""
+        stored = self._registered(restore_table(spark, lake, self.name, editions_back), lake)
+        write_extract(stored, lake, self.name, self.extract_order)
+        return stored
+
+    def _registered(self, stored: DataFrame, lake: Lake) -> DataFrame:
+        if self.in_catalog:
+            register_table(stored, lake, self.name)
+        return stored
+
 
-CASES_TABLE = LakeTable("cases_deaths", ("reported_date", "country"), redeclared=True)
+CASES_TABLE = LakeTable("cases_deaths", ("reported_date", "country"))
 HOSPITAL_DAILY_TABLE = LakeTable("hospital_admissions_daily", ("reported_date", "country_code_2_digit"))
 HOSPITAL_WEEKLY_TABLE = LakeTable("hospital_admissions_weekly", ("reported_week_start_date", "country_code_2_digit"))
 TESTING_TABLE = LakeTable("testing", ("reported_week_start_date", "country_code_2_digit"))
 POPULATION_TABLE = LakeTable("population_by_age", ("country",), in_catalog=False)
+LAKE_TABLES = [CASES_TABLE, HOSPITAL_DAILY_TABLE, HOSPITAL_WEEKLY_TABLE, TESTING_TABLE, POPULATION_TABLE]

@@ -11,7 +11,7 @@ from epilake.revisions.upsert import CaseReports
 from epilake.schemas import CASE_INDICATORS, CASE_UPDATES, CASES_DEATHS, REPORT_KEY, SOURCE_KEY
 from epilake.sinks.versioned import VersionedTable
 from epilake.sources.feeds import read_feeds
-from epilake.workspace import materialize
+from epilake.workspace import materialize, temporary_stages
 
 CURRENT_TABLE = "cases_deaths_current"
 WIDE_SCHEMA = (
@@ -40,27 +40,30 @@ class WideCases:
 
     def apply(self, batch: str, updates: DataFrame) -> None:
         """Merge the batch named `batch` unless it is on record. After a stop, simply apply it again."""
-        if self._beside.has_applied(batch):
-            return
+        if not self._beside.has_applied(batch):
+            with temporary_stages(updates.sparkSession):
+                self._merge(batch, updates)
+
+    def read(self) -> DataFrame:
+        return self._wide.read().select(*WIDE_KEY, *CASE_INDICATORS.values())
+
+    def _merge(self, batch: str, updates: DataFrame) -> None:
         news = self._beside.news_among(updates)
         touched = sized_for_broadcast(news.select(*SOURCE_KEY, F.col("date").alias("reported_date")), is_stored=True)
-        months = self._wide.months_touched_by(touched.rows)
-        earlier = self._wide.read(months)
+        parts = self._wide.parts_touched_by(touched.rows)
+        earlier = self._wide.read(parts)
 
         summed = _unpivot(join_lookup(earlier, touched, SOURCE_DAY, "left_semi"))
-        beside = self._beside.read(months=months).withColumn("reported_date", F.col("date"))
+        beside = self._beside.read(around=news).withColumn("reported_date", F.col("date"))
         others = join_lookup(beside.where(_is_other_indicator()), touched, SOURCE_DAY, "left_semi")
         # Copies were summed or dropped when the tables were built, so this join has no hot key.
         standing = summed.unionByName(others, allowMissingColumns=True).join(news, REPORT_KEY, "left_anti")
         changed = _pivot(standing.unionByName(news.where(~is_withdrawn()), allowMissingColumns=True))
 
-        self._wide.patch(earlier, touched, changed, months)
+        self._wide.patch(earlier, touched, changed, parts)
         # The updates are stored last: from then on they are no longer news to a restart.
         self._beside.store(news, batch)
 
-    def read(self) -> DataFrame:
-        return self._wide.read().select(*WIDE_KEY, *CASE_INDICATORS.values())
-
 
 def cases_incremental_refresh(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, cutoff: str = NEW_YEAR_2021
@@ -68,7 +71,7 @@ def cases_incremental_refresh(
     """Apply the updates received before `cutoff`, then the rest, to the stored wide table, and return it.
 
     The result equals a rebuild from the corrected reports, but only the sources and days that a batch names are
-    worked out again, and only their months are rewritten. A batch that is on record is skipped.
+    worked out again, and only the parts that hold them are rewritten. A batch that is on record is skipped.
     """
     cases, updates = read_feeds(spark, data_dir, CASES_DEATHS, CASE_UPDATES)
     wide = WideCases((lake or Lake.from_session(spark)).table_path(CURRENT_TABLE), cases)

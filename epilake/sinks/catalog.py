@@ -1,5 +1,6 @@
 """External catalog tables over lake folders. Dropping such a table never touches its files."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -28,15 +29,26 @@ def declare_table(
     *,
     replace: bool = False,
 ) -> None:
-    """Declare `table` over `path`. An existing table only learns of new files, unless `replace` is set."""
+    """Declare `table` over `path`.
+
+    An existing table with the same format and columns is pointed there in one step, so its readers never miss it.
+    It is dropped and declared again only if those have changed or `replace` is set.
+    """
+    location = filesystem.qualified(spark, path)
     if spark.catalog.tableExists(table):
-        if not replace:
-            spark.catalog.refreshTable(table)
-            return
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        described = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": table}).first()[0])
+        if described["type"] != "EXTERNAL":
             raise ValueError(f"{table} is not an external table; dropping it would delete its data")
+        if not replace and described["provider"] == file_format and _has_columns(spark, table, schema):
+            spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_sql_text(location)}", {"name": table})
+            return
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table})
-    spark.catalog.createTable(table, filesystem.qualified(spark, path), file_format, schema, **(options or {}))
+    spark.catalog.createTable(table, location, file_format, schema, **(options or {}))
+
+
+def _has_columns(spark: SparkSession, table: str, schema: StructType) -> bool:
+    declared = spark.sql("DESCRIBE IDENTIFIER(:name)", {"name": table}).collect()
+    return [row[:2] for row in declared] == [(field.name, field.dataType.simpleString()) for field in schema]
 
 
 def _sql_text(value: str) -> str:

@@ -1,9 +1,6 @@
 """Full-refresh outputs in the three zones: raw CSV, lake tables and headerless extracts."""
 
-import posixpath
 from collections.abc import Sequence
-from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +10,7 @@ from epilake import filesystem
 from epilake.config import Lake
 from epilake.settings import is_enabled
 from epilake.sinks.catalog import create_database, declare_table
+from epilake.sinks.history import History
 from epilake.sources.feeds import DIALECT
 
 # CSV with quoted line breaks is read one file to a task, so files are kept to a task's worth of rows.
@@ -21,61 +19,59 @@ CSV_ROWS_PER_FILE = 1_000_000
 # Formats without a transaction log. Spark overwrites them by deleting first, and marks a finished write by a file.
 _PLAIN_FORMATS = ("parquet", "orc")
 
-# Folders beside such tables, for the editions being written and the editions that were replaced.
-_DRAFTS = "_drafts"
-_EARLIER = "_earlier"
-
 
 def write_table(rows: DataFrame, lake: Lake, name: str, partition_by: str | None = None) -> DataFrame:
     """Replace a table of the preprocessed zone and return its stored rows.
 
-    An existing table stays readable until its successor is complete, and is then kept as an earlier edition.
-    Where renaming a folder means copying it, set `spark.epilake.overwrite_in_place` to true instead.
+    The rows become a new edition in the table's `History`, so it is whole and readable at every moment. Formats
+    with a log of their own are overwritten in place, and so is any table if `spark.epilake.overwrite_in_place` is set.
     """
-    spark, path = rows.sparkSession, lake.table_path(name)
-    is_plain = lake.table_format in _PLAIN_FORMATS
-    save = partial(rows.write.save, format=lake.table_format, partitionBy=partition_by)
-    if is_plain and not is_enabled(spark, "overwrite_in_place") and filesystem.exists(spark, path):
-        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-        draft = f"{_beside(path, _DRAFTS)}/{stamp}"
-        save(draft)
-        filesystem.rename(spark, path, f"{_beside(path, _EARLIER)}/{stamp}")
-        filesystem.rename(spark, draft, path)
-        spark.catalog.refreshByPath(path)
+    spark, is_plain = rows.sparkSession, lake.table_format in _PLAIN_FORMATS
+    if is_plain and not is_enabled(spark, "overwrite_in_place"):
+        History(spark, lake.table_path(name)).commit([draft_edition(rows, lake, name, partition_by)])
     else:
-        save(path, mode="overwrite")
-    return spark.read.load(path, format=lake.table_format, schema=rows.schema if is_plain else None)
+        rows.write.save(lake.table_path(name), lake.table_format, "overwrite", partition_by)
+    return spark.read.load(edition_path(spark, lake, name), lake.table_format, rows.schema if is_plain else None)
 
 
-def read_table(spark: SparkSession, lake: Lake, name: str, editions_back: int = 0) -> DataFrame:
-    """A table of the preprocessed zone, or an earlier edition of it. What a stopped write left is refused."""
-    path = lake.table_path(name)
-    if editions_back:
-        earlier = earlier_editions(spark, path)
-        if editions_back > len(earlier):
-            raise FileNotFoundError(f"{path} has only {len(earlier)} earlier editions")
-        path = earlier[-editions_back]
-    if lake.table_format in _PLAIN_FORMATS and not filesystem.exists(spark, f"{path}/_SUCCESS"):
-        raise FileNotFoundError(f"{path} holds no completely written table")
-    return spark.read.load(path, format=lake.table_format)
+def draft_edition(rows: DataFrame, lake: Lake, name: str, partition_by: str | None = None) -> str:
+    """Write the rows as an edition that is not in force yet, and return its name."""
+    history = History(rows.sparkSession, lake.table_path(name))
+    edition = history.new_change()
+    rows.write.save(history.path(edition), lake.table_format, partitionBy=partition_by)
+    return edition
 
 
-def earlier_editions(spark: SparkSession, path: str) -> list[str]:
-    """The folders of the replaced editions of the table at `path`, oldest first."""
-    return _stamped_folders(spark, _beside(path, _EARLIER))
+def restore_table(spark: SparkSession, lake: Lake, name: str, editions_back: int = 1) -> DataFrame:
+    """Put an earlier edition in force again and return its rows. Nothing is copied, and this too can be undone."""
+    rows, history = read_table(spark, lake, name, editions_back), History(spark, lake.table_path(name))
+    history.commit(history.record(editions_back)["changes"])
+    return rows
 
 
-def unfinished_drafts(spark: SparkSession, path: str) -> list[str]:
-    """The folders of writes to the table at `path` that were stopped or are still running."""
-    return _stamped_folders(spark, _beside(path, _DRAFTS))
+def read_table(spark: SparkSession, lake: Lake, name: str, editions_back: int = 0) -> DataFrame:
+    """A table of the preprocessed zone, or an earlier edition of it."""
+    return spark.read.load(edition_path(spark, lake, name, editions_back), lake.table_format)
 
 
-def register_table(stored: DataFrame, lake: Lake, name: str, *, replace: bool = False) -> None:
-    """Make a written lake table available by name in the preprocessed database."""
+def edition_path(spark: SparkSession, lake: Lake, name: str, editions_back: int = 0) -> str:
+    """The folder with the files of the table's current or an earlier edition. What a stopped write left is refused."""
+    history = History(spark, path := lake.table_path(name))
+    if record := history.record(editions_back):
+        path = history.path(record["changes"][0])
+    elif editions_back:
+        raise FileNotFoundError(f"{path} has only {history.record().get('version', 1) - 1} earlier editions")
+    if lake.table_format in _PLAIN_FORMATS and not filesystem.exists(spark, f"{path}/_SUCCESS"):
+        raise FileNotFoundError(f"{path} holds no completely written table")
+    return path
+
+
+def register_table(stored: DataFrame, lake: Lake, name: str) -> None:
+    """Make the current edition of a lake table available by name in the preprocessed database."""
     spark = stored.sparkSession
     create_database(spark, lake.preprocessed_database, lake.preprocessed)
     table = f"{lake.preprocessed_database}.{name}"
-    declare_table(spark, table, lake.table_path(name), lake.table_format, stored.schema, replace=replace)
+    declare_table(spark, table, edition_path(spark, lake, name), lake.table_format, stored.schema)
 
 
 def write_extract(stored: DataFrame, lake: Lake, name: str, order: Sequence[str] = ()) -> None:
@@ -103,12 +99,3 @@ def write_csv(rows: DataFrame, path: str, *, header: bool) -> None:
 
 def _extracts_have_headers(spark: SparkSession) -> bool:
     return is_enabled(spark, "extract_header")
-
-
-def _beside(path: str, folder: str) -> str:
-    parent, name = posixpath.split(path.rstrip("/"))
-    return posixpath.join(parent, folder, name)
-
-
-def _stamped_folders(spark: SparkSession, folder: str) -> list[str]:
-    return [f"{folder}/{stamp}" for stamp in filesystem.child_names(spark, folder)]

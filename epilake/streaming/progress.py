@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from epilake.session import session_settings
 from epilake.sinks.versioned import VersionedTable
+from epilake.workspace import temporary_stages
 
 # State that grows with the input is kept off the heap, and only its changes are checkpointed.
 GROWING_STATE = {
@@ -35,8 +36,14 @@ def catch_up(
     """Hand every new or changed row to `write_batch`, and return when the available input is used up.
 
     After a stop the unfinished batch comes again under the same number, so `write_batch` must be repeatable.
+    The intermediate results of a batch are removed when it ends.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(availableNow=True)
+
+    def write_and_tidy(rows: DataFrame, batch: int) -> None:
+        with temporary_stages(stream.sparkSession):
+            write_batch(rows, batch)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy).trigger(availableNow=True)
     with _STARTING, session_settings(stream.sparkSession, settings or {}):
         query = writer.start(checkpointLocation=f"{folder}/_progress")
     query.awaitTermination()

@@ -5,6 +5,7 @@ import logging
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,11 +19,11 @@ from epilake.plans.cases import cases_deaths_refresh
 from epilake.plans.full_refresh import REFRESHES
 from epilake.plans.hospital import hospital_split_refresh
 from epilake.plans.raw_tables import RAW_TABLES, cases_from_raw_table, raw_csv_path, register_raw_tables
-from epilake.plans.tables import HOSPITAL_DAILY_TABLE, HOSPITAL_WEEKLY_TABLE
+from epilake.plans.tables import HOSPITAL_DAILY_TABLE, HOSPITAL_WEEKLY_TABLE, LakeTable
 from epilake.plans.testing import testing_refresh
 from epilake.session import session_settings
 from epilake.sinks.catalog import create_database, list_databases
-from epilake.sinks.lake import read_extract, read_table, write_extract, write_table
+from epilake.sinks.lake import draft_edition, edition_path, read_extract, read_table, write_extract, write_table
 from epilake.sources.feeds import read_feed
 from tests.support import (
     SMALL_PARTITIONS,
@@ -44,7 +45,7 @@ def test_a_rerun_replaces_table_extract_and_leftovers(spark, awkward_dir, small_
     refresh(spark, awkward_dir, lake)
     if table.in_catalog:
         assert spark.table(name).count() > 0
-    for folder in (lake.table_path(table.name), lake.extract_path(table.name)):
+    for folder in (edition_path(spark, lake, table.name), lake.extract_path(table.name)):
         Path(folder, "part-99999").write_text("left by a stopped run\n")
 
     with session_settings(spark, SMALL_PARTITIONS):
@@ -75,7 +76,36 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, lake, capsys):
     assert read_table(spark, lake, "numbers").count() == 3
     assert main(["superseded", lake.table_path("numbers")]) == 0
     (draft,) = capsys.readouterr().out.split()
-    assert Path(draft).parent == Path(lake.preprocessed, "_drafts/numbers")
+    assert Path(draft).parent == Path(lake.preprocessed, "numbers/data")
+    assert draft != edition_path(spark, lake, "numbers")
+
+
+@pytest.mark.parametrize("last_step", ["epilake.filesystem.rename", "epilake.plans.tables.register_table"])
+def test_readers_see_one_whole_edition_through_stops_overwrites_and_restores(spark, lake, monkeypatch, last_step):
+    table, name = LakeTable("numbers", ("id",)), f"{lake.preprocessed_database}.numbers"
+    table.deliver(spark.range(3), lake)
+    held = spark.table(name)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(last_step, Mock(side_effect=InterruptedError))
+        table.deliver(spark.range(4), lake)
+    assert spark.table(name).count() == 3
+    before = read_table(spark, lake, "numbers").count()
+    assert before in (3, 4)
+
+    table.deliver(spark.range(5), lake)
+    assert (held.count(), spark.table(name).count()) == (3, 5)
+    table.restore(spark, lake)
+    assert spark.table(name).count() == read_extract(spark, lake, "numbers", "id bigint").count() == before
+
+
+def test_the_retention_removes_only_what_this_run_wrote_and_no_longer_uses(spark, lake):
+    of_an_earlier_run = Path(lake.table_path("numbers"), "data/earlier")
+    of_an_earlier_run.mkdir(parents=True)
+    with session_settings(spark, {"spark.epilake.retention_hours": "0"}):
+        draft_edition(spark.range(9), lake, "numbers")
+        counts = [write_table(spark.range(size), lake, "numbers").count() for size in (3, 2)]
+    assert counts == [3, 2]
+    assert set(of_an_earlier_run.parent.iterdir()) == {of_an_earlier_run, Path(edition_path(spark, lake, "numbers"))}
 
 
 def test_a_table_may_be_rebuilt_from_itself_and_its_earlier_editions_stay_readable(spark, lake, capsys):
@@ -146,7 +176,7 @@ def test_the_split_refresh_writes_both_hospital_tables(spark, awkward_dir, lake)
 
 def test_each_file_of_a_lake_table_is_in_order_of_date(spark, small_dir, lake):
     cases_deaths_refresh(spark, small_dir, lake)
-    files = Path(lake.table_path("cases_deaths")).glob("*.parquet")
+    files = Path(edition_path(spark, lake, "cases_deaths")).glob("*.parquet")
     dates = [pq.read_table(file)["reported_date"].drop_null().to_pylist() for file in files]
     assert dates and all(days == sorted(days) for days in dates)
 

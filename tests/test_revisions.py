@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -8,9 +9,11 @@ from epilake.jobs import expected_sql
 from epilake.revisions.incremental import WideCases, cases_incremental_refresh
 from epilake.revisions.upsert import REJECTS_TABLE, CaseReports, cases_upsert
 from epilake.schemas import CASE_UPDATES, CASES_DEATHS, REPORT_KEY
+from epilake.session import session_settings
 from epilake.sinks.lake import read_table
 from epilake.sinks.versioned import VersionedTable
 from epilake.sources.feeds import read_feed
+from epilake.workspace import scratch_folder
 from tests.support import assert_matches_sql, assert_same_rows, feed_frame, feed_rows, run_sql, visible_files
 
 MARCH, APRIL = date(2021, 3, 1), date(2021, 4, 1)
@@ -118,22 +121,50 @@ def test_replaying_recorded_batches_writes_nothing(spark, small_dir, lake):
     assert visible_files(lake.preprocessed) == files
 
 
-def test_rows_outside_the_replaced_months_are_refused(spark, cases, tmp_path):
+def test_rows_outside_the_replaced_parts_are_refused(spark, cases, tmp_path):
     table = VersionedTable(spark, str(tmp_path), CASES_DEATHS.ddl, "date")
     table.replace(cases)
     with pytest.raises(ValueError, match="202104"):
-        table.replace(cases, months=["202103"])
+        table.replace(cases, table.parts_touched_by(cases.where(cases.date == MARCH)))
     assert table.read().count() == 3
 
 
-def test_superseded_months_are_listed_but_left_in_place(spark, cases, tmp_path, capsys):
+def test_superseded_changes_are_listed_and_kept_for_their_retention(spark, cases, tmp_path, capsys):
     table = VersionedTable(spark, str(tmp_path), CASES_DEATHS.ddl, "date")
     table.replace(cases)
-    (first_march,) = tmp_path.glob("data/*/_month=202103")
-    table.replace(cases.where(cases.date == MARCH).distinct(), months=["202103"])
-    assert main(["superseded", str(tmp_path)]) == 0
-    assert capsys.readouterr().out.split() == [str(first_march)]
-    assert first_march.is_dir()
+    (first,) = tmp_path.glob("data/*")
+    table.replace(cases.distinct())
+    assert main(["superseded", str(tmp_path)]) == main(["superseded", str(tmp_path), "--hours", "1"]) == 0
+    assert capsys.readouterr().out.split() == [str(first)]
+    assert first.is_dir()
+
+
+def test_one_update_rewrites_only_its_day_and_bucket_and_leaves_no_stages(spark, tmp_path):
+    month = [REPORT | {"date": MARCH.replace(day=day), "source": name} for day in range(1, 32) for name in "STUVWXYZ"]
+    reports = CaseReports(str(tmp_path), feed_frame(spark, CASES_DEATHS, month))
+    reports.merge(update(spark, 1, daily_count=4))
+    working_storage = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
+    files, stages = visible_files(tmp_path / "data"), set(working_storage.iterdir())
+
+    reports.merge(update(spark, 2, daily_count=5))
+    assert files.items() < visible_files(tmp_path / "data").items()
+    assert set(working_storage.iterdir()) == stages
+    rewritten = spark.read.parquet(str(max(tmp_path.glob("data/*")))).collect()
+    assert {row.date for row in rewritten} == {MARCH} and len(rewritten) < 8
+    assert_same_rows(reports.read().groupBy("daily_count").count(), [(5, 1), (None, len(month) - 1)])
+
+
+def test_a_folder_that_is_mostly_replaced_is_folded_into_the_next_change(spark, tmp_path):
+    days = feed_frame(spark, CASES_DEATHS, [REPORT | {"date": MARCH.replace(day=day)} for day in range(1, 6)])
+    table = VersionedTable(spark, str(tmp_path), CASES_DEATHS.ddl, "date")
+    table.replace(days)
+    (first,) = tmp_path.glob("data/*")
+    for changed in (days.where(days.date > MARCH), days.where(days.date == MARCH.replace(day=5))):
+        parts = table.parts_touched_by(changed)
+        with session_settings(spark, {"spark.epilake.retention_hours": "0"}):
+            table.replace(table.read(parts), parts)
+    assert not first.exists()
+    assert_same_rows(table.read(), days.collect())
 
 
 def test_a_record_is_never_replaced(spark, tmp_path):
