@@ -1,34 +1,44 @@
 """Uploaded gzip population files: unpacking them into the raw zone, backing them up and reading them."""
 
 import hashlib
+import logging
+import posixpath
+import shutil
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epilake import filesystem
 from epilake.config import Lake
 from epilake.functions.delimited import cell_at, tab_cells
 from epilake.functions.evaluation import computed_once
 from epilake.functions.population import age_group, percentage, place_code
 from epilake.operators.joins import join_lookup
+from epilake.plans.population import country_age_shares
+from epilake.plans.tables import POPULATION_TABLE
 from epilake.schemas import AGE_GROUPS, POPULATION_ARCHIVES, POPULATION_BY_AGE
 from epilake.sinks.files import TaskFolder, write_file_per_row
 from epilake.sinks.lake import write_table
-from epilake.sources.archives import DamagedArchiveError, archive_lines, unpacked_blocks
-from epilake.sources.feeds import POPULATION_FOLDER, read_feed
+from epilake.sources.archives import DamagedArchiveError, archive_lines, unpacked_blocks, unpacked_stream
+from epilake.sources.feeds import POPULATION_FILE, POPULATION_FOLDER, read_feed, read_feed_at
+
+log = logging.getLogger(__name__)
 
 # Backups lie in this folder under this prefix, dated in India Standard Time.
 BACKUP_FOLDER = "bkp"
 BACKUP_PREFIX = "population_by_age.tsv.gz_"
 BACKUP_UTC_OFFSET = timedelta(hours=5, minutes=30)
 
+DAMAGED_FOLDER = "set_aside"
 UPLOADED_SHARES_TABLE = "population_by_age_from_uploads"
 
 
 def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Unpack each intact archive to `<folder>/<archive_id>.tsv`. Of a damaged one nothing lands."""
+    """Unpack each intact archive to `<folder>/<time of upload>_<archive_id>.tsv`. Of a damaged one nothing lands."""
+    name = F.format_string("%s_%d.tsv", F.date_format("uploaded_at", "yyyyMMdd'T'HHmmss.SSSSSS"), "archive_id")
     receipt = "archive_id bigint, status string, byte_count bigint, line_count bigint, sha256 string"
-    return write_file_per_row(archives.select("archive_id", "content"), folder, _unpack, receipt)
+    return write_file_per_row(archives.select("archive_id", name.alias("name"), "content"), folder, _unpack, receipt)
 
 
 def back_up_archives(archives: DataFrame, folder: str) -> DataFrame:
@@ -47,6 +57,22 @@ def back_up_archives(archives: DataFrame, folder: str) -> DataFrame:
     return write_file_per_row(uploads, folder, _back_up, receipt)
 
 
+def take_population_upload(spark: SparkSession, upload: str, lookup: DataFrame, lake: Lake) -> bool:
+    """Let the gzip file `upload` replace the landed population file whole, and refresh the country table from that.
+
+    A damaged upload is copied to the raw zone's `set_aside` folder and changes nothing else. Returns whether the
+    upload was intact. Taking the same one again, also after a stop, gives the same table.
+    """
+    source_folder, name = posixpath.split(filesystem.qualified(spark, upload))
+    place = spark.range(1, numPartitions=1).select(F.lit(source_folder).alias("folder"), F.lit(name).alias("name"))
+    if not write_file_per_row(place, lake.raw, _replace_landed_file, "is_intact boolean").first().is_intact:
+        log.warning("%s is damaged and was set aside", upload)
+        return False
+    landed = read_feed_at(spark, f"{lake.raw}/{POPULATION_FOLDER}/{POPULATION_FILE}", POPULATION_BY_AGE)
+    POPULATION_TABLE.deliver(country_age_shares(landed, lookup), lake)
+    return True
+
+
 def archive_rows(archives: DataFrame) -> DataFrame:
     """The data lines of all intact archives, their tab-separated cells bound by position and left as text."""
     lines = archive_lines(archives).where(~F.col("is_first") & (F.col("line") != ""))
@@ -76,7 +102,8 @@ def land_population_archives(spark: SparkSession, data_dir: str, lake: Lake | No
     """Unpack the uploads into the raw zone's population folder, and return each one's status, size and digest.
 
     One row per upload. It is `landed` only if the whole gzip stream checks out; otherwise it is `damaged` and
-    leaves no file, so the population refresh never sees half an upload.
+    leaves no file, so the population refresh never sees half an upload. Of the files in that folder, the refresh
+    takes each key from the newest upload that has it.
     """
     lake = lake or Lake.from_session(spark)
     return unpack_archives(read_feed(spark, data_dir, POPULATION_ARCHIVES), f"{lake.raw}/{POPULATION_FOLDER}")
@@ -112,10 +139,10 @@ def population_uploads_to_lake(spark: SparkSession, data_dir: str, lake: Lake |
     return write_table(shares, lake or Lake.from_session(spark), UPLOADED_SHARES_TABLE)
 
 
-def _unpack(folder: TaskFolder, archive_id: int, content: bytes | None) -> tuple:
+def _unpack(folder: TaskFolder, archive_id: int, name: str, content: bytes | None) -> tuple:
     digest, line_count = hashlib.sha256(), 0
     try:
-        with folder.create(f"{archive_id}.tsv") as file:
+        with folder.create(name) as file:
             for block in unpacked_blocks(content):
                 file.write(block)
                 digest.update(block)
@@ -126,6 +153,19 @@ def _unpack(folder: TaskFolder, archive_id: int, content: bytes | None) -> tuple
     return archive_id, "landed", byte_count, line_count, digest.hexdigest()
 
 
+def _replace_landed_file(raw: TaskFolder, source_folder: str, name: str) -> tuple[bool]:
+    with TaskFolder(source_folder).open(name) as packed:
+        try:
+            with raw.create(f"{POPULATION_FOLDER}/{POPULATION_FILE}") as file:
+                file.writelines(unpacked_stream(packed))
+        except DamagedArchiveError:
+            packed.seek(0)
+            with raw.create(f"{DAMAGED_FOLDER}/{name}") as file:
+                shutil.copyfileobj(packed, file)
+            return (False,)
+    return (True,)
+
+
 def _back_up(folder: TaskFolder, archive_id: int, backup_date: date, backup_name: str, content: bytes) -> tuple:
     name = f"{backup_name}/{archive_id}.tsv.gz"
     with folder.create(name) as file:

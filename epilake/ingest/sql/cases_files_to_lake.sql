@@ -4,7 +4,7 @@ WITH files AS (
     FROM file_lines GROUP BY relative_url
 ),
 listed AS (
-    SELECT *, coalesce(relative_url IS NOT NULL AND length(file_name) <= 255
+    SELECT *, coalesce(relative_url IS NOT NULL
                        AND regexp_full_match(file_name, '[A-Za-z0-9][A-Za-z0-9._-]*'), false) AS is_valid
     FROM (SELECT DISTINCT relative_url, file_name FROM file_manifest) LEFT JOIN files USING (relative_url)
 ),

@@ -5,7 +5,7 @@ WITH files AS (
 usable AS (
     SELECT relative_url, count(*) OVER (PARTITION BY file_name) AS claims
     FROM (SELECT DISTINCT * FROM file_manifest) JOIN files USING (relative_url)
-    WHERE length(file_name) <= 255 AND regexp_full_match(file_name, '[A-Za-z0-9][A-Za-z0-9._-]*')
+    WHERE regexp_full_match(file_name, '[A-Za-z0-9][A-Za-z0-9._-]*')
 )
 SELECT relative_url,
        CASE WHEN relative_url IN (SELECT relative_url FROM usable) THEN 'conflict'

@@ -5,17 +5,21 @@ import zlib
 from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
 import pytest
 
+from epilake.cli import main
 from epilake.ingest.archives import (
     backup_population_archives,
     land_population_archives,
     population_uploads_to_lake,
     read_population_archives,
 )
-from epilake.schemas import AGE_GROUPS, POPULATION_ARCHIVES
+from epilake.plans.population import population_by_age_refresh
+from epilake.schemas import AGE_GROUPS, COUNTRY_LOOKUP, POPULATION_ARCHIVES
 from epilake.session import session_settings
+from epilake.sinks.lake import read_table
 from tests.support import assert_same_rows, feed_rows, visible_files, write_feed
 
 
@@ -45,7 +49,40 @@ def test_intact_archives_land_unchanged_and_damaged_ones_not_at_all(spark, data_
     ]
     for _ in range(2):
         assert_same_rows(land_population_archives(spark, data_dir, lake), expected)
-        assert visible_files(lake.raw) == {f"population/{n}.tsv": text for n, text in texts.items() if text is not None}
+        landed = {re.sub(r"\d{8}T[\d.]+_", "", name): text for name, text in visible_files(lake.raw).items()}
+        assert landed == {f"population/{n}.tsv": text for n, text in texts.items() if text is not None}
+
+
+def made_up_upload(**shares: str) -> bytes:
+    lines = [f"PC_{group},AA" + "\t" * 12 + share for group, share in shares.items()]
+    return gzip.compress("\n".join(["header", *lines]).encode())
+
+
+def test_landed_uploads_override_each_other_instead_of_adding_up(spark, tmp_path, lake):
+    contents = {10: made_up_upload(Y0_14="9", Y15_24="11")} | dict.fromkeys([2, 1], made_up_upload(Y0_14="14.4"))
+    uploads = [
+        {"archive_id": number, "uploaded_at": datetime(2021, 1, day), "content": content}
+        for day, (number, content) in enumerate(contents.items(), 1)
+    ]
+    write_feed(Path(lake.raw), COUNTRY_LOOKUP, [{"country": "A", "country_code_2_digit": "AA"}])
+    for _ in range(2):
+        land_population_archives(spark, write_feed(tmp_path, POPULATION_ARCHIVES, uploads), lake)
+        population_by_age_refresh(spark, lake.raw, lake)
+        assert list(visible_files(lake.presentation).values()) == [b'"A","AA","","14.40","11.00","","","",""\n']
+
+
+def test_an_intact_upload_replaces_the_landed_file_and_a_damaged_one_is_set_aside(spark, tmp_path, lake):
+    write_feed(Path(lake.raw), COUNTRY_LOOKUP, [{"country": "A", "country_code_2_digit": "AA"}])
+    first, second = made_up_upload(Y0_14="9", Y15_24="11"), made_up_upload(Y0_14="14.4")
+    steps = [(first, 0, (9, 11)), (second[:-9], 1, (9, 11)), *[(second, 0, (Decimal("14.4"), None))] * 2]
+    for content, status, shares in steps:
+        (tmp_path / "upload.gz").write_bytes(content)
+        with session_settings(spark, {"spark.epilake.root": str(Path(lake.raw).parent)}):
+            assert main(["upload", str(tmp_path / "upload.gz")]) == status
+        assert read_table(spark, lake, "population_by_age").first()[3:5] == shares
+    files = visible_files(lake.raw)
+    assert files["population/population_by_age.tsv"] == gzip.decompress(second)
+    assert files["set_aside/upload.gz"] == second[:-9]
 
 
 def rows_by_hand(data_dir: str) -> list[tuple]:

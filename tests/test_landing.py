@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from epilake.ingest.files_to_lake import cases_files_to_lake
+from epilake.ingest import files_to_lake
+from epilake.ingest.files_to_lake import cases_files_to_lake, hospital_files_to_lake, published_files_to_serving
 from epilake.ingest.manifest import manifest_ingest
 from epilake.ingest.mirror import list_raw_zone, mirror_path, mirrored_url
 from epilake.ingest.typed_files import read_hospital_files
@@ -17,8 +18,10 @@ from epilake.ingest.validation import VALIDATED_LINES, quarantine_bad_lines
 from epilake.jobs import expected_sql
 from epilake.schemas import FILE_LINES, HOSPITAL_ADMISSIONS
 from epilake.session import session_settings
-from epilake.sinks.files import TaskFolder
+from epilake.settings import ConfigurationError
+from epilake.sinks.files import TaskFolder, reachable_from_tasks
 from epilake.sinks.lake import read_table
+from epilake.sinks.serving import ServingDatabase
 from tests.support import (
     SMALL_PARTITIONS,
     assert_matches_sql,
@@ -44,13 +47,17 @@ def published_bytes(data_dir: str) -> dict[str, bytes]:
 )
 def test_landed_files_are_exact_copies_also_after_a_rerun(spark, awkward_dir, lake, settings):
     published = published_bytes(awkward_dir)
-    Path(lake.raw).mkdir(parents=True)
-    Path(lake.raw, "file-0.csv").write_text("left by an earlier run")
+    Path(lake.raw, "landed").mkdir(parents=True)
+    for folder_of_another_job in ("cases_deaths.csv", "population", "bkp"):
+        Path(lake.raw, folder_of_another_job).mkdir()
+    Path(lake.raw, "landed/file-0.csv").write_text("left by an earlier run")
     for _ in range(2):
         with session_settings(spark, settings):
             entries = manifest_ingest(spark, awkward_dir, lake).collect()
-        landed = {f"raw/{row.file_name}": published[row.relative_url] for row in entries if row.status == "landed"}
-        assert visible_files(Path(lake.raw).parent) == landed
+        landed = {row.file_name: published[row.relative_url] for row in entries if row.status == "landed"}
+        stored = {path.replace("!/!", ""): content for path, content in visible_files(Path(lake.raw).parent).items()}
+        assert stored == {f"raw/landed/{name}": content for name, content in landed.items()}
+    assert {"n" * 300, "cases_deaths.csv", "population", "bkp"} <= landed.keys()
     assert {row.status for row in entries} == {"landed", "invalid", "missing", "conflict"}
 
 
@@ -61,7 +68,7 @@ def test_a_configured_publisher_folder_and_json_manifest_are_used(spark, tmp_pat
     locations = {"publisher": "publisher", "manifest": "list.json", "root": "lake"}
     with session_settings(spark, {f"spark.epilake.{name}": str(tmp_path / path) for name, path in locations.items()}):
         assert_same_rows(manifest_ingest(spark, str(tmp_path)), [("feed/1.csv", "one.csv", "landed", 3, 10)])
-    assert visible_files(tmp_path / "lake") == {"raw/one.csv": "a,b\n\n1,é\n".encode()}
+    assert visible_files(tmp_path / "lake") == {"raw/landed/one.csv": "a,b\n\n1,é\n".encode()}
 
 
 def test_a_failed_write_keeps_the_earlier_file_and_leaves_no_draft(tmp_path):
@@ -72,6 +79,19 @@ def test_a_failed_write_keeps_the_earlier_file_and_leaves_no_draft(tmp_path):
     assert [path.read_text() for path in tmp_path.iterdir()] == ["earlier"]
 
 
+def test_a_name_that_a_folder_has_taken_leaves_no_draft(tmp_path):
+    (tmp_path / "taken/inside").mkdir(parents=True)
+    with pytest.raises(OSError), TaskFolder(f"file:{tmp_path}").create("taken"):
+        pass
+    assert [path.name for path in tmp_path.iterdir()] == ["taken"]
+
+
+def test_storage_that_only_spark_can_reach_is_refused_before_any_task_runs(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./lake", f"file://{tmp_path}")
+    with pytest.raises(ConfigurationError, match="PyArrow cannot"):
+        reachable_from_tasks(spark, "viewfs://test/lake/raw")
+
+
 @pytest.mark.parametrize("name", ["../up", "/root", "a/../../up", ""])
 def test_a_task_cannot_write_outside_its_folder(tmp_path, name):
     with pytest.raises(ValueError, match="inside the folder"), TaskFolder(f"file:{tmp_path}").create(name):
@@ -83,6 +103,32 @@ def test_files_to_lake_can_be_repeated(spark, small_dir, lake):
     assert_matches_sql(cases_files_to_lake(spark, small_dir, lake), expected_sql(cases_files_to_lake), small_dir)
 
 
+@pytest.mark.parametrize(("feeds", "runs"), [("small_dir", 2), ("awkward_dir", 1)])
+def test_published_files_reach_the_real_tables_and_all_their_copies(spark, request, lake, feeds, runs):
+    data_dir, database = request.getfixturevalue(feeds), ServingDatabase.trial(spark)
+    *_, tally = [published_files_to_serving(spark, data_dir, lake, database) for _ in range(runs)]
+    sql = f"""
+        WITH tables(table_name, country, day, figure) AS (
+            SELECT 'cases_deaths', country, reported_date, confirmed_cases::DOUBLE
+            FROM ({expected_sql(cases_files_to_lake)})
+            UNION ALL
+            SELECT table_name, country, coalesce(reported_date, reported_week_start_date),
+                   coalesce(daily_hospital_occupancy, weekly_new_hospital_admissions_per_100k)
+            FROM ({expected_sql(hospital_files_to_lake)})
+            UNION ALL
+            SELECT 'testing', country, reported_week_start_date, tests_done
+            FROM ({expected_sql(files_to_lake.testing_files_to_lake)}) WHERE coalesce(level, 'national') = 'national'
+        )
+        SELECT table_name, country, count(*) AS lake_rows, count(*) AS extract_rows,
+               if(table_name LIKE '%weekly', NULL, count(*)) AS serving_rows,
+               min(day) AS first_date, max(day) AS last_date, sum(figure) AS total
+        FROM tables GROUP BY table_name, country
+    """
+    assert_matches_sql(tally, sql, data_dir)
+    by_name = spark.table(f"{lake.preprocessed_database}.cases_deaths").drop("creat_dt")
+    assert_matches_sql(by_name, expected_sql(cases_files_to_lake), data_dir)
+
+
 def test_drifted_files_and_badly_quoted_lines_are_set_aside(spark, tmp_path, lake):
     # The files and their faults are made up for this test.
     files = {
@@ -103,7 +149,7 @@ def test_drifted_files_and_badly_quoted_lines_are_set_aside(spark, tmp_path, lak
 
 def test_every_data_line_is_either_accepted_or_quarantined(spark, awkward_dir, lake):
     quarantined = rows_in(quarantine_bad_lines(spark, awkward_dir, lake).drop("reason"))
-    accepted = rows_in(spark.read.parquet(f"{lake.table_path(VALIDATED_LINES)}/outcome=accepted").drop("reason"))
+    accepted = rows_in(read_table(spark, lake, VALIDATED_LINES).where("outcome = 'accepted'").drop("reason", "outcome"))
     lines = feed_rows(awkward_dir, FILE_LINES)
     header_no = min(row["line_no"] for row in lines)
     assert quarantined and accepted
