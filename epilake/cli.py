@@ -1,4 +1,4 @@
-"""Command line: look up the jobs, run one, or run the whole refresh."""
+"""Command line: look up the jobs, run one, run the whole refresh, or look after its tables."""
 
 import argparse
 import inspect
@@ -6,14 +6,18 @@ import logging
 from collections.abc import Sequence
 
 from epilake.config import Lake
+from epilake.ingest.archives import take_population_upload
 from epilake.jobs import AREAS, all_jobs, jobs_in, purpose
+from epilake.plans.comparison import compare_copies
 from epilake.plans.full_refresh import STEP_NAMES, RefreshError, reconcile, refresh_lake, run_refresh
 from epilake.plans.run_log import RunLog
+from epilake.plans.tables import LAKE_TABLES
+from epilake.schemas import COUNTRY_LOOKUP
 from epilake.session import build_session
 from epilake.settings import ConfigurationError
-from epilake.sinks.lake import earlier_editions, unfinished_drafts
+from epilake.sinks.history import History
 from epilake.sinks.serving import ServingDatabase
-from epilake.sinks.versioned import superseded_folders
+from epilake.sources.feeds import read_feed
 from epilake.workspace import temporary_stages
 
 log = logging.getLogger(__name__)
@@ -70,9 +74,30 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 def _superseded(arguments: argparse.Namespace) -> None:
     spark = build_session(dict(arguments.conf))
-    for find in (earlier_editions, unfinished_drafts, superseded_folders):
-        for folder in find(spark, arguments.table):
-            print(folder)
+    for folder in History(spark, arguments.table).unused(arguments.hours):
+        print(folder)
+
+
+def _restore(arguments: argparse.Namespace) -> None:
+    spark = build_session(dict(arguments.conf))
+    (table,) = [table for table in LAKE_TABLES if table.name == arguments.table]
+    table.restore(spark, Lake.from_session(spark), arguments.back)
+
+
+def _compare(arguments: argparse.Namespace) -> None:
+    spark = build_session(dict(arguments.conf))
+    database = ServingDatabase.from_session(spark, resuming=True)
+    with temporary_stages(spark):
+        compare_copies(spark, Lake.from_session(spark), database).show(truncate=False)
+
+
+def _upload(arguments: argparse.Namespace) -> None:
+    spark = build_session(dict(arguments.conf))
+    lake = Lake.from_session(spark)
+    lookup = read_feed(spark, arguments.data_dir or lake.raw, COUNTRY_LOOKUP)
+    with temporary_stages(spark):
+        if not take_population_upload(spark, arguments.file, lookup, lake):
+            raise RefreshError(f"{arguments.file} is damaged; the population table is unchanged")
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -108,5 +133,19 @@ def _parser() -> argparse.ArgumentParser:
 
     superseded = commands.add_parser("superseded", parents=[settings], help="list a table's outdated folders")
     superseded.add_argument("table", help="the table's folder")
+    superseded.add_argument("--hours", type=float, default=0, help="only those that have been out of use so long")
     superseded.set_defaults(command=_superseded)
+
+    restore = commands.add_parser("restore", parents=[settings], help="put an earlier edition of a table in force")
+    restore.add_argument("table", choices=[table.name for table in LAKE_TABLES])
+    restore.add_argument("--back", type=int, default=1, help="how many editions to go back")
+    restore.set_defaults(command=_restore)
+
+    compare = commands.add_parser("compare", parents=[settings], help="compare the tables with their copies")
+    compare.set_defaults(command=_compare)
+
+    upload = commands.add_parser("upload", parents=[settings], help="replace the population file and its table")
+    upload.add_argument("file", help="the uploaded gzip file")
+    upload.add_argument("data_dir", nargs="?", help="the folder that holds the lookup; by default the raw zone")
+    upload.set_defaults(command=_upload)
     return parser

@@ -7,11 +7,14 @@ import pytest
 
 from epilake.cli import main
 from epilake.jobs import all_jobs, expected_sql, purpose
+from epilake.plans.comparison import DIFFERENCES_TABLE, compare_copies
 from epilake.plans.full_refresh import REFRESHES, STEP_NAMES, RefreshError, full_refresh_run, reconcile, run_refresh
 from epilake.plans.run_log import RunLog
+from epilake.plans.tables import TESTING_TABLE
 from epilake.session import session_settings
+from epilake.sinks.lake import read_table
 from epilake.sinks.serving import ServingDatabase
-from tests.support import assert_matches_sql, visible_files
+from tests.support import assert_matches_sql, assert_same_rows, visible_files
 
 
 @pytest.fixture
@@ -40,6 +43,22 @@ def test_a_failed_run_is_resumed_without_touching_what_it_completed(spark, broke
     assert_matches_sql(reconcile(spark, lake, database), expected_sql(full_refresh_run), small_dir)
 
 
+def test_copies_are_compared_by_content(spark, awkward_dir, lake):
+    database = ServingDatabase.trial(spark)
+    run_refresh(spark, awkward_dir, lake, database, RunLog(spark, lake))
+    stored = read_table(spark, lake, "testing")
+    is_changed = stored.tests_done.eqNullSafe(10**18 - 1)
+    TESTING_TABLE.store(stored.withColumn("tests_done", stored.tests_done - is_changed.cast("int")), lake)
+
+    compared, changed = compare_copies(spark, lake, database), stored.where(is_changed).count()
+    assert compared.count() == 8 and changed >= 10
+    counts = (stored.count(), stored.count(), stored.count() - changed, changed, changed)
+    stale = [("testing", copy, *counts, False) for copy in ("extract", "serving")]
+    assert_same_rows(compared.where("NOT in_sync"), stale)
+    differences = read_table(spark, lake, DIFFERENCES_TABLE).collect()
+    assert sum(row.copy_rows for row in differences if f'"tests_done":{10**18 - 1}' in row.row) == 2 * changed
+
+
 def test_the_command_runs_single_steps_and_reports_failure_in_its_status(spark, broken_testing_dir, tmp_path):
     with session_settings(spark, {"spark.epilake.root": str(tmp_path / "lake")}):
         assert main(["refresh", broken_testing_dir, "--only", "population_by_age_refresh"]) == 0
