@@ -1,12 +1,14 @@
 """Poisson fits of exponential growth to each source's daily cases, month by month."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.functions.weeks import month_start
-from epilake.operators.series import source_day_cases
+from epilake.operators.series import counted_cases
 from epilake.schemas import CASES_DEATHS, SOURCE_KEY
 from epilake.sources.feeds import read_feed
 
@@ -23,18 +25,25 @@ def fit_growth(cases: DataFrame, least_positive_days: int = 7) -> DataFrame:
     The likelihood depends only on which days were reported, on the total and on the count-weighted mean day.
     Spark aggregates those three numbers, and what is left per month is one equation in one unknown.
     """
-    count, offset = F.col("day_count"), F.dayofmonth("reported_date") - 1
+    day_counts = [F.sum(F.when(F.col("offset") == offset, F.col("daily_count"))) for offset in _OFFSETS.tolist()]
+
+    def over_days(term: Callable[[Column, Column], Column], zero: float) -> Column:
+        terms = F.transform("counts", lambda count, offset: F.when(count >= 0, term(count, offset)).otherwise(0))
+        return F.aggregate(terms, F.lit(zero), lambda total, value: total + value)
+
     months = (
-        source_day_cases(cases)
-        .where(count >= 0)
-        .groupBy(*SOURCE_KEY, month_start("reported_date").alias("month_start"))
-        .agg(
-            F.count_if(count > 0).alias("positive_days"),
-            F.bit_or(F.call_function("shiftleft", F.lit(1), offset)).alias("day_bits"),
-            F.sum(count.cast("double")).alias("total"),
-            F.sum(count.cast("double") * offset).alias("moment"),
+        counted_cases(cases)
+        .withColumn("offset", F.dayofmonth("date") - 1)
+        .groupBy(*SOURCE_KEY, month_start("date").alias("month_start"))
+        .agg(F.array(*day_counts).alias("counts"))
+        .where(F.size(F.filter("counts", lambda count: count > 0)) >= least_positive_days)
+        .withColumns(
+            {
+                "day_bits": over_days(lambda _, offset: F.call_function("shiftleft", F.lit(1), offset), 0),
+                "total": over_days(lambda count, _: count.cast("double"), 0.0),
+                "moment": over_days(lambda count, offset: count.cast("double") * offset, 0.0),
+            }
         )
-        .where(F.col("positive_days") >= least_positive_days)
     )
     solve = F.arrow_udf(_solve, "struct<start_level double, daily_factor double>")
     fitted = months.withColumn("fit", solve("day_bits", "total", "moment"))

@@ -85,17 +85,25 @@ def peak_date(value: str) -> Column:
     return F.max_by("reported_date", F.struct(value, -F.col("day")))
 
 
+def counted_cases(cases: DataFrame) -> DataFrame:
+    """The reports of confirmed cases that have a source, a day and a count."""
+    return reports_of(cases, [CONFIRMED_CASES], *REPORT_KEY, "daily_count")
+
+
+def plausible_occupancy(hospital: DataFrame) -> DataFrame:
+    """The occupancy reports that have a source, a day and a finite value that is not negative."""
+    value = F.col("value")
+    return reports_of(hospital, DAILY_HOSPITAL_INDICATORS, *REPORT_KEY).where(is_finite(value) & (value >= 0))
+
+
 def source_day_cases(cases: DataFrame) -> DataFrame:
     """Each source's confirmed cases per day as `day_count`, repeats and corrections included."""
-    counted = reports_of(cases, [CONFIRMED_CASES], *REPORT_KEY, "daily_count")
-    return daily_series(counted, SOURCE_KEY, day_count=(F.sum, F.col("daily_count")))
+    return daily_series(counted_cases(cases), SOURCE_KEY, day_count=(F.sum, F.col("daily_count")))
 
 
 def source_day_occupancy(hospital: DataFrame) -> DataFrame:
     """Each source's greatest plausible `occupancy` per daily indicator and day."""
-    value = F.col("value")
-    plausible = reports_of(hospital, DAILY_HOSPITAL_INDICATORS, *REPORT_KEY).where(is_finite(value) & (value >= 0))
-    return daily_series(plausible, SERIES_KEY, occupancy=(F.max, value))
+    return daily_series(plausible_occupancy(hospital), SERIES_KEY, occupancy=(F.max, F.col("value")))
 
 
 def country_day_cases_and_occupancy(cases: DataFrame, hospital: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +11,21 @@ from epilake.config import Lake
 from epilake.functions.arithmetic import or_zero
 from epilake.operators.dimensions import with_country
 from epilake.operators.pivot import pivot_sums
-from epilake.operators.stacking import stack
 from epilake.plans.tables import CASES_TABLE
 from epilake.schemas import CASE_INDICATORS, CASES_DEATHS, COUNTRY_LOOKUP
+from epilake.session import session_settings
 from epilake.sources.feeds import read_feeds
-from epilake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 CONTINENT = "Europe"
 WIDE_KEY = ["country", "country_code_3_digit", "population", "source", "reported_date"]
 
+# Spark drops a stage that turned out empty from the plan, and with it whatever was measured on the way there.
+KEEP_EMPTY_STAGES = {
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+}
+
 
 def is_european() -> Column:
     """Rows of European countries. Lines without a code, such as the continent's own total, are not countries."""
@@ -93,18 +98,26 @@ def cases_stage_counts(spark: SparkSession, data_dir: str, lake: Lake | None = N
     """Write the cases and deaths table and return each stage's rows and control totals.
 
     The stages are `read`, `filtered`, `pivoted`, `joined` and `written`. From `filtered` on, the totals must not
-    move: any change means that reports were lost or doubled. The extract is left to the refresh.
+    move: any change means that reports were lost or doubled. The first four are measured on the rows as they pass
+    through the one write, and the last on the stored files. The extract is left to the refresh.
     """
     cases, lookup = read_feeds(spark, data_dir, CASES_DEATHS, COUNTRY_LOOKUP)
-    pivoted = materialize(pivot_cases(cases))
-    joined = with_short_code(pivoted, lookup)
-    written = CASES_TABLE.store(with_run_date(joined), lake or Lake.from_session(spark))
-
-    # Both long stages are totalled from one scan, reduced to a row per outcome of the filter.
-    by_outcome = cases.groupBy(is_european().alias("kept")).agg(F.count("*").alias("row_count"), *case_sums())
-    by_outcome = materialize(by_outcome)
-    stages = {"read": by_outcome, "filtered": by_outcome.where("kept")}
-    for stage, rows in {"pivoted": pivoted, "joined": joined, "written": written}.items():
-        stages[stage] = rows.withColumn("row_count", F.lit(1))
-    totals = [or_zero(F.sum(column)).alias(column) for column in ["row_count", *CASE_INDICATORS.values()]]
-    return stack({stage: rows.agg(*totals) for stage, rows in stages.items()}, "stage")
+    names = list(CASE_INDICATORS.values())
+    wide_sums, observations = [F.sum(name) for name in names], {}
+
+    def totals(sums: list[Column]) -> list[Column]:
+        named = (or_zero(total).alias(name) for total, name in zip(sums, names, strict=True))
+        return [F.count("*").alias("row_count"), *named]
+
+    def measured(stage: str, rows: DataFrame, sums: list[Column]) -> DataFrame:
+        return rows.observe(observations.setdefault(stage, Observation()), *totals(sums))
+
+    filtered = measured("filtered", european_reports(measured("read", cases, case_sums())), case_sums())
+    pivoted = measured("pivoted", filtered.groupBy(*WIDE_KEY).agg(*case_sums()), wide_sums)
+    with session_settings(spark, KEEP_EMPTY_STAGES):
+        joined = measured("joined", with_short_code(pivoted, lookup), wide_sums)
+        written = CASES_TABLE.store(with_run_date(joined), lake or Lake.from_session(spark))
+
+    stored = written.agg(F.lit("written").alias("stage"), *totals(wide_sums))
+    passed = [{"stage": stage, **observation.get} for stage, observation in observations.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(passed)).unionByName(stored)

@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.functions.arithmetic import rate
-from epilake.operators.series import by_day, peak_date, source_day_occupancy
+from epilake.operators.series import by_day, plausible_occupancy, source_day_occupancy
 from epilake.schemas import HOSPITAL_ADMISSIONS, SERIES_KEY
 from epilake.sources.feeds import read_feed
 
 
 def latest_against_peak(hospital: DataFrame) -> DataFrame:
-    """One row per source and daily indicator."""
-    latest, peak = F.max_by("occupancy", "day"), F.max("occupancy")
+    """One row per source and daily indicator. A day counts by its greatest value, so one aggregation is enough."""
+    value = F.col("value") + 0
+    latest, peak = F.max(F.struct("date", value.alias("value")))["value"], F.max(value)
     return (
-        source_day_occupancy(hospital)
+        plausible_occupancy(hospital)
         .groupBy(*SERIES_KEY)
         .agg(
-            F.max("reported_date").alias("latest_date"),
+            F.max("date").alias("latest_date"),
             latest.alias("latest_value"),
-            peak_date("occupancy").alias("peak_date"),
+            F.max_by("date", F.struct(value, -F.unix_date("date"))).alias("peak_date"),
             peak.alias("peak_value"),
             rate(latest, peak).alias("share_of_peak"),
-            F.count("*").alias("days_reported"),
+            F.size(F.collect_set("date")).cast("bigint").alias("days_reported"),
         )
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epilake.functions.arithmetic import or_zero, rate
 from epilake.operators.joins import join_periods
-from epilake.operators.series import by_day, ends_unbroken_run, having_values, source_day_cases
+from epilake.operators.series import by_day, counted_cases, ends_unbroken_run, having_values, per_day, source_day_cases
 from epilake.schemas import CASES_DEATHS, COUNTRY_RESPONSE, SOURCE_KEY
 from epilake.sources.feeds import read_feed, read_feeds
 
@@ -66,7 +66,8 @@ def measure_timeline(responses: DataFrame) -> DataFrame:
 
 def label_days(cases: DataFrame, responses: DataFrame) -> DataFrame:
     """Each source's daily cases with the number and the names of the measures in force."""
-    return join_periods(source_day_cases(cases), measure_timeline(responses), ["country"], F.col("day")).select(
+    days = per_day(counted_cases(cases), SOURCE_KEY, F.sum("daily_count").alias("day_count"))
+    return join_periods(days, measure_timeline(responses), ["country"], F.col("day")).select(
         *SOURCE_KEY,
         "reported_date",
         "day_count",

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epilake.operators.joins import join_lookup, sized_for_broadcast
 from epilake.operators.sequences import with_neighbours
 from epilake.operators.series import having_values
 from epilake.revisions.updates import NEW_YEAR_2021, UPDATE_ORDER, addressed_updates, is_withdrawn, received_before
 from epilake.schemas import CASE_UPDATES, CASES_DEATHS, REPORT_KEY, SERIES_KEY
 from epilake.sources.feeds import read_feed, read_feeds
+from epilake.workspace import materialize
 
 
 def report_versions(updates: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def changes_since(cases: DataFrame, updates: DataFrame, moment: str) -> DataFram
     """Reports whose latest figure is not the one known at `moment`. Neither version is built in full."""
     order = F.struct(*UPDATE_ORDER)
     was_known = received_before(moment)
-    revised = (
+    revised = materialize(
         _figures(updates)
         .groupBy(*REPORT_KEY)
         .agg(
@@ -38,11 +40,18 @@ def changes_since(cases: DataFrame, updates: DataFrame, moment: str) -> DataFram
             F.max_by("daily_count", F.when(was_known, order)).alias("earlier_count"),
             F.max_by("daily_count", order).alias("new_count"),
         )
+        .where(~F.col("revised_before") | ~F.col("earlier_count").eqNullSafe(F.col("new_count")))
     )
-    original = having_values(cases, *REPORT_KEY).groupBy(*REPORT_KEY).agg(F.sum("daily_count").alias("first_count"))
+    # Only reports without an earlier update need their first figure. If they are too many to filter by at the
+    # scan, picking them out would take the same shuffle as adding up all reports does.
+    needed = sized_for_broadcast(revised.where(~F.col("revised_before")).select(*REPORT_KEY), is_stored=True)
+    reports = having_values(cases, *REPORT_KEY)
+    if needed.fits_broadcast:
+        reports = join_lookup(reports, needed, REPORT_KEY, "left_semi")
+    original = reports.groupBy(*REPORT_KEY).agg(F.sum("daily_count").alias("first_count"))
     old = F.when(F.col("revised_before"), F.col("earlier_count")).otherwise(F.col("first_count"))
     new = F.col("new_count")
-    # Both sides hold one row per report and are already partitioned by it, so the join adds no shuffle.
+    # Both sides hold one row per report, so the join has no hot key.
     return (
         revised.join(original, REPORT_KEY, "left")
         .where(~old.eqNullSafe(new))

@@ -33,9 +33,12 @@ def stream_hospital_split(spark: SparkSession, data_dir: str, lake: Lake | None
     lookup = read_feed(spark, data_dir, COUNTRY_LOOKUP)
 
     def store(reports: DataFrame, batch: int) -> None:
-        routed = with_country_details(route_reports(reports), lookup)
-        for target in TARGETS:
-            append_batch(routed, folder, target, batch)
+        routed = with_country_details(route_reports(reports).dropna(subset="target"), lookup).persist()
+        try:
+            for target in TARGETS:
+                append_batch(routed, folder, target, batch)
+        finally:
+            routed.unpersist()
 
     catch_up(stream_feed(spark, data_dir, HOSPITAL_ADMISSIONS), folder, store)
     tables = [path for target in TARGETS if filesystem.exists(spark, path := f"{folder}/{target}")]

@@ -8,10 +8,11 @@ from epilake.jobs import all_jobs, expected_sql, jobs_in
 from epilake.plans.cases import european_reports
 from epilake.plans.hospital import pivot_daily, with_country_details
 from epilake.plans.testing import enrich_testing
-from epilake.schemas import COUNTRY_LOOKUP, DIM_DATE, HOSPITAL_ADMISSIONS, TESTING
+from epilake.schemas import CASES_DEATHS, COUNTRY_LOOKUP, DIM_DATE, HOSPITAL_ADMISSIONS, TESTING
 from epilake.session import session_settings
+from epilake.sources import feeds
 from epilake.sources.feeds import read_feeds
-from tests.support import NO_BROADCAST, assert_matches_sql, physical_plan
+from tests.support import NO_BROADCAST, assert_matches_sql, feed_rows, physical_plan
 
 JOBS = all_jobs()
 
@@ -22,6 +23,15 @@ def unabridged_plans(spark):
         yield
 
 
+def counted_in(accumulator, rows):
+    def count(batches):
+        for batch in batches:
+            accumulator.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def shuffles_by(plan: str, column: str) -> int:
     return len(re.findall(rf"Exchange hashpartitioning\([^)]*\b{column}#", plan))
 
@@ -78,6 +88,39 @@ def test_a_history_without_hot_reports_takes_one_shuffle(spark, small_dir):
     assert physical_plan(JOBS["case_revision_history"](spark, small_dir)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("name", ["cases_under_measures", "hospital_latest_and_peak", "source_growth_rates"])
+def test_series_without_a_window_are_shuffled_once(spark, small_dir, name):
+    assert shuffles_by(physical_plan(JOBS[name](spark, small_dir)), "source") == 1
+
+
+def test_a_version_diff_adds_up_only_the_updated_reports(spark, small_dir):
+    plan = physical_plan(JOBS["cases_version_diff"](spark, small_dir))
+    assert re.search(r"partial_sum\(daily_count.*BroadcastHashJoin[^\n]*LeftSemi.*cases_deaths", plan, re.DOTALL)
+
+
+@pytest.mark.parametrize(
+    ("name", "feed"), [("cases_stage_counts", CASES_DEATHS), ("full_refresh_run", HOSPITAL_ADMISSIONS)]
+)
+def test_a_feed_is_scanned_once(spark, small_dir, monkeypatch, name, feed):
+    scanned, read_feed_at = spark.sparkContext.accumulator(0), feeds.read_feed_at
+
+    def counting(spark, path, wanted):
+        rows = read_feed_at(spark, path, wanted)
+        return counted_in(scanned, rows) if wanted == feed else rows
+
+    monkeypatch.setattr(feeds, "read_feed_at", counting)
+    JOBS[name](spark, small_dir).collect()
+    assert scanned.value == len(feed_rows(small_dir, feed))
+
+
+def test_a_hospital_batch_is_read_once_for_both_tables(spark, small_dir, monkeypatch):
+    scanned = spark.sparkContext.accumulator(0)
+    stream = counted_in(scanned, feeds.stream_feed(spark, small_dir, HOSPITAL_ADMISSIONS))
+    monkeypatch.setattr("epilake.streaming.hospital.stream_feed", lambda *_: stream)
+    JOBS["stream_hospital_split"](spark, small_dir)
+    assert scanned.value == len(feed_rows(small_dir, HOSPITAL_ADMISSIONS))
+
+
 def test_a_spot_check_reads_only_its_day(spark, small_dir):
     assert "EqualTo(date,2020-09-30)" in physical_plan(JOBS["hospital_spot_check"](spark, small_dir))
 
