@@ -1,6 +1,6 @@
 """Trend lines and waves of every single reporting source."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epilake.functions.arithmetic import is_finite
@@ -43,6 +43,30 @@ def high_rate_runs(cases: DataFrame, threshold: float = 500) -> DataFrame:
     )
 
 
+def rising_totals(cases: DataFrame) -> DataFrame:
+    """One row per series and reported day, with a running total that never falls and the daily counts that give it."""
+    counted = reports_of(cases, CASE_INDICATORS, *REPORT_KEY, "daily_count")
+    series, backwards = by_day(SERIES_KEY), Window.partitionBy(*SERIES_KEY).orderBy(F.desc("day"))
+    clean_total = F.col("clean_total")
+    return (
+        daily_series(counted, SERIES_KEY, day_count=(F.sum, F.col("daily_count")))
+        .withColumn("total", F.sum("day_count").over(series))
+        .withColumn("clean_total", F.greatest(F.min("total").over(backwards), F.lit(0)))
+        .withColumn("clean_count", clean_total - F.lead(clean_total, 1, 0).over(backwards))
+        .select(*SERIES_KEY, "reported_date", "day_count", "clean_count", clean_total)
+    )
+
+
+def absorb_negative_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's cases and deaths with negative corrections taken back from earlier days, so totals never fall.
+
+    One row per source, indicator and reported day. A negative day takes its amount from the nearest earlier days
+    that still have any, and what those cannot cover comes off the following days. `clean_count` is never negative,
+    which charts and models need, and adds up to the reported total unless that is below zero.
+    """
+    return rising_totals(read_feed(spark, data_dir, CASES_DEATHS))
+
+
 def source_case_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day average, running total and change on the week before, for each source's cases and deaths.
 

@@ -40,6 +40,19 @@ CASE_UPDATES = Feed(
     {"update_id": "bigint", "received_at": "timestamp_ntz", "withdrawn": "boolean", **CASES_DEATHS.types},
 )
 
+CASE_DELIVERIES = Feed(
+    "case_deliveries",
+    {
+        "delivery_id": "bigint",
+        "received_at": "timestamp_ntz",
+        "country": "string",
+        "source": "string",
+        "indicator": "string",
+        "date": "date",
+        "daily_count": "int",
+    },
+)
+
 HOSPITAL_ADMISSIONS = Feed(
     "hospital_admissions",
     {

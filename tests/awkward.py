@@ -30,7 +30,7 @@ ODD_SHARES = [None, "", ": ", ": c", "14,4 ", "14.4 E", "14.445 ", "114.4 ", "99
 ODD_SHARES += ["+3", "1e1", "1 2", "1.2.3", "\t4", "007", "0", "14.4 bp", "b1p4", "."]
 ODD_CELLS = ["", '""', '"a,b"', '"x\\"y"', '"\\\\"', "a\\b", " 1", "+1", "-0", "1.", "1e3", "NaN", "9" * 19, "9" * 40]
 ODD_CELLS += ['"12"', "2147483648", "2021-02-29", "2020-02-29", "2021-1-1", "0000-01-01", "x\ry", '"\\\u2028"', "1.50"]
-ODD_CELLS += ["0001-01-01", "9999-12-31", "-", "1." + "3" * 400]
+ODD_CELLS += ['"line\nfeed"', "0001-01-01", "9999-12-31", "-", "1." + "3" * 400]
 DAYS = [date(2020, 9, 21) + timedelta(days) for days in range(140)]
 
 
@@ -51,6 +51,7 @@ def write_awkward_feeds(folder: Path, seed: int = 7) -> str:
         "country_lookup": _lookup(),
         "dim_date": calendar_rows(date(2020, 1, 1), date(2022, 1, 9)),
         "country_response": _responses(rng),
+        "case_deliveries": _deliveries(random.Random(seed), cases),
     }
     for feed in FEEDS:
         rng.shuffle(tables[feed.name])
@@ -148,6 +149,14 @@ def _updates(rng: random.Random, cases: list[dict]) -> list[dict]:
     return rows + rng.sample(rows, 80)
 
 
+def _deliveries(rng: random.Random, cases: list[dict]) -> list[dict]:
+    moments = [datetime(2020, 10, 1, hour) + timedelta(days) for days in range(0, 60, 5) for hour in (0, 23)]
+    reports = rng.choices([*cases[:60], *cases[-200:]], k=800)
+    rows = [report | {"delivery_id": at, "received_at": rng.choice(moments)} for at, report in enumerate(reports)]
+    rows = [row | rng.choice([{}, {"daily_count": rng.randint(-5, 200)}]) for row in rows]
+    return rows + rng.sample(rows, 50)
+
+
 def _hospital(rng: random.Random) -> list[dict]:
     rows = [
         {
@@ -311,6 +320,7 @@ def _manifest(lines: list[dict]) -> list[dict]:
     urls = list(dict.fromkeys(line["relative_url"] for line in lines))
     entries = [(url, f"file-{number}.csv") for number, url in enumerate(urls) if number not in (4, 5, 9)]
     entries += [entries[0], (urls[0], "second_name"), (urls[4], "plain.csv.gz"), (urls[20], "file-8.csv")]
+    entries += [(urls[1], name) for name in ("cases_deaths.csv", "population", "bkp", "a._COPYING_")]
     entries += [(None, "file-0.csv"), ("gone.csv", "file-1.csv"), (None, None), (None, None)]
     entries += [(urls[5], name) for name in (None, "", "../up", ".hidden", "_x", "a/b", "é", "name\n", "n" * 300)]
     return [{"relative_url": url, "file_name": name} for url, name in entries]

@@ -36,4 +36,6 @@ def test_job_matches_its_sql(comparisons, feeds, name):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])
 def test_job_without_sql_returns_nothing_for_empty_feeds(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+    result = JOBS[name](spark, empty_dir)
+    # A description of columns still lists them.
+    assert (result.where("row_count > 0") if "column_name" in result.columns else result).collect() == []
