@@ -18,6 +18,7 @@ from epilake.llm.text_statistics import STATISTICS, text_statistics
 from epilake.workspace import materialize
 
 KEEP_FROM = 0.3
+LOG_WORDS = STATISTICS.index("log_words")
 # A statistic that hardly varies among the labelled documents must not make every other document look foreign.
 LEAST_SPREAD = 0.05
 # Ridge scores aim at 0 and 1. For calibration they are counted in bins over this range.
@@ -52,7 +53,8 @@ class QualityModel:
     levels: np.ndarray
 
     def probabilities(self, statistics: np.ndarray) -> np.ndarray:
-        return np.interp(self.base_rate + self.features(statistics) @ self.weights, self.knots, self.levels)
+        calibrated = np.interp(self.base_rate + self.features(statistics) @ self.weights, self.knots, self.levels)
+        return np.where(statistics[:, LOG_WORDS] > 0, calibrated, 0.0)
 
 
 def describe_documents(documents: DataFrame) -> DataFrame:
@@ -68,13 +70,13 @@ def fit_quality_model(
     penalty: float = 0.1,
     seed: int = 0,
 ) -> QualityModel:
-    """Learn the `training_labels` from the statistics of all described rows that have one.
+    """Learn the `training_labels` from the statistics of all described rows that have a label and words.
 
     `bandwidth` is the kernel's width in standard deviations. Repeated rows count each time. With one class only,
     every document gets that class; without any label, one half.
     """
-    examples = materialize(labelled(described, labels).select("statistics", "label"))
     each = [F.col("statistics")[position] for position in range(len(STATISTICS))]
+    examples = materialize(labelled(described.where(each[LOG_WORDS] > 0), labels).select("statistics", "label"))
     centre, spread, base_rate = examples.agg(
         F.array(*(F.coalesce(F.avg(statistic), F.lit(0.0)) for statistic in each)),
         F.array(*(F.greatest(F.stddev_pop(statistic), F.lit(LEAST_SPREAD)) for statistic in each)),
@@ -104,7 +106,11 @@ def fit_quality_model(
 
 
 def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`, the probability that the row's text is good. Empty texts are scored like any other."""
+    """Add `score`, the probability that the row's text is good.
+
+    A text without words scores 0. One unlike all labelled texts falls back to their majority, so it is not rejected
+    merely for being unusual.
+    """
     return described.withColumn("score", _probability(F.col("statistics"), model))
 
 

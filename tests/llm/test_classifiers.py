@@ -138,7 +138,7 @@ def test_quality_is_learnt_and_equals_a_ridge_fit_in_one_piece(spark, corpus):
     odd = documents(spark, [(None, long), (1, "buy " * 70), (1, "buy " * 70)]).withColumn("statistics", F.lit("mine"))
     assert quality.keep_good_documents(odd, model).select("doc_id", "statistics").collect() == [(None, "mine")]
     blank = quality.score_quality(quality.describe_documents(documents(spark, [(1, None), (2, "")])), model).collect()
-    assert 0 <= blank[0].score == blank[1].score <= 1
+    assert blank[0].score == blank[1].score == 0
 
 
 def test_fourier_features_approximate_the_gaussian_kernel():
