@@ -44,15 +44,14 @@ def hamming_links(fingerprints: DataFrame, budget: int, capacity: int = SUBTREE_
         if crowded.isEmpty():
             break
 
-    def join_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right in zip(batch["left_leaves"], batch["right_leaves"], strict=True):
-                yield _link_subtrees(left.values.to_numpy(), right.values.to_numpy(), budget)
+    def join_subtrees(pair: pa.Table) -> pa.Table:
+        subtrees = [leaves.values.to_numpy() for leaves in pair.sort_by("prefix")["leaves"]]
+        return pa.table(_link_subtrees(subtrees[0], subtrees[-1], budget))
 
     # A pair is much work for its size, so the number of tasks is not left to the size-based default.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = reduce(DataFrame.unionByName, subtree_pairs).repartition(tasks, "left", "right")
-    return materialize(spread.mapInArrow(join_subtrees, STAR_SCHEMA))
+    tasks, pair_key = int(spark.conf.get("spark.sql.shuffle.partitions")), ["depth", "left", "right"]
+    spread = reduce(DataFrame.unionByName, subtree_pairs).repartition(tasks, *pair_key)
+    return materialize(spread.groupBy(*pair_key).applyInArrow(join_subtrees, STAR_SCHEMA))
 
 
 def _prefix(depth: int) -> Column:
@@ -82,13 +81,12 @@ def _descend(pairs: DataFrame, nodes: DataFrame, budget: int) -> DataFrame:
 
 
 def _with_subtrees(pairs: DataFrame, fingerprints: DataFrame, depth: int) -> DataFrame:
-    """Each pair of small nodes with the fingerprints below either."""
-    wanted = materialize(pairs.select(F.explode(F.array("left", "right")).alias("prefix")).distinct())
+    """For each pair of small nodes, a row per node with its `prefix` and the `leaves` below it."""
+    sides = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("prefix"))
+    wanted = materialize(sides.select("prefix").distinct())
     members = attach(fingerprints, wanted, {"prefix": _prefix(depth)}, "left_semi")
     subtrees = members.groupBy(_prefix(depth).alias("prefix")).agg(F.collect_list("fingerprint").alias("leaves"))
-    for side in ("left", "right"):
-        pairs = pairs.join(subtrees.toDF(side, f"{side}_leaves"), side)
-    return pairs.select("left", "right", "left_leaves", "right_leaves")
+    return sides.join(subtrees.hint("merge"), "prefix").withColumn("depth", F.lit(depth))
 
 
 def _link_subtrees(left: np.ndarray, right: np.ndarray, budget: int) -> pa.RecordBatch:
