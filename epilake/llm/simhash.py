@@ -63,14 +63,20 @@ def drop_near_duplicates(
     """
     groups = simhash_groups(documents, shingle_words, max_distance)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("group", "doc_id")
-    keepers = materialize(firsts.agg(F.min("text_hash").alias("text_hash")).drop("group"))
+    keepers = firsts.agg(F.min("text_hash").alias("text_hash")).select("doc_id", "text_hash", F.lit(True).alias("kept"))
 
     details = F.xxhash64(*(column(name).cast("string") for name in documents.columns if name != "text"))
-    single = documents.groupBy("doc_id", F.xxhash64("text").alias("text_hash")).agg(
-        F.min_by(F.struct(*map(column, documents.columns)), details).alias("document")
+    whole_row = F.struct(*map(column, documents.columns))
+    rows = documents.select("doc_id", F.xxhash64("text"), details, whole_row)
+    # One aggregate both finds the keepers and settles repeated rows, so the texts are shuffled only once.
+    return (
+        rows.toDF("doc_id", "text_hash", "details", "document")
+        .unionByName(keepers, allowMissingColumns=True)
+        .groupBy("doc_id", "text_hash")
+        .agg(F.min_by("document", "details").alias("document"), F.bool_or("kept").alias("kept"))
+        .where("kept")
+        .select("document.*")
     )
-    keys = {"doc_id": F.col("doc_id"), "text_hash": F.col("text_hash")}
-    return attach(single, keepers, keys, "left_semi").select("document.*")
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
