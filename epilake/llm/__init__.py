@@ -1,12 +1,12 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Each operator takes and returns DataFrames; `queries` applies them to the tables of a folder. Documents have a
-`doc_id` and a `text`, vectors a `vec_id` and an `embedding`. Unless an operator says otherwise:
+Each operator takes and returns DataFrames; `queries` applies them to the tables of a folder. Documents have an
+integer `doc_id` and a `text`, vectors an integer `vec_id` and an `embedding`. Unless an operator says otherwise:
 
 - a null text counts as empty, and texts of any length are read whole;
 - an empty table gives an empty result with the usual columns;
 - other input columns play no part, and one that has the name of a result column is replaced;
-- results depend on the rows and the seed alone, not on how the rows are partitioned.
+- results depend on the rows and the seed, and on how the rows are partitioned only through rounding.
 
 Intermediate results are Parquet in the shared folder `spark.checkpoint.dir`, so they outlive lost executors.
 """

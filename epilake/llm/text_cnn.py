@@ -24,6 +24,7 @@ LEAST_TEXTS = 2
 # A telling word gives label 1 to this share of the texts that would not have it anyway.
 TELLING = 0.9
 SKETCH_SIZE = 8
+POSITIONS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class NetworkSettings:
 
 
 class Batch(NamedTuple):
-    """The two embedding rows of each position, and where each text's positions start. Blanks follow every text."""
+    """The two embedding rows of each position, and where each text's positions start. Blanks surround every text."""
 
     rows: np.ndarray
     offsets: np.ndarray
@@ -62,23 +63,21 @@ class TextCnn:
         scores = []
         for part in text_slices(texts):
             hashes, counts = hash_words(part)
-            batch = self.batch(self.rows_of(hashes), counts)
-            responses = self.responses(self.embed(batch))
-            scores.append(self.predict(np.maximum.reduceat(responses, batch.offsets[:-1], axis=1).T)[1])
+            scores.append(self.predict(self.peaks(self.batch(self.rows_of(hashes), counts)))[1])
         return np.concatenate(scores)
 
     def rows_of(self, hashes: np.ndarray) -> np.ndarray:
         return (self.hashes.get_indexer(hashes.ravel()) + 1).astype(np.int32).reshape(hashes.shape)
 
     def batch(self, rows: np.ndarray, counts: np.ndarray) -> Batch:
-        """Lay texts end to end with so many blanks after each that no filter sees two of them."""
+        """Lay texts end to end with so many blanks around each that no filter sees two of them."""
         gap = max(map(len, self.kernels))
         padded = np.zeros((2, rows.shape[1] + 2 * gap * len(counts)), np.int32)
         padded[:, np.arange(rows.shape[1]) + gap * np.repeat(2 * np.arange(len(counts)) + 1, counts)] = rows
         return Batch(padded, offsets_of(counts + 2 * gap))
 
-    def embed(self, batch: Batch) -> np.ndarray:
-        return self.embeddings.take(batch.rows[0], axis=0) + self.embeddings.take(batch.rows[1], axis=0)
+    def embed(self, rows: np.ndarray) -> np.ndarray:
+        return self.embeddings.take(rows[0], axis=0) + self.embeddings.take(rows[1], axis=0)
 
     def responses(self, vectors: np.ndarray) -> np.ndarray:
         """Each filter's response to the words from each position on."""
@@ -90,6 +89,18 @@ class TextCnn:
             responses.append(response)
         return np.concatenate(responses)
 
+    def peaks(self, batch: Batch) -> np.ndarray:
+        """Each filter's highest response in each text, found a bounded stretch of positions at a time."""
+        peaks = np.full((len(batch.offsets) - 1, len(self.biases)), -np.inf, np.float32)
+        starts, overlap = batch.offsets[:-1], max(map(len, self.kernels))
+        for first in range(0, batch.rows.shape[1], POSITIONS_AT_ONCE):
+            end = first + POSITIONS_AT_ONCE
+            responses = self.responses(self.embed(batch.rows[:, first : end + overlap]))[:, :POSITIONS_AT_ONCE]
+            texts = slice(starts.searchsorted(first, "right") - 1, starts.searchsorted(end))
+            highest = np.maximum.reduceat(responses, np.maximum(starts[texts] - first, 0), axis=1)
+            peaks[texts] = np.maximum(peaks[texts], highest.T)
+        return peaks
+
     def predict(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rectified peaks, and the probabilities that follow from them."""
         hidden = np.maximum(peaks + self.biases, 0)
@@ -143,7 +154,7 @@ def train_network(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings
 
 def gradients(network: TextCnn, batch: Batch, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """The mean log loss's gradients for kernels, biases and output; then embedding rows, and a gradient for each."""
-    vectors = network.embed(batch)
+    vectors = network.embed(batch.rows)
     responses = network.responses(vectors)
     texts = zip(batch.offsets, batch.offsets[1:], strict=False)
     places = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in texts])
