@@ -4,6 +4,9 @@ Every stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the fold
 last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,8 @@ from epilake.llm.labels import training_labels
 from epilake.llm.queries import RANK_FILE, SOURCE_WEIGHTS, read_table, round_trip_digests
 from epilake.llm.secrets import redact_secrets
 from epilake.llm.simhash import drop_near_duplicates
-from epilake.workspace import materialize
+from epilake.session import build_session
+from epilake.workspace import stage_folder, temporary_stages
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +61,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's `documents` through all stages, each written to shared storage and read back by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = stage_folder(spark)
+        with temporary_stages(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids as Parquet")
+    arguments, spark = parser.parse_args(argv), build_session()
+    with temporary_stages(spark):
+        run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
