@@ -83,4 +83,5 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, medium_dir):
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     for name, schema in {"documents": DOCUMENT_SCHEMA, "labels": LABEL_SCHEMA}.items():
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "tokens")])
+    assert spark.read.parquet(str(tmp_path / "tokens")).select("token_ids").collect() == []
