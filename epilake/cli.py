@@ -17,7 +17,7 @@ from epilake.session import build_session
 from epilake.settings import ConfigurationError
 from epilake.sinks.history import History
 from epilake.sinks.serving import ServingDatabase
-from epilake.sources.feeds import read_feed
+from epilake.sources.feeds import BrokenDeliveryError, badly_quoted_lines, read_feed
 from epilake.workspace import temporary_stages
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("epilake").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (RefreshError, ConfigurationError, FileNotFoundError, FileExistsError) as error:
+    except (RefreshError, ConfigurationError, BrokenDeliveryError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -100,6 +100,13 @@ def _upload(arguments: argparse.Namespace) -> None:
             raise RefreshError(f"{arguments.file} is damaged; the population table is unchanged")
 
 
+def _quotes(arguments: argparse.Namespace) -> None:
+    broken = badly_quoted_lines(build_session(dict(arguments.conf)), arguments.path)
+    if count := broken.count():
+        broken.show(truncate=200)
+        raise BrokenDeliveryError(f"{count} lines are cut off, or belong to a feed that must be declared as multi-line")
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -148,4 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     upload.add_argument("file", help="the uploaded gzip file")
     upload.add_argument("data_dir", nargs="?", help="the folder that holds the lookup; by default the raw zone")
     upload.set_defaults(command=_upload)
+
+    quotes = commands.add_parser("quotes", parents=[settings], help="look for badly quoted lines in delivered CSV")
+    quotes.add_argument("path", help="a CSV file or a folder of them")
+    quotes.set_defaults(command=_quotes)
     return parser

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake import filesystem
+from epilake.functions.delimited import is_well_quoted
 from epilake.operators.joins import join_lookup
 from epilake.schemas import POPULATION_BY_AGE, Feed
 from epilake.settings import setting
@@ -80,6 +81,12 @@ def headed_csv_options(spark: SparkSession, path: str, feed: Feed | None = None)
     return options | {"multiLine": "false"}
 
 
+def badly_quoted_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `file` and `line` of every CSV line that is cut off inside quotes or is part of a multi-line record."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    return lines.where(~is_well_quoted(F.col("line")))
+
+
 def locate_feed(spark: SparkSession, folder: str, feed: Feed) -> str:
     names = [f"{feed.name}.parquet", *_text_names(feed)]
     for name in names:

@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from epilake.cli import main
 from epilake.plans.raw_tables import cases_from_raw_table
 from epilake.schemas import CASES_DEATHS, COUNTRY_RESPONSE, POPULATION_BY_AGE
 from epilake.session import session_settings
-from epilake.sources.feeds import read_feed, read_undeclared_csv
+from epilake.sources.feeds import badly_quoted_lines, read_feed, read_undeclared_csv
 from epilake.sources.folders import read_numbered_lines
 from epilake.sources.publisher import read_manifest
 from tests.support import assert_same_rows
@@ -38,6 +39,8 @@ def test_every_line_is_one_row_however_the_file_is_split(spark, tmp_path, task_b
         assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == (task_bytes == "300")
         expected = [("B", "cut off"), *((f"{number}, A", "Masks") for number in range(200))]
         assert_same_rows(rows.select("country", "response_measure"), expected)
+    assert_same_rows(badly_quoted_lines(spark, data_dir).select("line"), [('B,"cut off',)])
+    assert main(["quotes", data_dir]) == 1
 
 
 def test_quoted_line_breaks_survive_in_a_feed_that_is_declared_to_have_them(spark, tmp_path):
