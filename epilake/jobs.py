@@ -36,7 +36,9 @@ def purpose(job: Job) -> str:
 
 def expected_sql(job: Job) -> str | None:
     """An independent statement of the job's result in DuckDB SQL, if one lies in the `sql` folder beside it."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    file = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
 
 
