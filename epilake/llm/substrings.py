@@ -30,7 +30,7 @@ class SpanRule:
 
     sentences: int = 3
     min_chars: int = 100
-    long_chars: int = 160
+    long_chars: int = 120
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.min_chars, self.long_chars) < 1:
