@@ -30,7 +30,8 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 def as_bytes(texts: pa.Array) -> pa.LargeBinaryArray:
     """The texts' UTF-8 bytes, with nulls as empty."""
-    return texts.cast(pa.large_binary()).fill_null(b"")
+    data = texts.cast(pa.large_binary())
+    return data.fill_null(b"") if data.null_count else data
 
 
 def joined_bytes(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:

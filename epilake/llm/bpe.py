@@ -28,10 +28,11 @@ from epilake.workspace import materialize
 # The split pattern that the public 50k rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-NO_MERGE = 2**31 - 1
-MERGE_BUCKETS = 16_381
+MERGES_PER_MAP = 3
 # A fold takes time quadratic in the word's length. Longer words, such as rulers and blobs, are merged with a heap.
-FOLD_BYTES = 256
+PLACE_BITS = 8
+FOLD_BYTES = 1 << PLACE_BITS
+MAX_TOKENS = (1 << 18) - 1
 COMMON_WORDS = 500_000
 COMMON_WORD_BYTES = 32
 WORDS_COUNTED_AT_ONCE = 500_000
@@ -47,6 +48,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if not {bytes([byte]) for byte in range(256)} <= set(self.pieces):
             raise ValueError("A byte-level vocabulary needs a token for every single byte")
+        if len(self.pieces) > MAX_TOKENS:
+            raise ValueError(f"A vocabulary may have at most {MAX_TOKENS} tokens")
 
     @classmethod
     def read(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -64,13 +67,14 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, common_words: int = COM
 
     A word that is itself a token gets that id. In any other, the neighbouring pair whose bytes together have the
     lowest rank is merged, leftmost first, until no pair has one. There are no special tokens. Every row is encoded,
-    whatever its id. `common_words` bounds the broadcast table of folded words, and has no bearing on the result.
+    whatever its id, and bytes that are not UTF-8 count as U+FFFD. `common_words` bounds the broadcast table of folded
+    words, and has no bearing on the result.
     """
     common = _common_words(documents, vocabulary.pattern, common_words)
     folded = common.select("word", fold_word(F.col("word"), vocabulary).alias("ids")).toArrow()
 
     parts = private_name("parts")
-    completed = F.transform(parts, lambda part: F.concat(part["ids"], fold_word(part["rare_word"], vocabulary)))
+    completed = F.transform(parts, lambda part: F.coalesce(part["ids"], fold_word(part["rare_word"], vocabulary)))
     split = _split_at_rare_words(documents.sparkSession, F.col("text"), vocabulary, folded)
     return documents.withColumn(parts, split).withColumn("token_ids", F.flatten(completed)).drop(parts)
 
@@ -86,45 +90,74 @@ def pack_ids(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def fold_word(word: Column, vocabulary: Vocabulary) -> Column:
-    """The ids that the merges make of one word, given as binary.
+    """The ids that the merges make of one word, given as binary of 1 to `FOLD_BYTES` bytes.
 
-    The fold's state is the ids so far and, beside each, the rank of merging it with the next. A merge sets the
-    ranks around it to null, and only those are looked up again.
+    The fold's state is one number for each token so far, which packs the rank of merging it with the next, its
+    place, its id and the next one's id. The least number is thus the merge to make, and only the two numbers
+    beside it need a new rank.
     """
-    ranks = vocabulary.ranks()
-    merge_rank = _merge_lookup(ranks, len(vocabulary.pieces))
-    byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
+    ranks, layout = vocabulary.ranks(), _PairLayout(len(vocabulary.pieces).bit_length())
+    any_merge = _merge_lookup(ranks, layout)
+    byte_merge = _merge_lookup({piece: rank for piece, rank in ranks.items() if len(piece) <= 2}, layout)
+    byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
 
-    def state(ids: Column, pair_ranks: Column) -> Column:
-        return F.struct(ids.alias("ids"), pair_ranks.alias("ranks"))
+    def merge(pairs: Column, best: Column, at: Column) -> Column:
+        def after_merge(pair: Column, place: Column) -> Column:
+            ids = F.when(place == at, layout.ids(layout.rank(best), layout.right(pair))).otherwise(
+                layout.ids(layout.left(pair), layout.rank(best))
+            )
+            reranked = _let(ids, lambda ids: layout.pack(any_merge(ids), place, ids))
+            return F.when(place > at, pair - layout.one_place).when(place < at - 1, pair).otherwise(reranked)
 
-    def unknown(count: Column) -> Column:
-        return F.array_repeat(F.lit(None).cast("int"), count)
+        return F.transform(F.array_remove(pairs, best), after_merge)
 
-    def merge_at(ids: Column, known: Column, place: Column) -> Column:
-        before, after = F.greatest(place - 2, F.lit(0)), place + 2
-        return state(
-            F.concat(F.slice(ids, 1, place - 1), F.slice(known, place, 1), F.slice(ids, after, F.size(ids))),
-            F.concat(F.slice(known, 1, before), unknown(place - before), F.slice(known, after, F.size(ids))),
-        )
+    def step(pairs: Column, _: Column) -> Column:
+        def merge_if_ranked(best: Column) -> Column:
+            merged = _let(layout.place(best), lambda at: merge(pairs, best, at))
+            return F.when(layout.rank(best) == layout.nothing, pairs).otherwise(merged)
 
-    def merge_best(ids: Column, known: Column) -> Column:
-        place = F.array_position(known, F.array_min(known)).cast("int")
-        merged = _let(place, lambda place: merge_at(ids, known, place))
-        return F.when(F.array_min(known) < NO_MERGE, merged).otherwise(state(ids, unknown(F.lit(0))))
-
-    def step(so_far: Column, _: Column) -> Column:
-        ids = so_far["ids"]
-        known = F.transform(so_far["ranks"], lambda rank, at: F.coalesce(rank, merge_rank(ids[at], F.get(ids, at + 1))))
-        return _let(known, lambda known: merge_best(ids, known))
+        return _let(F.array_min(pairs), merge_if_ranked)
 
     def fold(ids: Column) -> Column:
-        return F.aggregate(ids, state(ids, unknown(F.size(ids))), step, lambda final: final["ids"])
+        neighbours = F.transform(ids, lambda left, at: layout.ids(left, F.nvl(F.get(ids, at + 1), layout.nothing)))
+        pairs = F.transform(neighbours, lambda ids, place: layout.pack(byte_merge(ids), place, ids))
+        return F.transform(F.aggregate(ids, pairs, step), lambda pair: layout.left(pair).cast("int"))
+
+    letters = F.split(F.decode(word, "ISO-8859-1"), "")
+    return _let(F.transform(letters, lambda letter: byte_ids[F.ascii(letter)]), fold)
+
+
+@dataclass(frozen=True)
+class _PairLayout:
+    """How a rank, a place and two ids share 63 bits. The greatest value of a field stands for no rank or no token."""
+
+    id_bits: int
+
+    @property
+    def nothing(self) -> Column:
+        return F.lit((1 << self.id_bits) - 1).cast("bigint")
+
+    @property
+    def one_place(self) -> int:
+        return 1 << 2 * self.id_bits
+
+    def ids(self, left: Column, right: Column) -> Column:
+        return F.shiftleft(left, self.id_bits).bitwiseOR(right)
 
-    def byte_at(place: Column) -> Column:
-        return F.ascii(F.decode(F.substring(word, place + 1, F.lit(1)), "ISO-8859-1"))
+    def pack(self, rank: Column, place: Column, ids: Column) -> Column:
+        return F.shiftleft(F.shiftleft(rank, PLACE_BITS).bitwiseOR(place), 2 * self.id_bits).bitwiseOR(ids)
 
-    return _let(F.transform(unknown(F.length(word)), lambda _, place: byte_ids[byte_at(place)]), fold)
+    def rank(self, pair: Column) -> Column:
+        return F.shiftright(pair, PLACE_BITS + 2 * self.id_bits)
+
+    def place(self, pair: Column) -> Column:
+        return F.shiftright(pair, 2 * self.id_bits).bitwiseAND(FOLD_BYTES - 1).cast("int")
+
+    def left(self, pair: Column) -> Column:
+        return F.shiftright(pair, self.id_bits).bitwiseAND(self.nothing)
+
+    def right(self, pair: Column) -> Column:
+        return pair.bitwiseAND(self.nothing)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -137,24 +170,22 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _merge_lookup(ranks: dict[bytes, int], size: int) -> Callable[[Column, Column], Column]:
-    """A function from two ids to the rank of their pieces put together, or `NO_MERGE`.
+def _merge_lookup(ranks: dict[bytes, int], layout: _PairLayout) -> Callable[[Column], Column]:
+    """A function from two packed ids to the rank of their pieces put together, or to `layout.nothing`.
 
     Spark searches a map from front to back, so the literal is an array of short maps, picked by the key's remainder.
     """
-    buckets: list[dict[int, int]] = [{} for _ in range(MERGE_BUCKETS)]
-    for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            if piece[:cut] in ranks and piece[cut:] in ranks:
-                pair = ranks[piece[:cut]] * size + ranks[piece[cut:]]
-                buckets[pair % MERGE_BUCKETS][pair] = rank
-    rank_map = _literal(buckets, "array<map<string, int>>").cast("array<map<bigint, int>>")
-
-    def merge_rank(left: Column, right: Column) -> Column:
-        pair = left.cast("bigint") * size + right
-        return F.coalesce(rank_map[(pair % MERGE_BUCKETS).cast("int")][pair], F.lit(NO_MERGE))
-
-    return merge_rank
+    merges = {
+        ranks[piece[:cut]] << layout.id_bits | ranks[piece[cut:]]: rank
+        for piece, rank in ranks.items()
+        for cut in range(1, len(piece))
+        if piece[:cut] in ranks and piece[cut:] in ranks
+    }
+    buckets: list[dict[int, int]] = [{} for _ in range(len(merges) // MERGES_PER_MAP | 1)]
+    for ids, rank in merges.items():
+        buckets[ids % len(buckets)][ids] = rank
+    rank_map = _literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
+    return lambda ids: F.coalesce(rank_map[ids % len(buckets)][ids], layout.nothing)
 
 
 def _concatenated(ids: Column, pieces: Sequence[bytes | None]) -> Column:
@@ -165,7 +196,7 @@ def _concatenated(ids: Column, pieces: Sequence[bytes | None]) -> Column:
 
 
 def _common_words(documents: DataFrame, pattern: str, limit: int) -> DataFrame:
-    """The `limit` short words that recur most in the whole corpus, stored and spread over tasks."""
+    """The short words that recur most in the whole corpus, `limit` of them at most, spread over tasks."""
     splitter = regex.compile(pattern)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,12 +223,13 @@ def _common_words(documents: DataFrame, pattern: str, limit: int) -> DataFrame:
 
 
 def _split_at_rare_words(spark: SparkSession, text: Column, vocabulary: Vocabulary, folded: pa.Table) -> Column:
-    """The text as parts: the `ids` of a run of known words, then a `rare_word` to fold, which is empty at the end."""
+    """The text as parts: each has the `ids` of a run of known words, or else a `rare_word` to fold."""
     shared = spark.sparkContext.broadcast(_KnownWords(vocabulary, folded))
 
     @F.arrow_udf("array<struct<ids: array<int>, rare_word: binary>>")
-    def split(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.split(part) for part in text_slices(texts)])
+    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(shared.value.split, text_slices(texts))
 
     return split(text)
 
@@ -215,25 +247,25 @@ class _KnownWords:
         self.numbers: dict[str, int] = {}
 
     def split(self, texts: pa.LargeBinaryArray) -> pa.ListArray:
+        # The dictionary is many times the size of the arrays, so each worker builds its own after the broadcast.
         if not self.numbers:
             self.numbers = {word.as_py().decode(errors="surrogateescape"): at for at, word in enumerate(self.words)}
+        # An empty word, which is never known, closes each text's last run.
         per_text = [[*_words(text, self.splitter), ""] for text in texts]
         words = list(chain.from_iterable(per_text))
         numbers = np.fromiter(map(self.numbers.get, words, repeat(len(self.words))), np.int64, len(words))
         rare = np.flatnonzero(numbers == len(self.words))
-        rare_words = [words[place].encode() for place in rare.tolist()]
-
         word_ids = pa.LargeListArray.from_arrays(self.offsets, self.ids).take(numbers)
         runs = ragged_lists(np.diff(word_ids.offsets.to_numpy()[rare], prepend=0), word_ids.flatten())
-        if max(map(len, rare_words), default=0) > FOLD_BYTES:
-            runs, rare_words = self._with_long_words_merged(runs, rare_words)
-        parts = pa.StructArray.from_arrays([runs, pa.array(rare_words, pa.binary())], ["ids", "rare_word"])
-        return ragged_lists(np.diff(rare.searchsorted(offsets_of(list(map(len, per_text))))), parts)
-
-    def _with_long_words_merged(self, runs: pa.ListArray, words: list[bytes]) -> tuple[pa.ListArray, list[bytes]]:
-        merged = {word: _merge_with_heap(word, self.ranks) for word in set(words) if len(word) > FOLD_BYTES}
-        longer = [ids + merged.get(word, []) for ids, word in zip(runs.to_pylist(), words, strict=True)]
-        return pa.array(longer, runs.type), [b"" if word in merged else word for word in words]
+
+        rare_words = [words[place].encode() for place in rare.tolist()]
+        unfoldable = {word for word in rare_words if not 0 < len(word) <= FOLD_BYTES}
+        merged = {word: _merge_with_heap(word, self.ranks) for word in unfoldable}
+        ids = pa.concat_arrays([runs, pa.array(map(merged.get, rare_words), runs.type)])
+        to_fold = pa.array([None] * len(runs) + rare_words, pa.binary())
+        in_turn = np.arange(2 * len(runs)).reshape(2, -1).T.ravel()
+        parts = pa.StructArray.from_arrays([ids, to_fold], ["ids", "rare_word"]).take(in_turn)
+        return ragged_lists(2 * np.diff(rare.searchsorted(offsets_of(list(map(len, per_text))))), parts)
 
 
 def _words(text: pa.BinaryScalar, splitter: "regex.Pattern") -> list[str]:

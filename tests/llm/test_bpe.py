@@ -40,7 +40,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
 def test_merges_go_by_rank_then_from_the_left(spark, common_words):
     rows = [(1, "aaa"), (1, "aaa"), (None, "abc"), (2, "aaaaa"), (3, "xyz"), (3, "xyz")]
     encoded = encode(documents(spark, rows).withColumn("token_ids", F.lit("mine")), TINY, common_words)
-    assert sorted(row.token_ids for row in encoded.collect()) == [[97, 257], [256, 97], [256, 97], [260, 97], [261], [261]]
+    found = sorted(row.token_ids for row in encoded.collect())
+    assert found == [[97, 257], [256, 97], [256, 97], [260, 97], [261], [261]]
 
 
 def test_an_empty_table_and_unknown_ids(spark):
