@@ -1,22 +1,25 @@
 """Removing repeated passages by sliding spans of sentences (after Raffel et al., JMLR 2020)."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from epilake.functions.arithmetic import or_zero
-from epilake.llm.arrays import as_bytes, offsets_of, ragged_lists
+from epilake.llm.arrays import as_bytes, offsets_of
 from epilake.llm.frames import attach, private_name
 from epilake.workspace import materialize
 
 # A sentence ends with its line, at a stop before white space, or at a full-width stop. It owns the space after it.
 SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*+(?=\s))\s*""")
-SPAN_TYPE = "array<struct<hash: bigint, first: int, last: int>>"
+SPAN_SCHEMA = "doc_id bigint, document bigint, hash bigint, first int, last int"
 CUT_TYPE = "struct<text: binary, removed: array<struct<start: int, end: int>>, sentences: int>"
 
 
@@ -48,7 +51,8 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     `start` and exclusive `end` of each gap, in code points of the original. Texts are shuffled once at most.
     """
     identity = F.xxhash64("doc_id", "text")
-    spans = materialize(documents.select("doc_id", identity.alias("document"), F.inline(_spans(F.col("text"), rule))))
+    texts = documents.select(F.col("doc_id").cast("bigint"), identity.alias("document"), "text")
+    spans = materialize(texts.mapInArrow(partial(_spans, rule=rule), SPAN_SCHEMA))
     cuts = materialize(
         _later_occurrences(spans).groupBy("document").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     )
@@ -81,27 +85,26 @@ def split_sentences(text: str) -> tuple[list[int], list[str]]:
 
 
 def _later_occurrences(spans: DataFrame) -> DataFrame:
-    """The spans whose hash also occurs earlier.
+    """The runs that also occur earlier: those that their own batch has settled, and the losers among the others.
 
-    Most hashes occur once, so they are first counted on their own, which shuffles least. Both aggregates combine on
-    the map side; a passage that a third of all documents share is one row per task.
+    One shuffle on the hash joins the occurrences from all over the corpus. Each batch sends only its first, so
+    even a passage that a third of all documents share is one row per batch.
     """
-    repeated = materialize(spans.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    occurrences = materialize(attach(spans, repeated, {"hash": F.col("hash")}, "left_semi"))
-    place = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "document", "first")
-    firsts = materialize(occurrences.groupBy("hash").agg(F.min(place).alias("origin")))
-    return attach(occurrences, firsts, {"hash": F.col("hash")}, "inner").where(place != F.col("origin"))
-
-
-def _spans(text: Column, rule: SpanRule) -> Column:
-    @F.arrow_udf(SPAN_TYPE)
-    def sentence_spans(texts: pa.Array) -> pa.Array:
-        found = [_hash_runs(split_sentences(_decoded(text))[1], rule) for text in as_bytes(texts)]
-        fields = [np.concatenate(field) for field in zip(*found, strict=True)]
-        spans = pa.StructArray.from_arrays(fields, ["hash", "first", "last"])
-        return ragged_lists(np.array([len(hashes) for hashes, _, _ in found]), spans)
-
-    return sentence_spans.asNondeterministic()(text)
+    in_order = Window.partitionBy("hash").orderBy(F.asc_nulls_last("doc_id"), "document", "first")
+    contenders = spans.where(F.col("hash").isNotNull()).withColumn("rank", F.rank().over(in_order))
+    return spans.where(F.col("hash").isNull()).union(contenders.where(F.col("rank") > 1).drop("rank"))
+
+
+def _spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
+    """Every run of every text. A run that repeats an earlier one of its batch needs no `hash`, and gets none."""
+    for batch in batches:
+        ordered = batch.sort_by([("doc_id", "ascending"), ("document", "ascending")])
+        texts = ordered.take(np.sort(np.unique(ordered["document"], return_index=True)[1]))
+        found = [_hash_runs(split_sentences(_decoded(text))[1], rule) for text in as_bytes(texts["text"])]
+        hashes, first, last = (np.concatenate(field) for field in zip(*found, strict=True))
+        owners = texts.drop_columns("text").take(np.repeat(np.arange(len(found)), [len(runs[0]) for runs in found]))
+        unsettled = pa.array(hashes, mask=pd.Index(hashes).duplicated())
+        yield owners.append_column("hash", unsettled).append_column("first", first).append_column("last", last)
 
 
 def _hash_runs(sentences: list[str], rule: SpanRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -11,7 +11,11 @@ def few_partitions(spark):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Send even a few rows down the paths for huge inputs: no broadcasts, and every shuffle over several tasks."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    """Send even a few rows down the paths for huge inputs: no broadcasts, several tasks, many batches."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "13",
+    }
     with session_settings(spark, settings):
         yield
