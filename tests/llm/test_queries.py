@@ -1,6 +1,7 @@
 """The queries and the pipeline on the sample tables."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -8,15 +9,16 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from epilake.jobs import expected_sql
 from epilake.llm import queries
 from epilake.workspace import materialize
-from tests.llm.corpus import DOCUMENT_SCHEMA, LABEL_SCHEMA, least_connected
+from tests.llm.corpus import DOCUMENT_SCHEMA, LABEL_SCHEMA, documents, frame, least_connected, prose
 from tests.llm.test_secrets import by_regular_expressions
 from tests.llm.test_simhash import plain_fingerprint
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def column_by_id(data_dir: str, table: str, name: str) -> dict:
@@ -85,3 +87,14 @@ def test_the_pipeline_on_empty_tables(spark, tmp_path):
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "tokens")])
     assert spark.read.parquet(str(tmp_path / "tokens")).select("token_ids").collect() == []
+
+
+def test_the_pipeline_on_odd_rows(spark, tmp_path):
+    chance = random.Random(18)
+    text, long = prose(chance, 5), prose(chance, 10_000)
+    rows = [(None, text), (None, text), (1, None), (2, ""), (3, long, None, None, -1), (3, "Other text, same id.")]
+    docs = documents(spark, rows).withColumns(dict.fromkeys(["score", "size", "kept", "token_ids"], F.lit("mine")))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, LABEL_SCHEMA, [(None, 0), (3, None)]).write.parquet(str(tmp_path / "labels.parquet"))
+    encoded = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "decoded_sha256")
+    assert_same_rows(encoded, [(doc_id, sha256(text)) for doc_id, text, *_ in (rows[0], *rows[4:])])

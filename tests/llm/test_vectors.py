@@ -71,3 +71,10 @@ def test_duplicates_among_odd_rows(spark):
 def test_empty_tables(spark):
     nothing = vectors(spark, [])
     assert search(build_index(nothing), nothing).collect() == semantic_duplicates(nothing).collect() == []
+
+
+def test_a_search_without_queries_or_without_other_vectors_finds_nothing(spark):
+    one, nothing = vectors(spark, [(1, [1, 0])]), vectors(spark, [])
+    index = build_index(one)
+    assert search(index, nothing).collect() == search(index, one).collect() == []
+    assert search(build_index(nothing), vectors(spark, [(1, [1])])).collect() == []
