@@ -12,11 +12,12 @@ import os
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,21 @@ class Vocabulary:
     def ranks(self) -> dict[bytes, int]:
         return {piece: rank for rank, piece in enumerate(self.pieces) if piece}
 
+    @cached_property
+    def merges(self) -> dict[tuple[int, int], int]:
+        """The rank of each pair of ids that can be merged.
+
+        No merge reaches across the ends of a token that comes about, so its bytes merge as they would on their own.
+        Of all the ways to cut it in two, only the one that this leads to is ever met.
+        """
+        ranks, merges = self.ranks(), {}
+        for piece in [piece for piece in ranks if len(piece) > 1]:
+            rank = ranks.pop(piece)
+            if len(halves := _merge_with_heap(piece, ranks)) == 2:
+                merges[halves[0], halves[1]] = rank
+            ranks[piece] = rank
+        return merges
+
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS) -> DataFrame:
     """Add `token_ids`, the encoding of the row's whole text; no ids for a null or empty one.
@@ -97,8 +113,8 @@ def fold_word(word: Column, vocabulary: Vocabulary) -> Column:
     beside it need a new rank.
     """
     ranks, layout = vocabulary.ranks(), _PairLayout(len(vocabulary.pieces).bit_length())
-    any_merge = _merge_lookup(ranks, layout)
-    byte_merge = _merge_lookup({piece: rank for piece, rank in ranks.items() if len(piece) <= 2}, layout)
+    of_two_bytes = {ids: rank for ids, rank in vocabulary.merges.items() if len(vocabulary.pieces[rank]) == 2}
+    any_merge, byte_merge = _merge_lookup(vocabulary.merges, layout), _merge_lookup(of_two_bytes, layout)
     byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
 
     def merge(pairs: Column, best: Column, at: Column) -> Column:
@@ -170,19 +186,14 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _merge_lookup(ranks: dict[bytes, int], layout: _PairLayout) -> Callable[[Column], Column]:
+def _merge_lookup(merges: dict[tuple[int, int], int], layout: _PairLayout) -> Callable[[Column], Column]:
     """A function from two packed ids to the rank of their pieces put together, or to `layout.nothing`.
 
     Spark searches a map from front to back, so the literal is an array of short maps, picked by the key's remainder.
     """
-    merges = {
-        ranks[piece[:cut]] << layout.id_bits | ranks[piece[cut:]]: rank
-        for piece, rank in ranks.items()
-        for cut in range(1, len(piece))
-        if piece[:cut] in ranks and piece[cut:] in ranks
-    }
     buckets: list[dict[int, int]] = [{} for _ in range(len(merges) // MERGES_PER_MAP | 1)]
-    for ids, rank in merges.items():
+    for (left, right), rank in merges.items():
+        ids = left << layout.id_bits | right
         buckets[ids % len(buckets)][ids] = rank
     rank_map = _literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
     return lambda ids: F.coalesce(rank_map[ids % len(buckets)][ids], layout.nothing)
@@ -190,13 +201,12 @@ def _merge_lookup(ranks: dict[bytes, int], layout: _PairLayout) -> Callable[[Col
 
 def _concatenated(ids: Column, pieces: Sequence[bytes | None]) -> Column:
     """The ids' pieces end to end. Only strings can be joined in one step; casting to them leaves bytes as they are."""
-    encoded = [base64.b64encode(piece or b"").decode() for piece in pieces]
-    table = _literal(encoded, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
+    table = _literal([base64.b64encode(piece or b"").decode() for piece in pieces], "array<binary>")
+    return F.array_join(F.transform(ids, lambda token: F.get(table, token)).cast("array<string>"), "").cast("binary")
 
 
 def _common_words(documents: DataFrame, pattern: str, limit: int) -> DataFrame:
-    """The short words that recur most in the whole corpus, `limit` of them at most, spread over tasks."""
+    """The short words that recur most in the whole corpus, `limit` of them at most, stored as a file per task."""
     splitter = regex.compile(pattern)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +229,7 @@ def _common_words(documents: DataFrame, pattern: str, limit: int) -> DataFrame:
         if (words := words + words_with_count) <= limit:
             least = count
     tasks = documents.sparkSession.sparkContext.defaultParallelism
-    return recurring.where(F.col("n") >= F.lit(least)).select("word").repartition(tasks)
+    return materialize(recurring.where(F.col("n") >= F.lit(least)).select("word").repartition(tasks))
 
 
 def _split_at_rare_words(spark: SparkSession, text: Column, vocabulary: Vocabulary, folded: pa.Table) -> Column:
@@ -240,22 +250,25 @@ class _KnownWords:
     def __init__(self, vocabulary: Vocabulary, folded: pa.Table) -> None:
         self.ranks = vocabulary.ranks()
         self.splitter = regex.compile(vocabulary.pattern)
-        self.words = pa.concat_arrays([folded["word"].combine_chunks(), pa.array(self.ranks, folded["word"].type)])
-        self.ids = np.concatenate([pc.list_flatten(folded["ids"]), list(self.ranks.values())]).astype(np.int32)
-        lengths = [pc.list_value_length(folded["ids"]), np.ones(len(self.ranks), np.int32), [0]]
-        self.offsets = offsets_of(np.concatenate(lengths))
-        self.numbers: dict[str, int] = {}
+        pq.write_table(folded, packed := pa.BufferOutputStream(), compression="zstd")
+        self.packed = packed.getvalue().to_pybytes()
+
+    @cached_property
+    def table(self) -> tuple[dict[str, int], pa.ListArray]:
+        """Each word's number, and the ids under each number; 0 has none. Workers unpack this for themselves."""
+        folded = pq.ParquetFile(pa.BufferReader(self.packed)).read(use_threads=False)
+        words = chain((word.as_py() for word in folded["word"]), self.ranks)
+        nothing, tokens = [[]], [[rank] for rank in self.ranks.values()]
+        ids = pa.chunked_array([nothing, *folded["ids"].chunks, tokens], folded["ids"].type).combine_chunks()
+        return {word.decode(errors="surrogateescape"): number for number, word in enumerate(words, 1)}, ids
 
     def split(self, texts: pa.LargeBinaryArray) -> pa.ListArray:
-        # The dictionary is many times the size of the arrays, so each worker builds its own after the broadcast.
-        if not self.numbers:
-            self.numbers = {word.as_py().decode(errors="surrogateescape"): at for at, word in enumerate(self.words)}
+        number_of, ids_of = self.table
         # An empty word, which is never known, closes each text's last run.
         per_text = [[*_words(text, self.splitter), ""] for text in texts]
         words = list(chain.from_iterable(per_text))
-        numbers = np.fromiter(map(self.numbers.get, words, repeat(len(self.words))), np.int64, len(words))
-        rare = np.flatnonzero(numbers == len(self.words))
-        word_ids = pa.LargeListArray.from_arrays(self.offsets, self.ids).take(numbers)
+        numbers = np.fromiter(map(number_of.get, words, repeat(0)), np.int64, len(words))
+        rare, word_ids = np.flatnonzero(numbers == 0), ids_of.take(numbers)
         runs = ragged_lists(np.diff(word_ids.offsets.to_numpy()[rare], prepend=0), word_ids.flatten())
 
         rare_words = [words[place].encode() for place in rare.tolist()]
