@@ -91,7 +91,7 @@ class TextCnn:
 
     def peaks(self, batch: Batch) -> np.ndarray:
         """Each filter's highest response in each text, found a bounded stretch of positions at a time."""
-        peaks = np.full((len(batch.offsets) - 1, len(self.biases)), -np.inf, np.float32)
+        peaks = np.full((len(batch.offsets) - 1, len(self.biases)), -np.inf, self.kernels[0].dtype)
         starts, overlap = batch.offsets[:-1], max(map(len, self.kernels))
         for first in range(0, batch.rows.shape[1], POSITIONS_AT_ONCE):
             end = first + POSITIONS_AT_ONCE
