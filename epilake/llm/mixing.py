@@ -14,8 +14,8 @@ MAX_EPOCHS = 3
 SEED = 0
 
 # A draw has DRAW_BITS bits, of which each pass of the search for a source's cutoff settles DIGIT_BITS.
-DRAW_BITS = 60
-DIGIT_BITS = 15
+DRAW_BITS = 56
+DIGIT_BITS = 8
 
 
 def word_count(text: Column) -> Column:

@@ -4,7 +4,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from epilake.llm import mixing
 from epilake.llm.mixing import allot_copies, apply_mix, cyclic_weights, measure_documents, plan_mix
 from tests.llm.corpus import documents
 
@@ -26,8 +25,7 @@ def test_excess_is_shared_out_until_no_source_is_over(spark):
     assert dict(everything) == {name: 2 * size for name, size in sizes.items()}
 
 
-def test_sources_come_within_half_a_document_of_their_targets(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(mixing, "DIGIT_BITS", 6)
+def test_sources_come_within_half_a_document_of_their_targets(spark, as_if_huge):
     corpus = documents(spark, uneven_corpus())
     measured = measure_documents(corpus)
     plan = plan_mix(measured, cyclic_weights(measured, (1, 2, 3)))
