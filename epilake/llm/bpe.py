@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from epilake.llm.arrays import as_bytes, offsets_of, ragged_lists, text_slices
 from epilake.llm.frames import private_name
+from epilake.session import session_settings
 from epilake.workspace import materialize
 
 # The split pattern that the public 50k rank files were made with.
@@ -38,6 +39,9 @@ COMMON_WORDS = 500_000
 COMMON_WORD_BYTES = 32
 WORDS_COUNTED_AT_ONCE = 500_000
 
+# Spark keeps a description of every query that it has run, and would spell out megabytes of literals in each.
+BRIEF_PLANS = {"spark.sql.ui.explainMode": "simple", "spark.sql.debug.maxToStringFields": "1"}
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -87,7 +91,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, common_words: int = COM
     words, and has no bearing on the result.
     """
     common = _common_words(documents, vocabulary.pattern, common_words)
-    folded = common.select("word", fold_word(F.col("word"), vocabulary).alias("ids")).toArrow()
+    with session_settings(documents.sparkSession, BRIEF_PLANS):
+        folded = common.select("word", fold_word(F.col("word"), vocabulary).alias("ids")).toArrow()
 
     parts = private_name("parts")
     completed = F.transform(parts, lambda part: F.coalesce(part["ids"], fold_word(part["rare_word"], vocabulary)))
@@ -95,6 +100,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, common_words: int = COM
     return documents.withColumn(parts, split).withColumn("token_ids", F.flatten(completed)).drop(parts)
 
 
+def stored(encoded: DataFrame) -> DataFrame:
+    """Compute encoded or decoded rows into working storage, so that later plans are free of the vocabulary."""
+    with session_settings(encoded.sparkSession, BRIEF_PLANS):
+        return materialize(encoded)
+
+
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for; null for null. Ids that are null or not in the vocabulary add nothing."""
     return _concatenated(token_ids, vocabulary.pieces)

@@ -85,7 +85,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.read(RANK_FILE)
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return encoded.select("doc_id", *round_trip_digests(F.col("token_ids"), vocabulary))
+    return bpe.stored(encoded.select("doc_id", *round_trip_digests(F.col("token_ids"), vocabulary)))
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
