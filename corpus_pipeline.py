@@ -45,7 +45,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row of the mix, with the digests by which to check that they decode to its text."""
     vocabulary = bpe.Vocabulary.read(RANK_FILE)
     digests = round_trip_digests(F.col("token_ids"), vocabulary)
-    return bpe.encode(docs, vocabulary).select("doc_id", *digests, "lang", "source", "token_ids")
+    return bpe.stored(bpe.encode(docs, vocabulary).select("doc_id", *digests, "lang", "source", "token_ids"))
 
 
 STAGES = [
