@@ -27,6 +27,7 @@ SPARK_NAMES_OF_DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp
 
 # Settings under which a few rows take the paths that are meant for huge inputs.
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.epilake.hot_key_rows": "5"}
+SMALL_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "128"}
 SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
