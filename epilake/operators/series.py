@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epilake.functions.arithmetic import is_finite
+from epilake.operators.sizing import task_count
 from epilake.schemas import (
     CONFIRMED_CASES,
     DAILY_HOSPITAL_INDICATORS,
@@ -51,6 +52,8 @@ def daily_series(reports: DataFrame, keys: Sequence[str], **figures: DayFigure)
 
     Such series hardly shrink when reduced, and their keys outweigh their figures. They therefore pass through both
     shuffles and the sort as one row per week. A day counts as reported if its first figure is not null.
+
+    Windows sort the unpacked days, so the number of tasks follows a count of the reports, not the packed size.
     """
     weekday = F.col("_weekday")
     week = [
@@ -62,7 +65,7 @@ def daily_series(reports: DataFrame, keys: Sequence[str], **figures: DayFigure)
         reports.withColumn("_weekday", F.weekday("date"))
         .groupBy(*keys, (F.unix_date("date") - weekday).alias("_monday"))
         .agg(F.array(*week).alias("_week"))
-        .repartition(*keys)
+        .repartition(task_count(reports), *keys)
         .sortWithinPartitions(*keys, "_monday")
         .select(*keys, "_monday", F.posexplode("_week").alias("_weekday", "_figures"))
         .select(*keys, F.date_from_unix_date(day).alias("reported_date"), "_figures.*", day.alias("day"))
