@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epilake.operators.joins import join_lookup, sized_for_broadcast
+from epilake.operators.joins import join_lookup, sift, sized_for_broadcast
 from epilake.operators.sequences import with_neighbours
 from epilake.operators.series import having_values
 from epilake.revisions.updates import NEW_YEAR_2021, UPDATE_ORDER, addressed_updates, is_withdrawn, received_before
@@ -42,12 +42,14 @@ def changes_since(cases: DataFrame, updates: DataFrame, moment: str) -> DataFram
         )
         .where(~F.col("revised_before") | ~F.col("earlier_count").eqNullSafe(F.col("new_count")))
     )
-    # Only reports without an earlier update need their first figure. If they are too many to filter by at the
-    # scan, picking them out would take the same shuffle as adding up all reports does.
+    # Only reports without an earlier update need their first figure. They are picked out at the scan; the few
+    # others that `sift` lets through find no partner in the join below.
     needed = sized_for_broadcast(revised.where(~F.col("revised_before")).select(*REPORT_KEY), is_stored=True)
     reports = having_values(cases, *REPORT_KEY)
     if needed.fits_broadcast:
         reports = join_lookup(reports, needed, REPORT_KEY, "left_semi")
+    else:
+        reports, _ = sift(reports, needed.rows)
     original = reports.groupBy(*REPORT_KEY).agg(F.sum("daily_count").alias("first_count"))
     old = F.when(F.col("revised_before"), F.col("earlier_count")).otherwise(F.col("first_count"))
     new = F.col("new_count")
