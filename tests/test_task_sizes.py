@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from epilake.quality.case_reports import find_wrong_rates
 from epilake.reports.sources import rising_totals
 from epilake.session import session_settings
 from epilake.workspace import materialize
@@ -31,3 +32,8 @@ def task_sizes(job, cases) -> list[int]:
 def test_rising_totals_keep_tasks_small(cases):
     sizes = task_sizes(rising_totals, cases)
     assert sum(sizes) == SOURCES * DAYS and max(sizes) <= 2 * ROWS_PER_TASK
+
+
+def test_the_rate_check_keeps_tasks_small(cases):
+    sizes, checked_days = task_sizes(find_wrong_rates, cases), DAYS - 13
+    assert sum(sizes) == SOURCES * checked_days and max(sizes) <= 2 * ROWS_PER_TASK * checked_days / DAYS
