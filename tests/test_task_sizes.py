@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epilake.quality.case_reports import find_wrong_rates
-from epilake.reports.sources import rising_totals
+from epilake.reports.sources import rising_totals, trend_lines
 from epilake.session import session_settings
 from epilake.workspace import materialize
 from tests.support import rows_in
@@ -37,3 +37,8 @@ def test_rising_totals_keep_tasks_small(cases):
 def test_the_rate_check_keeps_tasks_small(cases):
     sizes, checked_days = task_sizes(find_wrong_rates, cases), DAYS - 13
     assert sum(sizes) == SOURCES * checked_days and max(sizes) <= 2 * ROWS_PER_TASK * checked_days / DAYS
+
+
+def test_trend_lines_keep_tasks_small(cases):
+    sizes = task_sizes(trend_lines, cases)
+    assert sum(sizes) == SOURCES * DAYS and max(sizes) <= 2 * ROWS_PER_TASK
