@@ -1,5 +1,7 @@
 """Undoing the reporting delay by Richardson-Lucy deconvolution."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,9 @@ from epilake.sources.feeds import read_feed
 # The share of cases that is reported 0, 1, ... 6 days after onset.
 DELAY_WEIGHTS = np.array([1, 2, 3, 4, 3, 2, 1]) / 16
 
+# About so many reported days are deconvolved at once, each taking a place in a dozen working arrays.
+SLICE_DAYS = 1 << 15
+
 _ONSETS_TYPE = "array<struct<onset_date date, coverage double, onsets double>>"
 
 
@@ -22,7 +27,7 @@ def back_project(cases: DataFrame, iterations: int = 10) -> DataFrame:
     """
     report = F.struct("day", F.greatest("day_count", F.lit(0)).cast("double").alias("count"))
     series = source_day_cases(cases).groupBy(*SOURCE_KEY).agg(F.sort_array(F.collect_list(report)).alias("reports"))
-    deconvolve = F.arrow_udf(lambda reports: _deconvolve(reports, iterations), _ONSETS_TYPE)
+    deconvolve = F.arrow_udf(lambda reports: _deconvolve_in_slices(reports, iterations), _ONSETS_TYPE)
     return series.select(*SOURCE_KEY, F.inline(deconvolve("reports")))
 
 
@@ -35,6 +40,14 @@ def infection_back_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return back_project(read_feed(spark, data_dir, CASES_DEATHS))
 
 
+def _deconvolve_in_slices(series: pa.ListArray, iterations: int) -> pa.ListArray:
+    """Spark limits a batch by its number of series, however long they are, so it is cut up by days between series."""
+    lengths = series.value_lengths().to_numpy()
+    _, starts = np.unique((np.cumsum(lengths) - lengths) // SLICE_DAYS, return_index=True)
+    slices = (series[start:end] for start, end in pairwise([*starts, len(series)]))
+    return pa.concat_arrays([_deconvolve(some, iterations) for some in slices])
+
+
 def _deconvolve(series: pa.ListArray, iterations: int) -> pa.ListArray:
     """Deconvolve a batch of series at once by laying them end to end on one axis.
 

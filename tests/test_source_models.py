@@ -1,12 +1,16 @@
 """Models fitted per source, against their definitions worked out by hand."""
 
 import math
+import tracemalloc
 from collections import defaultdict
 from datetime import date, timedelta
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from epilake.models.back_projection import infection_back_projection
+from epilake.models.back_projection import back_project, infection_back_projection
 from epilake.models.growth import fit_growth, source_growth_rates
 from epilake.models.reproduction import estimate_reproduction, serial_interval
 from epilake.schemas import CASES_DEATHS
@@ -40,6 +44,23 @@ def test_back_projection_equals_the_iteration_by_hand(spark, awkward_dir, series
     assert_same_rows(infection_back_projection(spark, awkward_dir), expected)
 
 
+def test_back_projecting_many_long_series_takes_little_memory_beyond_the_result(spark, monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", Mock(wraps=F.arrow_udf))
+    back_project(feed_frame(spark, CASES_DEATHS, []))
+    kernel = F.arrow_udf.call_args.args[0]
+    reports = pa.list_(pa.struct([("day", pa.int32()), ("count", pa.float64())]))
+    few = pa.array([[(day, day % 11.0) for day in range(0, 900, step)] for step in (1, 2, 9, 900)], reports)
+    many = pa.concat_arrays([few] * 400)
+    tracemalloc.start()
+    try:
+        onsets = kernel(many)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert onsets.equals(pa.concat_arrays([kernel(few)] * 400))
+    assert peak < 1.5 * onsets.nbytes
+
+
 def assert_is_maximum_likelihood(fit, counts: dict[int, int]) -> None:
     means = {offset: fit.start_level * fit.daily_factor**offset for offset in counts}
     assert fit.day_count == len(counts)
