@@ -88,8 +88,8 @@ def _is_other_indicator() -> Column:
 
 
 def _pivot(reports: DataFrame) -> DataFrame:
-    flags = [F.bool_or(F.col("indicator") == label).alias(f"has_{name}") for label, name in CASE_INDICATORS.items()]
-    return pivot_cases(reports, *flags)
+    flags = {f"has_{name}": (F.bool_or, F.col("indicator") == label) for label, name in CASE_INDICATORS.items()}
+    return pivot_cases(reports, **flags)
 
 
 def _unpivot(wide: DataFrame) -> DataFrame:
