@@ -9,7 +9,6 @@ import base64
 import heapq
 import json
 import os
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,18 +17,15 @@ from itertools import chain, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epilake.llm.arrays import as_bytes, offsets_of, ragged_lists, text_slices
+from epilake.llm.arrays import ragged_lists, text_slices
 from epilake.llm.frames import private_name
+from epilake.llm.splitting import SPLIT_PATTERN, split_words
 from epilake.session import session_settings
 from epilake.workspace import materialize
 
-# The split pattern that the public 50k rank files were made with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 MERGES_PER_MAP = 3
 # A fold takes time quadratic in the word's length. Longer words, such as rulers and blobs, are merged with a heap.
 PLACE_BITS = 8
@@ -218,17 +214,19 @@ def _concatenated(ids: Column, pieces: Sequence[bytes | None]) -> Column:
 
 def _common_words(documents: DataFrame, pattern: str, limit: int) -> DataFrame:
     """The short words that recur most in the whole corpus, `limit` of them at most, stored as a file per task."""
-    splitter = regex.compile(pattern)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (text for batch in batches for text in as_bytes(batch["text"]))
-        for first in texts:
-            counts: Counter[str] = Counter()
-            for text in chain([first], texts):
-                counts.update(_words(text, splitter))
-                if len(counts) >= WORDS_COUNTED_AT_ONCE:
-                    break
-            yield pa.record_batch([pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        slices = (texts for batch in batches for texts in text_slices(batch["text"]))
+        tallies: list[pa.RecordBatch] = []
+        for texts in slices:
+            words, counts = split_words(texts, pattern).values.value_counts().flatten()
+            tallies.append(pa.record_batch({"word": words.cast(pa.binary()), "n": counts}))
+            if sum(map(len, tallies[1:])) >= WORDS_COUNTED_AT_ONCE:
+                tallies = [_added_up(tallies)]
+            if len(tallies[0]) >= WORDS_COUNTED_AT_ONCE:
+                yield tallies.pop(0)
+        if tallies:
+            yield _added_up(tallies)
 
     partial = documents.select("text").mapInArrow(count_words, "word binary, n bigint")
     totals = partial.where(F.length("word") <= COMMON_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
@@ -243,6 +241,15 @@ def _common_words(documents: DataFrame, pattern: str, limit: int) -> DataFrame:
     return materialize(recurring.where(F.col("n") >= F.lit(least)).select("word").repartition(tasks))
 
 
+def _added_up(tallies: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Several tallies of `word` and `n` as one, with a row for each word."""
+    stacked = pa.Table.from_batches(tallies)
+    words = stacked["word"].combine_chunks().dictionary_encode()
+    totals = np.zeros(len(words.dictionary), np.int64)
+    np.add.at(totals, words.indices.to_numpy(), stacked["n"].to_numpy())
+    return pa.record_batch({"word": words.dictionary, "n": totals})
+
+
 def _split_at_rare_words(spark: SparkSession, text: Column, vocabulary: Vocabulary, folded: pa.Table) -> Column:
     """The text as parts: each has the `ids` of a run of known words, or else a `rare_word` to fold."""
     shared = spark.sparkContext.broadcast(_KnownWords(vocabulary, folded))
@@ -260,40 +267,39 @@ class _KnownWords:
 
     def __init__(self, vocabulary: Vocabulary, folded: pa.Table) -> None:
         self.ranks = vocabulary.ranks()
-        self.splitter = regex.compile(vocabulary.pattern)
+        self.pattern = vocabulary.pattern
         pq.write_table(folded, packed := pa.BufferOutputStream(), compression="zstd")
         self.packed = packed.getvalue().to_pybytes()
 
     @cached_property
-    def table(self) -> tuple[dict[str, int], pa.ListArray]:
+    def table(self) -> tuple[dict[bytes, int], pa.ListArray]:
         """Each word's number, and the ids under each number; 0 has none. Workers unpack this for themselves."""
         folded = pq.ParquetFile(pa.BufferReader(self.packed)).read(use_threads=False)
         words = chain((word.as_py() for word in folded["word"]), self.ranks)
         nothing, tokens = [[]], [[rank] for rank in self.ranks.values()]
         ids = pa.chunked_array([nothing, *folded["ids"].chunks, tokens], folded["ids"].type).combine_chunks()
-        return {word.decode(errors="surrogateescape"): number for number, word in enumerate(words, 1)}, ids
+        return {word: number for number, word in enumerate(words, 1)}, ids
 
     def split(self, texts: pa.LargeBinaryArray) -> pa.ListArray:
         number_of, ids_of = self.table
-        # An empty word, which is never known, closes each text's last run.
-        per_text = [[*_words(text, self.splitter), ""] for text in texts]
-        words = list(chain.from_iterable(per_text))
-        numbers = np.fromiter(map(number_of.get, words, repeat(0)), np.int64, len(words))
+        per_text = split_words(texts, self.pattern)
+        words, text_offsets = per_text.values.dictionary_encode(), per_text.offsets.to_numpy()
+        distinct, occurrences = words.dictionary.to_numpy(zero_copy_only=False), words.indices.to_numpy()
+        numbers = np.fromiter(map(number_of.get, distinct, repeat(0)), np.int32, len(distinct)).take(occurrences)
         rare, word_ids = np.flatnonzero(numbers == 0), ids_of.take(numbers)
-        runs = ragged_lists(np.diff(word_ids.offsets.to_numpy()[rare], prepend=0), word_ids.flatten())
+        cuts = np.unique(np.concatenate([text_offsets, rare, rare + 1]))
+        runs = ragged_lists(np.diff(word_ids.offsets.to_numpy()[cuts]), word_ids.flatten())
 
-        rare_words = [words[place].encode() for place in rare.tolist()]
+        rare_words = distinct[occurrences[rare]].tolist()
         unfoldable = {word for word in rare_words if not 0 < len(word) <= FOLD_BYTES}
         merged = {word: _merge_with_heap(word, self.ranks) for word in unfoldable}
         ids = pa.concat_arrays([runs, pa.array(map(merged.get, rare_words), runs.type)])
         to_fold = pa.array([None] * len(runs) + rare_words, pa.binary())
-        in_turn = np.arange(2 * len(runs)).reshape(2, -1).T.ravel()
+        # Each rare word takes the place of the empty run that was cut out for it.
+        in_turn = np.arange(len(runs))
+        in_turn[cuts.searchsorted(rare)] = len(runs) + np.arange(len(rare))
         parts = pa.StructArray.from_arrays([ids, to_fold], ["ids", "rare_word"]).take(in_turn)
-        return ragged_lists(2 * np.diff(rare.searchsorted(offsets_of(list(map(len, per_text))))), parts)
-
-
-def _words(text: pa.BinaryScalar, splitter: "regex.Pattern") -> list[str]:
-    return splitter.findall(text.as_py().decode(errors="replace"), concurrent=False)
+        return ragged_lists(np.diff(cuts.searchsorted(text_offsets)), parts)
 
 
 def _merge_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:

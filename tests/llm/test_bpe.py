@@ -1,11 +1,12 @@
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from epilake.llm.bpe import FOLD_BYTES, SPLIT_PATTERN, Vocabulary, decode, encode, pack_ids
+from epilake.llm.bpe import FOLD_BYTES, SPLIT_PATTERN, Vocabulary, _KnownWords, decode, encode, pack_ids
 from epilake.llm.queries import RANK_FILE
 from tests.llm.corpus import documents, prose
 
@@ -48,3 +49,24 @@ def test_an_empty_table_and_unknown_ids(spark):
     assert encode(documents(spark, []), TINY).collect() == []
     ids = spark.createDataFrame([([97, None, 258, 999, -1, 257],), (None,)], "ids array<int>")
     assert [row[0] for row in ids.select(decode(F.col("ids"), TINY)).collect()] == [b"abc", None]
+
+
+def test_a_vocabulary_may_bring_its_own_split_pattern(spark):
+    encoded = encode(documents(spark, [(1, "aaaaa, bc aaaaa"), (2, "?")]), Vocabulary(TINY.pieces, r"\p{L}{1,3}"))
+    assert sorted(row.token_ids for row in encoded.collect()) == [[], [256, 97, 256, 257, 256, 97, 256]]
+
+
+def test_a_recurring_word_is_looked_up_once_for_many_texts():
+    asked = []
+
+    class Watched(dict):
+        def get(self, word, default=None):
+            asked.append(word)
+            return super().get(word, default)
+
+    known = _KnownWords(TINY, pa.table({"word": [b" ab"], "ids": pa.array([[32, 259]], pa.list_(pa.int32()))}))
+    known.table = Watched(known.table[0]), known.table[1]
+    parts = known.split(pa.array([b"xyz" + b" ab" * 100] * 50, pa.large_binary())).to_pylist()
+
+    assert [[token for part in text for token in part["ids"]] for text in parts] == [[261, *[32, 259] * 100]] * 50
+    assert len(asked) == 2
