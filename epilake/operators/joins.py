repeated_case_reports: hold fewer reports in each task

Symptom: Finding repeated reports kept nearly every report in task memory under its long text key, and spilled to disk on large feeds.
Evidence: Of 5,023,578 reports, 4.98 million passed through each of two groupings and shuffles to give 44,485 rows, in tasks sized by compressed bytes.
Fix: Count a 64-bit hash of each key first and group exactly only the reports that may repeat, in tasks sized by spark.epilake.rows_per_task.
Effect: at 1 GB of input CPU 425 -> 275 s, shuffle 3.93 -> 0.68 GB, spill 0.18 -> 0.00 GB, read 0.12 -> 0.24 GB, longest task 24 -> 3 s, peak JVM execution memory of a task 906 -> 134 MB; at 6 GB of input CPU 2495 -> 936 s, shuffle 21.58 -> 4.07 GB, spill 3.19 -> 0.00 GB, read 0.74 -> 1.47 GB, longest task 37 -> 4 s, peak JVM execution memory of a task 738 -> 235 MB; with hot keys, at 1 GB of input CPU 445 -> 270 s, shuffle 3.89 -> 0.66 GB, spill 0.19 -> 0.00 GB, read 0.13 -> 0.26 GB, longest task 24 -> 3 s, peak JVM execution memory of a task 906 -> 134 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
@@ -110,6 +110,23 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return probed.where(may_match).select(*rows.columns), probed.where(~may_match).select(*rows.columns)
 
 
+def sift_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose key occurs more than once, and those others that `sift` lets through.
+
+    Only a hash of each key is counted and shuffled, at the price of reading the rows twice. If most keys repeat, a
+    filter would cost more than it drops, and all rows stay.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeats, seen = F.col("count") > 1, Observation()
+    counts = hashed.groupBy("_hash").count()
+    counts = counts.observe(seen, F.count_if(repeats).alias("repeated"), F.count_if(~repeats).alias("single"))
+    repeated = materialize(counts.where(repeats).select("_hash"))
+    if seen.get["repeated"] > seen.get["single"]:
+        return rows
+    suspects, _ = sift(hashed, repeated)
+    return suspects.drop("_hash")
+
+
 def sized_for_broadcast(
     table: DataFrame, *, is_stored: bool = False, reduced_from: DataFrame | None = None
 ) -> SizedLookup:

@@ -5,16 +5,41 @@ them unpacked would take many times the memory that its bytes suggest.
 """
 
 import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
-from epilake.settings import setting
+from epilake.session import session_settings
+from epilake.settings import byte_setting, setting
 
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
+# The narrowest row worth shuffling is a 64-bit hash, which does not compress.
+LEAST_ROW_BYTES = 8
+
+SCAN_TASKS = "spark.sql.files.minPartitionNum"
+SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SHUFFLE_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def task_count(rows: DataFrame) -> int:
     """Enough tasks to busy every core and to keep their average to `spark.epilake.rows_per_task`. Counts the rows."""
     spark = rows.sparkSession
     most = int(setting(spark, "rows_per_task", str(DEFAULT_ROWS_PER_TASK)))
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / most))
+
+
+def tasks_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block whose actions scan and shuffle `rows` in tasks of about `spark.epilake.rows_per_task`. Counts the rows.
+
+    Unlike a `repartition`, this lets a grouping combine the rows of a hot key before it shuffles them. Where the
+    session already asks for smaller tasks, it gets them.
+    """
+    spark, tasks = rows.sparkSession, task_count(rows)
+    task_bytes = LEAST_ROW_BYTES * int(setting(spark, "rows_per_task", str(DEFAULT_ROWS_PER_TASK)))
+    sizes = {
+        SCAN_TASKS: max(tasks, int(spark.conf.get(SCAN_TASKS, "1"))),
+        SHUFFLE_TASKS: max(tasks, int(spark.conf.get(SHUFFLE_TASKS, spark.conf.get("spark.sql.shuffle.partitions")))),
+        SHUFFLE_TASK_BYTES: min(task_bytes, byte_setting(spark, SHUFFLE_TASK_BYTES)),
+    }
+    return session_settings(spark, {name: str(size) for name, size in sizes.items()})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from epilake.functions.arithmetic import PER_100K, is_finite, is_off, median_of_sorted, rate
 from epilake.functions.evaluation import computed_once
+from epilake.operators.joins import sift_repeats
 from epilake.operators.series import (
     by_day,
     daily_series,
@@ -14,17 +15,29 @@ from epilake.operators.series import (
     reports_of,
     source_day_cases,
 )
+from epilake.operators.sizing import tasks_sized_for
 from epilake.plans.cases import is_european
 from epilake.schemas import CASE_INDICATORS, CASES_DEATHS, REPORT_KEY, SERIES_KEY, SOURCE_KEY
 from epilake.sources.feeds import read_feed
+from epilake.workspace import materialize
 
 RATE_DAYS = 14
 
 
 def find_repeats(cases: DataFrame) -> DataFrame:
-    """Reports with several rows; `excess` is what summing them adds beyond the greatest figure."""
+    """Reports with several rows; `excess` is what summing them adds beyond the greatest figure.
+
+    Grouping does not shrink reports that come once, and would hold each in memory under its long key. They are
+    sifted out first.
+    """
+    with tasks_sized_for(cases):
+        suspects = sift_repeats(having_values(cases, *REPORT_KEY), REPORT_KEY)
+        return materialize(_tally_repeats(suspects))
+
+
+def _tally_repeats(suspects: DataFrame) -> DataFrame:
     count = F.col("daily_count").cast("bigint")
-    figures = having_values(cases, *REPORT_KEY).groupBy(*REPORT_KEY, "daily_count").agg(F.count("*").alias("copies"))
+    figures = suspects.groupBy(*REPORT_KEY, "daily_count").agg(F.count("*").alias("copies"))
     reports = per_day(
         figures,
         SERIES_KEY,
